@@ -24,8 +24,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (flight instants are zone-less UTC)."""
+    """Pin the session time zone to UTC (flight instants are zone-less UTC).
+
+    Also turns off the optimizer's constraint propagation: the header-row
+    filter references all 27 flight fields, and deriving constraints through
+    the many aliased projections of the flight reports grows exponentially.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

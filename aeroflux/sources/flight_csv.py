@@ -9,8 +9,6 @@ fields lets short rows be quarantined instead of failing later.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +104,6 @@ def read_flight_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 def drop_header_rows(flights: DataFrame) -> DataFrame:
     """Drop flight rows in which any field equals the header text FL_DATE exactly."""
-    is_header = reduce(lambda a, b: a | b,
-                       [F.col(c).eqNullSafe(F.lit(HEADER_TEXT)) for c in FLIGHT_FIELDS])
+    fields = F.array(*[F.col(c) for c in FLIGHT_FIELDS])
+    is_header = F.exists(fields, lambda f: f.eqNullSafe(F.lit(HEADER_TEXT)))
     return flights.filter(~is_header)
