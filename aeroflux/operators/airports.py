@@ -106,3 +106,14 @@ def lookup_airports(flights: DataFrame, dimension: DataFrame) -> DataFrame:
         "ARR_AIRPORT_LON": pick("D", "LON", DEFAULT_AIRPORT_LON),
         "ARR_TIMEZONE": pick("D", "TZ", DEFAULT_AIRPORT_ZONE),
     }).drop("_O_ID", "_O_LAT", "_O_LON", "_O_TZ", "_D_ID", "_D_LAT", "_D_LON", "_D_TZ")
+
+
+# Reference SQL (DuckDB, input tables as views) for tests of the coordinate projection.
+PROJECT_AIRPORT_COORDS_SQL = r"""
+SELECT CAST(airport_seq_id AS BIGINT) AS AIRPORT_SEQ_ID,
+       CASE WHEN regexp_full_match(trim(latitude), '[+-]?(\d+\.?\d*|\.\d+)')
+            THEN CAST(trim(latitude) AS DOUBLE) END AS LATITUDE,
+       CASE WHEN regexp_full_match(trim(longitude), '[+-]?(\d+\.?\d*|\.\d+)')
+            THEN CAST(trim(longitude) AS DOUBLE) END AS LONGITUDE
+FROM airport_master WHERE regexp_full_match(airport_seq_id, '[0-9]+')
+"""

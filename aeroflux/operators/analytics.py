@@ -192,3 +192,100 @@ def duplicate_flight_rows_report(flights: DataFrame) -> DataFrame:
     """Raw flight rows occurring more than once, with their number of copies."""
     return flights.groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("N_COPIES")).filter(
         F.col("N_COPIES") > 1)
+
+
+# ---- reference SQL (DuckDB, input tables as views) for tests of the reports ------------------
+
+_NOT_HEADER = "NOT (" + " OR ".join(f"{c.lower()} = 'FL_DATE'" for c in FLIGHT_FIELDS) + ")"
+
+# Distinct flight rows, normalized as in clean_flights.
+CLEAN_FLIGHTS_SQL = f"""
+SELECT TRY_CAST(fl_date AS DATE) AS FLIGHT_DATE,
+       date_trunc('month', TRY_CAST(fl_date AS DATE))::DATE AS MONTH,
+       upper(trim(carrier)) AS CARRIER, upper(trim(origin)) AS ORIGIN,
+       upper(trim(dest)) AS DEST, crs_dep_time,
+       NULLIF(trim(cancellation_code), '') AS CANCELLATION_CODE,
+       cancelled = '1.00' AS IS_CANCELLED, diverted = '1.00' AS IS_DIVERTED,
+       TRY_CAST(NULLIF(trim(dep_delay), '') AS DOUBLE) AS DEP_DELAY_V,
+       TRY_CAST(NULLIF(trim(arr_delay), '') AS DOUBLE) AS ARR_DELAY_V,
+       TRY_CAST(NULLIF(trim(taxi_out), '') AS DOUBLE) AS TAXI_OUT_V,
+       TRY_CAST(NULLIF(trim(taxi_in), '') AS DOUBLE) AS TAXI_IN_V,
+       TRY_CAST(NULLIF(trim(distance), '') AS DOUBLE) AS DISTANCE_V
+FROM (SELECT DISTINCT * FROM flight_records WHERE {_NOT_HEADER})
+"""
+
+DAILY_AIRPORT_DELAY_SUMMARY_SQL = f"""
+SELECT FLIGHT_DATE AS FL_DATE, ORIGIN, count(*) AS N_FLIGHTS,
+       sum(CASE WHEN IS_CANCELLED THEN 1 ELSE 0 END) AS N_CANCELLED,
+       avg(DEP_DELAY_V) AS AVG_DEP_DELAY,
+       avg(CASE WHEN DEP_DELAY_V IS NULL THEN NULL WHEN DEP_DELAY_V >= 15 THEN 1.0 ELSE 0.0 END)
+         AS SHARE_DELAYED_15
+FROM ({CLEAN_FLIGHTS_SQL}) GROUP BY 1, 2
+"""
+
+CARRIER_ON_TIME_RATE_BY_MONTH_SQL = f"""
+SELECT CARRIER, MONTH, count(*) AS N_FLIGHTS, count(ARR_DELAY_V) AS N_ARRIVED,
+       sum(CASE WHEN ARR_DELAY_V < 15 THEN 1 ELSE 0 END) AS N_ON_TIME,
+       CASE WHEN count(ARR_DELAY_V) > 0
+            THEN sum(CASE WHEN ARR_DELAY_V < 15 THEN 1 ELSE 0 END) / count(ARR_DELAY_V) END
+         AS ON_TIME_RATE
+FROM ({CLEAN_FLIGHTS_SQL}) GROUP BY 1, 2
+"""
+
+ROUTE_DELAY_SUMMARY_SQL = f"""
+SELECT ORIGIN, DEST, count(*) AS N_FLIGHTS, avg(DEP_DELAY_V) AS AVG_DEP_DELAY,
+       avg(ARR_DELAY_V) AS AVG_ARR_DELAY, max(DISTANCE_V) AS MAX_DISTANCE
+FROM ({CLEAN_FLIGHTS_SQL}) GROUP BY 1, 2
+"""
+
+DIVERSION_COUNTS_BY_AIRPORT_SQL = f"""
+SELECT DEST, count(*) AS N_FLIGHTS, sum(CASE WHEN IS_DIVERTED THEN 1 ELSE 0 END) AS N_DIVERTED,
+       sum(CASE WHEN IS_DIVERTED THEN 1 ELSE 0 END) / count(*) AS SHARE_DIVERTED
+FROM ({CLEAN_FLIGHTS_SQL}) GROUP BY 1
+"""
+
+CANCELLATION_RATE_BY_CARRIER_SQL = f"""
+WITH c AS ({CLEAN_FLIGHTS_SQL}),
+     t AS (SELECT CARRIER, count(*) AS N_FLIGHTS FROM c GROUP BY 1)
+SELECT c.CARRIER, c.CANCELLATION_CODE, count(*) AS N_CANCELLED, t.N_FLIGHTS,
+       count(*) / t.N_FLIGHTS AS RATE
+FROM c JOIN t ON c.CARRIER IS NOT DISTINCT FROM t.CARRIER
+WHERE c.IS_CANCELLED GROUP BY c.CARRIER, c.CANCELLATION_CODE, t.N_FLIGHTS
+"""
+
+TAXI_TIME_BY_AIRPORT_SQL = f"""
+WITH c AS ({CLEAN_FLIGHTS_SQL}),
+     s AS (SELECT ORIGIN AS AIRPORT, TAXI_OUT_V AS OUT_V, NULL::DOUBLE AS IN_V FROM c
+           UNION ALL SELECT DEST, NULL::DOUBLE, TAXI_IN_V FROM c)
+SELECT AIRPORT, avg(OUT_V) AS AVG_TAXI_OUT, count(OUT_V) AS N_OUT,
+       avg(IN_V) AS AVG_TAXI_IN, count(IN_V) AS N_IN
+FROM s GROUP BY 1
+"""
+
+HOURLY_DEPARTURE_PROFILE_SQL = f"""
+WITH c AS (SELECT *, TRY_CAST(crs_dep_time AS INTEGER) AS N FROM ({CLEAN_FLIGHTS_SQL}))
+SELECT ORIGIN, CAST((N // 100) % 24 AS INTEGER) AS HOUR, count(*) AS N_FLIGHTS,
+       avg(DEP_DELAY_V) AS AVG_DEP_DELAY
+FROM c WHERE N IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_ROUTES_BY_VOLUME_SQL = f"""
+WITH r AS (SELECT ORIGIN, DEST, count(*) AS N_FLIGHTS, avg(ARR_DELAY_V) AS AVG_ARR_DELAY
+           FROM ({CLEAN_FLIGHTS_SQL}) WHERE NOT IS_CANCELLED GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY N_FLIGHTS DESC, ORIGIN, DEST) AS INTEGER) AS RANK,
+       ORIGIN, DEST, N_FLIGHTS, AVG_ARR_DELAY
+FROM r ORDER BY N_FLIGHTS DESC, ORIGIN, DEST LIMIT 20
+"""
+
+DELAY_ROLLUP_BY_CARRIER_AIRPORT_MONTH_SQL = f"""
+SELECT CAST(3 - grouping(CARRIER) - grouping(ORIGIN) - grouping(MONTH) AS INTEGER) AS LEVEL,
+       CARRIER, ORIGIN, MONTH, count(*) AS N_FLIGHTS, avg(ARR_DELAY_V) AS AVG_ARR_DELAY
+FROM ({CLEAN_FLIGHTS_SQL})
+GROUP BY GROUPING SETS ((CARRIER, ORIGIN, MONTH), (CARRIER, MONTH), (CARRIER), ())
+"""
+
+DUPLICATE_FLIGHT_ROWS_REPORT_SQL = (
+    "SELECT " + ", ".join(f"{c.lower()} AS {c}" for c in FLIGHT_FIELDS)
+    + ", count(*) AS N_COPIES FROM flight_records WHERE " + _NOT_HEADER
+    + " GROUP BY ALL HAVING count(*) > 1"
+)

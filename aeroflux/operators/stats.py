@@ -77,3 +77,52 @@ def tumbling_window_stats(events: DataFrame) -> DataFrame:
 def airport_totals(events: DataFrame) -> DataFrame:
     """AVG_ARR_DELAY, AVG_DEP_DELAY, NUM_FLIGHTS, START_TIME, END_TIME per airport."""
     return arrivals_and_departures(events).groupBy("AIRPORT").agg(*delay_measures())
+
+
+# ---- reference SQL (DuckDB, input tables as views) for tests of the statistics ---------------
+
+_AIRPORT_EVENTS_SQL = """
+SELECT CASE WHEN event_type = 'departed' THEN origin ELSE dest END AS AIRPORT,
+       event_type, event_time, dep_delay, arr_delay
+FROM flight_events WHERE event_type IN ('arrived', 'departed')
+"""
+
+_MEASURES_SQL = """
+avg(CASE WHEN event_type = 'arrived' THEN arr_delay END) AS AVG_ARR_DELAY,
+avg(CASE WHEN event_type = 'departed' THEN dep_delay END) AS AVG_DEP_DELAY,
+count(*) AS NUM_FLIGHTS, min(event_time) AS START_TIME, max(event_time) AS END_TIME
+"""
+
+AVG_DELAY_BY_AIRPORT_SQL = f"""
+SELECT AIRPORT, avg(CASE WHEN event_type = 'arrived' THEN arr_delay END) AS AVG_ARR_DELAY,
+       avg(CASE WHEN event_type = 'departed' THEN dep_delay END) AS AVG_DEP_DELAY
+FROM ({_AIRPORT_EVENTS_SQL}) GROUP BY 1
+"""
+
+EVENT_COUNT_BY_AIRPORT_SQL = f"""
+SELECT AIRPORT, count(*) AS NUM_FLIGHTS FROM ({_AIRPORT_EVENTS_SQL}) GROUP BY 1
+"""
+
+EVENT_SPAN_BY_AIRPORT_SQL = f"""
+SELECT AIRPORT, min(event_time) AS START_TIME, max(event_time) AS END_TIME
+FROM ({_AIRPORT_EVENTS_SQL}) GROUP BY 1
+"""
+
+# Every event falls in the 12 five-minute-aligned one-hour windows starting at
+# its own five-minute bucket and the 11 before it.
+SLIDING_WINDOW_STATS_SQL = f"""
+WITH e AS (SELECT *, (epoch_us(event_time) // 300000000) * 300000000 AS b
+           FROM ({_AIRPORT_EVENTS_SQL})),
+     w AS (SELECT e.*, e.b - r.k * 300000000 AS ws FROM e CROSS JOIN range(12) AS r(k))
+SELECT AIRPORT, make_timestamp(ws) AS WINDOW_START, make_timestamp(ws + 3600000000) AS WINDOW_END,
+       {_MEASURES_SQL}
+FROM w GROUP BY AIRPORT, ws
+"""
+
+TUMBLING_WINDOW_STATS_SQL = f"""
+WITH w AS (SELECT *, (epoch_us(event_time) // 3600000000) * 3600000000 AS ws
+           FROM ({_AIRPORT_EVENTS_SQL}))
+SELECT AIRPORT, make_timestamp(ws) AS WINDOW_START, make_timestamp(ws + 3600000000) AS WINDOW_END,
+       {_MEASURES_SQL}
+FROM w GROUP BY AIRPORT, ws
+"""

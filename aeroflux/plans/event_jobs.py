@@ -192,3 +192,25 @@ def sliding_window_stats_publish_time(spark: SparkSession, data_dir: str) -> Dat
     """Sliding delay statistics with messages placed in windows by publish time."""
     parsed = _unique_parsed(spark, data_dir).filter(F.col("TOPIC").isin(st.STAT_TYPES))
     return st.window_stats(st.key_by_airport(parsed), time_col="PUBLISH_TIME")
+
+
+# ---- reference SQL (DuckDB, input tables as views) for tests of the event-table jobs --------
+
+SCAN_EVENT_TABLE_SQL = """
+SELECT event_type AS EVENT_TYPE, event_time AS EVENT_TIME, event_data AS EVENT_DATA
+FROM flight_events
+"""
+
+FILTER_EVENT_TIME_RANGE_SQL = (
+    "SELECT " + ", ".join(f"{c.lower()} AS {c}" for c in EVENT_SCHEMA.fieldNames())
+    + " FROM flight_events WHERE event_time >= TIMESTAMP '2015-01-02 05:23:00'"
+    + " AND event_time < TIMESTAMP '2015-01-03 05:25:00'"
+)
+
+EVENT_TABLE_DAILY_COUNTS_SQL = """
+WITH c AS (SELECT *, count(*) AS copies FROM flight_events GROUP BY ALL)
+SELECT CAST(event_time AS DATE) AS EVENT_DATE, event_type AS EVENT_TYPE,
+       sum(copies) AS N_ROWS, count(*) AS N_DISTINCT, sum(copies) - count(*) AS N_REPEATED,
+       sum(CASE WHEN dep_delay IS NULL THEN copies ELSE 0 END) AS N_NO_DEP_DELAY
+FROM c GROUP BY 1, 2
+"""

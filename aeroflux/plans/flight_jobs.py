@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroflux.operators import airports as ap
 from aeroflux.operators import events as ev
 from aeroflux.operators import flights as fl
+from aeroflux.operators.stats import sliding_window_stats
 from aeroflux.plans import inputs
 from aeroflux.sources import flight_csv
 
@@ -116,3 +117,13 @@ def unknown_airport_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence ids used by flights but missing from the airport list."""
     return fl.unknown_airport_flights(inputs.flights(spark, data_dir),
                                       inputs.dimension(spark, data_dir))
+
+
+def flight_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling one-hour delays at each airport, straight from raw flight records.
+
+    Flights are corrected to UTC, expanded into events, and the arrivals and
+    departures are aggregated into one-hour windows sliding every five minutes.
+    """
+    events = ev.explode_flight_events(correct_flight_times(spark, data_dir))
+    return sliding_window_stats(events)

@@ -107,3 +107,11 @@ def drop_header_rows(flights: DataFrame) -> DataFrame:
     fields = F.array(*[F.col(c) for c in FLIGHT_FIELDS])
     is_header = F.exists(fields, lambda f: f.eqNullSafe(F.lit(HEADER_TEXT)))
     return flights.filter(~is_header)
+
+
+# Reference SQL (DuckDB, input tables as views) for tests of the header filter.
+DROP_HEADER_ROWS_SQL = (
+    "SELECT " + ", ".join(f"{c.lower()} AS {c}" for c in FLIGHT_FIELDS)
+    + " FROM flight_records WHERE NOT ("
+    + " OR ".join(f"{c.lower()} = '{HEADER_TEXT}'" for c in FLIGHT_FIELDS) + ")"
+)
