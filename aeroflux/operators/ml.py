@@ -44,8 +44,7 @@ def _usable(flights: DataFrame) -> DataFrame:
     })
 
 
-def _features(numeric: list[str]) -> list:
-    cats = ["F_CARRIER", "F_ORIGIN", "F_DEST"]
+def _features(numeric: list[str], cats: list[str]) -> list:
     index = StringIndexer(inputCols=cats, outputCols=[c + "_I" for c in cats], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[c + "_I" for c in cats], outputCols=[c + "_V" for c in cats],
                            handleInvalid="keep")
@@ -58,7 +57,8 @@ def arrival_delay_classifier(flights: DataFrame) -> DataFrame:
     data = _usable(flights).withColumn(
         "label", (F.col("ARR_DELAY_V") >= LATE_MINUTES).cast("double"))
     numeric = ["F_DEP_DELAY", "F_TAXI_OUT", "F_DISTANCE", "F_DEP_MIN", "F_ARR_MIN", "F_WEEKDAY"]
-    model = Pipeline(stages=_features(numeric) + [
+    # Airport one-hot columns overfit the late-arrival label; carrier is kept.
+    model = Pipeline(stages=_features(numeric, ["F_CARRIER"]) + [
         LogisticRegression(maxIter=50, regParam=1e-4, standardization=True)
     ]).fit(data.filter(F.col("_TRAIN")))
     scored = model.transform(data.filter(~F.col("_TRAIN")))
@@ -74,7 +74,7 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     data = _usable(flights).filter(F.col("DEP_DELAY_V").isNotNull()).withColumn(
         "label", F.col("ARR_DELAY_V"))
     numeric = ["F_DEP_DELAY", "F_DISTANCE", "F_DEP_MIN", "F_ARR_MIN", "F_WEEKDAY"]
-    model = Pipeline(stages=_features(numeric) + [
+    model = Pipeline(stages=_features(numeric, ["F_CARRIER", "F_ORIGIN", "F_DEST"]) + [
         LinearRegression(maxIter=50, regParam=1e-3)
     ]).fit(data.filter(F.col("_TRAIN")))
     scored = model.transform(data.filter(~F.col("_TRAIN")))
