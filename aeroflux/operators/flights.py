@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from aeroflux.functions.clock import (
     add_day_if_before,
+    clock_after_midnight,
+    local_midnight_utc,
     midnight_utc_offset,
     midnight_utc_time,
+    offset_at_midnight,
     wall_clock_utc_offset,
     wall_clock_utc_time,
 )
@@ -70,12 +73,23 @@ def clock_table(flights: DataFrame, dimension: DataFrame, wall_clock: bool = Fal
     })
 
 
+def _midnight_of(clock: str) -> F.Column:
+    return F.col("_DEP_MIDNIGHT") if clock in ORIGIN_CLOCKS else F.col("_ARR_MIDNIGHT")
+
+
 def _converted(flights: DataFrame, dimension: DataFrame) -> DataFrame:
-    base = with_airports(flights, dimension)
     d = F.col("_DATE")
-    times = {f"_UTC_{c}": midnight_utc_time(d, F.col(c), _zone_of(c)) for c in CLOCKS}
-    times["DEP_AIRPORT_TZOFFSET"] = midnight_utc_offset(d, F.col("WHEELS_OFF"), F.col("DEP_TIMEZONE"))
-    times["ARR_AIRPORT_TZOFFSET"] = midnight_utc_offset(d, F.col("ARR_TIME"), F.col("ARR_TIMEZONE"))
+    # one time-zone resolution of local midnight per side and row, shared by the clocks
+    base = with_airports(flights, dimension).withColumns({
+        "_DEP_MIDNIGHT": local_midnight_utc(d, F.col("DEP_TIMEZONE")),
+        "_ARR_MIDNIGHT": local_midnight_utc(d, F.col("ARR_TIMEZONE")),
+    })
+    times = {f"_UTC_{c}": clock_after_midnight(_midnight_of(c), F.col(c), _zone_of(c))
+             for c in CLOCKS}
+    times["DEP_AIRPORT_TZOFFSET"] = offset_at_midnight(
+        d, F.col("_DEP_MIDNIGHT"), F.col("WHEELS_OFF"), F.col("DEP_TIMEZONE"))
+    times["ARR_AIRPORT_TZOFFSET"] = offset_at_midnight(
+        d, F.col("_ARR_MIDNIGHT"), F.col("ARR_TIME"), F.col("ARR_TIMEZONE"))
     return base.withColumns(times)
 
 

@@ -15,6 +15,17 @@ from pyspark.sql import types as T
 from aeroflux.schemas import FLIGHT_FIELDS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per task slot.
+
+    A large table arrives in many file splits and is returned unchanged; a
+    table stored as a few large row groups (one split each) would otherwise
+    run on a few cores, so it is spread round-robin over the cluster.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -33,18 +44,18 @@ def _upper_utc(df: DataFrame) -> DataFrame:
 def read_flight_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw flight rows: the 27 CSV fields as text, header rows still present."""
     df = spark.read.parquet(path)
-    return df.select(*[F.col(c.lower()).cast("string").alias(c) for c in FLIGHT_FIELDS])
+    return spread(df.select(*[F.col(c.lower()).cast("string").alias(c) for c in FLIGHT_FIELDS]))
 
 
 def read_flight_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV text lines: FILE_NAME, LINE_NO, LINE (and LINE_ID)."""
     df = spark.read.parquet(path)
-    return df.select(
+    return spread(df.select(
         F.col("line_id").alias("LINE_ID"),
         F.col("file_name").alias("FILE_NAME"),
         F.col("line_no").alias("LINE_NO"),
         F.col("line").alias("LINE"),
-    )
+    ))
 
 
 def read_airport_master(spark: SparkSession, path: str) -> DataFrame:
@@ -59,9 +70,9 @@ def read_zone_polygons(spark: SparkSession, path: str) -> DataFrame:
 
 def read_flight_events(spark: SparkSession, path: str) -> DataFrame:
     """Stored flight-event table with upper-case columns and UTC timestamps."""
-    return _upper_utc(spark.read.parquet(path))
+    return spread(_upper_utc(spark.read.parquet(path)))
 
 
 def read_event_messages(spark: SparkSession, path: str) -> DataFrame:
     """Broker messages: MESSAGE_ID, TOPIC, VALUE, PUBLISH_TIME, EVENT_TIME_STAMP."""
-    return _upper_utc(spark.read.parquet(path))
+    return spread(_upper_utc(spark.read.parquet(path)))
