@@ -49,3 +49,28 @@ def test_empty_fields_are_null(spark):
     text = ",".join(["2015-01-01", ""] + [f"v{i}" for i in range(2, 27)])
     row = scan_flights_csv(lines(spark, [text])).collect()[0]
     assert row.UNIQUE_CARRIER is None and row.FL_DATE == "2015-01-01"
+
+
+def test_matches_python_csv_reader(spark, data_root):
+    import csv
+    import os
+
+    from aeroflux.plans import inputs
+    from aeroflux.schemas import MIN_FLIGHT_FIELDS
+
+    folder = os.path.join(data_root, "odd")
+    lines = inputs.csv_lines(spark, folder)
+    got = {(r.FILE_NAME, r.LINE_NO): r for r in scan_flights_csv(lines).collect()}
+    rejected = {(r.FILE_NAME, r.LINE_NO): r.N_FIELDS for r in flight_line_rejects(lines).collect()}
+    for r in lines.collect():
+        text = r.LINE[:-1] if r.LINE.endswith("\r") else r.LINE
+        fields = next(csv.reader([text])) if text else [""]
+        key = (r.FILE_NAME, r.LINE_NO)
+        if len(fields) < MIN_FLIGHT_FIELDS:
+            assert rejected[key] == len(fields)
+        elif "FL_DATE" in fields:
+            assert key not in got and key not in rejected
+        else:
+            row = got[key]
+            want = (fields + [None] * 27)[:27]
+            assert [row[i + 2] for i in range(27)] == [v if v != "" else None for v in want]
