@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroflux.operators.analytics import clean_flights
+from aeroflux.session import materialize
 
 LATE_MINUTES = 15
 TRAIN_LAST_MONTH = 10
@@ -54,12 +55,14 @@ def _features(numeric: list[str], cats: list[str]) -> list:
 
 def arrival_delay_classifier(flights: DataFrame) -> DataFrame:
     """Probability that a flight arrives 15+ minutes late, scored on Nov-Dec flights."""
-    data = _usable(flights).withColumn(
-        "label", (F.col("ARR_DELAY_V") >= LATE_MINUTES).cast("double"))
+    # written once to the checkpoint folder: the feature stages and the
+    # optimizer each pass over the data, which must not redo the de-duplication
+    data = materialize(_usable(flights).withColumn(
+        "label", (F.col("ARR_DELAY_V") >= LATE_MINUTES).cast("double")))
     numeric = ["F_DEP_DELAY", "F_TAXI_OUT", "F_DISTANCE", "F_DEP_MIN", "F_ARR_MIN", "F_WEEKDAY"]
     # Airport one-hot columns overfit the late-arrival label; carrier is kept.
     model = Pipeline(stages=_features(numeric, ["F_CARRIER"]) + [
-        LogisticRegression(maxIter=50, regParam=1e-4, standardization=True)
+        LogisticRegression(maxIter=30, regParam=1e-4, standardization=True)
     ]).fit(data.filter(F.col("_TRAIN")))
     scored = model.transform(data.filter(~F.col("_TRAIN")))
     return scored.select(
@@ -71,8 +74,8 @@ def arrival_delay_classifier(flights: DataFrame) -> DataFrame:
 
 def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     """Predicted arrival delay in minutes for Nov-Dec flights from departure-time fields."""
-    data = _usable(flights).filter(F.col("DEP_DELAY_V").isNotNull()).withColumn(
-        "label", F.col("ARR_DELAY_V"))
+    data = materialize(_usable(flights).filter(F.col("DEP_DELAY_V").isNotNull()).withColumn(
+        "label", F.col("ARR_DELAY_V")))
     numeric = ["F_DEP_DELAY", "F_DISTANCE", "F_DEP_MIN", "F_ARR_MIN", "F_WEEKDAY"]
     model = Pipeline(stages=_features(numeric, ["F_CARRIER", "F_ORIGIN", "F_DEST"]) + [
         LinearRegression(maxIter=50, regParam=1e-3)
