@@ -19,7 +19,8 @@ from aeroflux.operators.flights import correct_flight_times
 from aeroflux.plans import inputs
 from aeroflux.session import scratch_path
 from aeroflux.sinks import tables as sink
-from aeroflux.sources.flight_csv import flight_line_rejects, scan_flights_csv
+from aeroflux.sources.airport_csv import read_airport_csv
+from aeroflux.sources.flight_csv import flight_line_rejects, read_flight_csv_files, scan_flights_csv
 
 
 def run_batch_job(lines: DataFrame, airports: DataFrame, polygons: DataFrame, events_path: str,
@@ -56,3 +57,19 @@ def corrected_flights_export(spark: SparkSession, data_dir: str,
                                      inputs.dimension(spark, data_dir))
     sink.write_flights_jsonl(corrected, path)
     return sink.read_flights_jsonl(spark, path)
+
+
+def batch_job_from_files(spark: SparkSession, flights_path: str, airports_path: str,
+                         polygons_path: str, output: str) -> DataFrame:
+    """The batch job over raw files: flight CSV files (path or glob), airport
+    CSV files (plain or gzip) and a Parquet table of zone polygons.
+
+    Writes ``output``/flight_events, ``output``/corrected_flights and
+    ``output``/rejected_lines; returns the event table read back.
+    """
+    inputs.start(spark)
+    run_batch_job(read_flight_csv_files(spark, flights_path), read_airport_csv(spark, airports_path),
+                  spark.read.parquet(polygons_path).select("polygon_id", "zone", "rings"),
+                  f"{output}/flight_events", f"{output}/corrected_flights",
+                  f"{output}/rejected_lines")
+    return sink.read_event_table(spark, f"{output}/flight_events")

@@ -58,3 +58,24 @@ def test_batch_job_events_match_expansion(spark, data_root, tmp_path):
     assert table.select(*cols).subtract(expected.select(*cols)).count() == 0
     again = batch_job.batch_flight_events_job(spark, folder, output=str(tmp_path / "job"))
     assert again.count() == n
+
+
+def test_batch_job_from_raw_files(spark, data_root, tmp_path):
+    from aeroflux.sources import tables
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = inputs.csv_lines(spark, folder).orderBy("FILE_NAME", "LINE_NO")
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for i, (name, group) in enumerate(lines.toPandas().groupby("FILE_NAME")):
+        (raw / f"part{i}.csv").write_text("\n".join(group.LINE) + "\n")
+    airports = spark.read.parquet(tables.table_path(folder, "airport_master"))
+    airports.write.option("quoteAll", "true").csv(str(tmp_path / "airports"))
+    out = str(tmp_path / "out")
+    events = batch_job.batch_job_from_files(
+        spark, str(raw / "*.csv"), str(tmp_path / "airports"),
+        tables.table_path(folder, "zone_polygons"), out)
+    expected = batch_job.batch_flight_events_job(spark, folder, output=str(tmp_path / "ref"))
+    cols = [c for c in expected.columns if c != "EVENT_DATA"]
+    assert events.count() == expected.count() > 0
+    assert events.select(*cols).exceptAll(expected.select(*cols)).count() == 0
