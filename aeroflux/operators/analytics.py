@@ -17,19 +17,28 @@ from aeroflux.schemas import FLIGHT_FIELDS
 ON_TIME_MINUTES = 15
 
 
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 of a row's fields (JSON-encoded, so no two different rows share text)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
 def clean_flights(flights: DataFrame) -> DataFrame:
     """Distinct raw flight rows with typed, normalized columns.
 
     Adds FLIGHT_DATE (date), MONTH (first day of the month), IS_CANCELLED and
     IS_DIVERTED, and the measures as doubles (DEP_DELAY_V, ARR_DELAY_V,
     TAXI_OUT_V, TAXI_IN_V, DISTANCE_V).
-    """
-    distinct = flights.select(*FLIGHT_FIELDS).dropDuplicates()
 
+    Exact repeated rows are dropped by a digest of all 27 raw fields: the
+    typed columns are derived first, so the de-duplicating shuffle carries the
+    digest and only the columns a report uses (Catalyst prunes the rest),
+    not the whole raw row.
+    """
     def measure(c: str) -> Column:
         return F.nullif(F.trim(F.col(c)), F.lit("")).try_cast("double")
 
-    return distinct.select(
+    typed = flights.select(
+        row_digest(FLIGHT_FIELDS).alias("_ROW"),
         F.try_to_date(F.col("FL_DATE"), "yyyy-MM-dd").alias("FLIGHT_DATE"),
         F.upper(F.trim(F.col("CARRIER"))).alias("CARRIER"),
         F.upper(F.trim(F.col("ORIGIN"))).alias("ORIGIN"),
@@ -44,7 +53,9 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         measure("TAXI_OUT").alias("TAXI_OUT_V"),
         measure("TAXI_IN").alias("TAXI_IN_V"),
         measure("DISTANCE").alias("DISTANCE_V"),
-    ).withColumn("MONTH", F.trunc(F.col("FLIGHT_DATE"), "month"))
+    )
+    return typed.dropDuplicates(["_ROW"]).drop("_ROW").withColumn(
+        "MONTH", F.trunc(F.col("FLIGHT_DATE"), "month"))
 
 
 def _count_if(c: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aeroflux.operators import feed as fd
 from aeroflux.operators import messages as msg
 from aeroflux.operators import stats as st
+from aeroflux.operators.analytics import row_digest
 from aeroflux.operators.events import cast_event_schema as conform_events
 from aeroflux.plans import inputs
 from aeroflux.schemas import EVENT_SCHEMA
@@ -43,18 +44,22 @@ def filter_event_time_range(spark: SparkSession, data_dir: str, start: str = fd.
 def event_table_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per UTC date and type, with distinct-row and missing-delay counts.
 
-    Exact copies are first collapsed to one row with a copy count (a partial
-    aggregate absorbs heavily repeated rows on the map side), then counted per
-    date and type.
+    Exact copies are first collapsed by a SHA-256 digest of all 36 columns
+    (the shuffle carries digests, not rows; a partial aggregate absorbs
+    heavily repeated rows on the map side), then counted per date and type.
     """
     ev = _events(spark, data_dir)
-    copies = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("_COPIES"))
-    return copies.groupBy(
-        F.to_date("EVENT_TIME").alias("EVENT_DATE"), F.col("EVENT_TYPE")
+    copies = ev.groupBy(
+        F.to_date("EVENT_TIME").alias("EVENT_DATE"), F.col("EVENT_TYPE"),
+        row_digest(ev.columns).alias("_ROW"),
     ).agg(
+        F.count(F.lit(1)).alias("_COPIES"),
+        F.first(F.col("DEP_DELAY").isNull()).alias("_NO_DEP_DELAY"),
+    )
+    return copies.groupBy("EVENT_DATE", "EVENT_TYPE").agg(
         F.sum("_COPIES").cast("long").alias("N_ROWS"),
         F.count(F.lit(1)).alias("N_DISTINCT"),
-        F.sum(F.when(F.col("DEP_DELAY").isNull(), F.col("_COPIES")).otherwise(0))
+        F.sum(F.when(F.col("_NO_DEP_DELAY"), F.col("_COPIES")).otherwise(0))
         .cast("long").alias("N_NO_DEP_DELAY"),
     ).withColumn("N_REPEATED", F.col("N_ROWS") - F.col("N_DISTINCT")).select(
         "EVENT_DATE", "EVENT_TYPE", "N_ROWS", "N_DISTINCT", "N_REPEATED", "N_NO_DEP_DELAY")
