@@ -108,7 +108,7 @@ def lookup_airports(flights: DataFrame, dimension: DataFrame) -> DataFrame:
     }).drop("_O_ID", "_O_LAT", "_O_LON", "_O_TZ", "_D_ID", "_D_LAT", "_D_LON", "_D_TZ")
 
 
-# Reference SQL (DuckDB, input tables as views) for tests of the coordinate projection.
+# Expected-result SQL (DuckDB, input tables as views) for tests of the coordinate projection.
 PROJECT_AIRPORT_COORDS_SQL = r"""
 SELECT CAST(airport_seq_id AS BIGINT) AS AIRPORT_SEQ_ID,
        CASE WHEN regexp_full_match(trim(latitude), '[+-]?(\d+\.?\d*|\.\d+)')

@@ -205,7 +205,7 @@ def duplicate_flight_rows_report(flights: DataFrame) -> DataFrame:
         F.col("N_COPIES") > 1)
 
 
-# ---- reference SQL (DuckDB, input tables as views) for tests of the reports ------------------
+# ---- expected-result SQL (DuckDB, input tables as views) for tests of the reports ------------
 
 _NOT_HEADER = "NOT (" + " OR ".join(f"{c.lower()} = 'FL_DATE'" for c in FLIGHT_FIELDS) + ")"
 

@@ -79,7 +79,7 @@ def airport_totals(events: DataFrame) -> DataFrame:
     return arrivals_and_departures(events).groupBy("AIRPORT").agg(*delay_measures())
 
 
-# ---- reference SQL (DuckDB, input tables as views) for tests of the statistics ---------------
+# ---- expected-result SQL (DuckDB, input tables as views) for tests of the statistics ---------
 
 _AIRPORT_EVENTS_SQL = """
 SELECT CASE WHEN event_type = 'departed' THEN origin ELSE dest END AS AIRPORT,

@@ -199,7 +199,7 @@ def sliding_window_stats_publish_time(spark: SparkSession, data_dir: str) -> Dat
     return st.window_stats(st.key_by_airport(parsed), time_col="PUBLISH_TIME")
 
 
-# ---- reference SQL (DuckDB, input tables as views) for tests of the event-table jobs --------
+# ---- expected-result SQL (DuckDB, input tables as views) for tests of the event-table jobs -
 
 SCAN_EVENT_TABLE_SQL = """
 SELECT event_type AS EVENT_TYPE, event_time AS EVENT_TIME, event_data AS EVENT_DATA

@@ -109,7 +109,7 @@ def drop_header_rows(flights: DataFrame) -> DataFrame:
     return flights.filter(~is_header)
 
 
-# Reference SQL (DuckDB, input tables as views) for tests of the header filter.
+# Expected-result SQL (DuckDB, input tables as views) for tests of the header filter.
 DROP_HEADER_ROWS_SQL = (
     "SELECT " + ", ".join(f"{c.lower()} AS {c}" for c in FLIGHT_FIELDS)
     + " FROM flight_records WHERE NOT ("

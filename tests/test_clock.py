@@ -1,4 +1,4 @@
-"""Clock conversion: reference examples, daylight-saving edge cases, brute force."""
+"""Clock conversion: known examples, daylight-saving edge cases, brute force."""
 
 import datetime as dt
 import os
@@ -34,7 +34,7 @@ CASES = [
 ]
 
 
-def test_reference_and_edge_cases(spark):
+def test_known_and_edge_cases(spark):
     df = spark.createDataFrame([c[:3] for c in CASES], "d string, hhmm string, zone string")
     d = F.to_date("d")
     out = df.select(

@@ -16,7 +16,7 @@ from aeroflux.schemas import FLIGHT_FIELDS
 T = dt.datetime
 DIM = "AIRPORT_SEQ_ID long, LATITUDE double, LONGITUDE double, TIMEZONE string"
 
-# The reference example flight: JFK to LAX on 2015-01-01.
+# A sample flight record: JFK to LAX on 2015-01-01.
 GOLDEN = ["2015-01-01", "AA", "19805", "AA", "1", "12478", "1247802", "31703", "JFK", "12892",
           "1289203", "32575", "LAX", "0900", "0855", "-5.00", "17.00", "0912", "1230", "7.00",
           "1230", "1237", "7.00", "0.00", "", "0.00", "2475.00"]
