@@ -41,13 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local session without it (tests, a laptop) gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if sc.getCheckpointDir() else None
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="aeroflux-checkpoint-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+            "spark.checkpoint.dir")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aeroflux-checkpoint-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -80,3 +80,26 @@ def test_late_message_is_left_out(spark, tmp_path):
     land(spark, [closing(999)], source)
     got = run_streaming_delay_job(spark, source, root)
     assert rows_of(got) == rows_of(batch_stats(spark, on_time))
+
+
+def test_running_totals_equal_batch_totals(spark, tmp_path):
+    from aeroflux.streaming.delay_job import run_running_delays
+
+    base = T(2015, 1, 1, 10, 0)
+    rows = [message(i, "arrived" if i % 3 else "departed", base + dt.timedelta(minutes=11 * i),
+                    f"A{i % 4}", f"B{i % 3}", dep=i % 7, arr=str(i % 5)) for i in range(60)]
+    rows += [rows[5], rows[17]]  # redelivered copies
+    rows.append(message(900, "wheelsoff", base, "A1", "B1", dep=3))  # other topic, not read
+    source, table = str(tmp_path / "src"), str(tmp_path / "table")
+    land(spark, rows[:30], source)
+    run_running_delays(spark, source, table, str(tmp_path / "ck"))
+    land(spark, rows[30:], source)
+    run_running_delays(spark, source, table, str(tmp_path / "ck"))
+    got = spark.read.parquet(table)
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA).select(
+        *[F.col(c).alias(c.upper()) for c in MESSAGE_SCHEMA.fieldNames()])
+    df = df.withColumn("PUBLISH_TIME", F.col("PUBLISH_TIME").cast("timestamp"))
+    parsed = msg.parse_event_messages(msg.dedup_redelivered(df)).filter(
+        F.col("TOPIC").isin("arrived", "departed"))
+    want = st.key_by_airport(parsed).groupBy("AIRPORT").agg(*st.delay_measures())
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
