@@ -32,6 +32,8 @@ from aeroflux.operators import stats as st
 from aeroflux.schemas import MESSAGE_SCHEMA, STATS_FIELDS
 from aeroflux.session import path_is_file, use_utc
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
 EVENT_TIME_DELAY = "5 minutes"
 DEDUP_DELAY = "10 minutes"
 
@@ -108,6 +110,8 @@ def start_delay_job(spark: SparkSession, source: str, stats_path: str, rejects_p
     restart with the same locations resumes where the job stopped. With
     ``available_now`` the queries process what is there and stop.
     """
+    # window state lives in RocksDB on executor disk rather than on the JVM heap
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     stats = delay_statistics(stream, event_time_delay)
     rejects = msg.message_rejects(stream)
