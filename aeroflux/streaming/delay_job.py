@@ -55,6 +55,8 @@ def message_stream(spark: SparkSession, path: str,
     only ``topics`` are read (all topics when None).
     """
     use_utc(spark)
+    # streaming state (windows, seen ids) lives in RocksDB on executor disk, not on the heap
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -110,8 +112,6 @@ def start_delay_job(spark: SparkSession, source: str, stats_path: str, rejects_p
     restart with the same locations resumes where the job stopped. With
     ``available_now`` the queries process what is there and stop.
     """
-    # window state lives in RocksDB on executor disk rather than on the JVM heap
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     stats = delay_statistics(stream, event_time_delay)
     rejects = msg.message_rejects(stream)
