@@ -20,22 +20,28 @@ from aeroflux.plans import inputs
 from aeroflux.session import scratch_path
 from aeroflux.sinks import tables as sink
 from aeroflux.sources.airport_csv import read_airport_csv
-from aeroflux.sources.flight_csv import flight_line_rejects, read_flight_csv_files, scan_flights_csv
+from aeroflux.sources.flight_csv import flight_rows, parse_lines, read_flight_csv_files, reject_rows
 
 
 def run_batch_job(lines: DataFrame, airports: DataFrame, polygons: DataFrame, events_path: str,
                   flights_path: str, rejects_path: str) -> None:
-    """Run the batch job on DataFrames of CSV lines, airport lines and polygons."""
+    """Run the batch job on DataFrames of CSV lines, airport lines and polygons.
+
+    The raw lines are parsed once and kept (memory, then local disk) for the
+    flight rows and the rejects; the corrected flights are kept for their two
+    writers. Both are released when the writes are done.
+    """
     dimension = airport_timezone_dimension(airports, polygons)
-    corrected = correct_flight_times(scan_flights_csv(lines), dimension)
-    # The corrected flights feed two writers; keep them instead of parsing twice.
-    corrected = corrected.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    corrected = correct_flight_times(flight_rows(parsed), dimension).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         sink.write_flights_jsonl(corrected, flights_path)
         sink.write_event_table(flight_events(corrected), events_path)
+        sink.write_rejects(reject_rows(parsed), rejects_path)
     finally:
         corrected.unpersist()
-    sink.write_rejects(flight_line_rejects(lines), rejects_path)
+        parsed.unpersist()
 
 
 def batch_flight_events_job(spark: SparkSession, data_dir: str,

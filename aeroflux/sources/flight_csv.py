@@ -41,6 +41,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     })
 
 
+def flight_rows(parsed: DataFrame) -> DataFrame:
+    """Flight rows of parsed lines (see :func:`scan_flights_csv`)."""
+    kept = parsed.filter((F.col("N_FIELDS") >= MIN_FLIGHT_FIELDS) & ~F.col("IS_HEADER"))
+    fields = [
+        F.nullif(F.try_element_at("FIELDS", F.lit(i + 1)), F.lit("")).alias(name)
+        for i, name in enumerate(FLIGHT_FIELDS)
+    ]
+    return kept.select("FILE_NAME", "LINE_NO", *fields)
+
+
+def reject_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with fewer than 22 fields (see :func:`flight_line_rejects`)."""
+    return parsed.filter(F.col("N_FIELDS") < MIN_FLIGHT_FIELDS).select(
+        "FILE_NAME", "LINE_NO", "LINE", F.col("N_FIELDS").cast("int").alias("N_FIELDS"))
+
+
 def scan_flights_csv(lines: DataFrame) -> DataFrame:
     """Flight rows of CSV lines: FILE_NAME, LINE_NO and the 27 fields.
 
@@ -48,20 +64,12 @@ def scan_flights_csv(lines: DataFrame) -> DataFrame:
     lines are not returned. Extra fields are dropped, absent trailing fields and
     empty fields are NULL, all other text is kept exactly.
     """
-    parsed = parse_lines(lines)
-    kept = parsed.filter((F.col("N_FIELDS") >= MIN_FLIGHT_FIELDS) & ~F.col("IS_HEADER"))
-    fields = [
-        F.nullif(F.try_element_at("FIELDS", F.lit(i + 1)), F.lit("")).alias(name)
-        for i, name in enumerate(FLIGHT_FIELDS)
-    ]
-    return kept.select("FILE_NAME", "LINE_NO", *fields)
+    return flight_rows(parse_lines(lines))
 
 
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot be flight rows (fewer than 22 fields), with their field count."""
-    parsed = parse_lines(lines)
-    return parsed.filter(F.col("N_FIELDS") < MIN_FLIGHT_FIELDS).select(
-        "FILE_NAME", "LINE_NO", "LINE", F.col("N_FIELDS").cast("int").alias("N_FIELDS"))
+    return reject_rows(parse_lines(lines))
 
 
 def ingest_file_summary(lines: DataFrame) -> DataFrame:
