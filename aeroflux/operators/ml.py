@@ -39,8 +39,6 @@ def _usable(flights: DataFrame) -> DataFrame:
         "F_ARR_MIN": F.coalesce(minutes("CRS_ARR_TIME"), F.lit(0)).cast("double"),
         "F_WEEKDAY": F.dayofweek("FLIGHT_DATE").cast("double"),
         "F_CARRIER": F.coalesce("CARRIER", F.lit("")),
-        "F_ORIGIN": F.coalesce("ORIGIN", F.lit("")),
-        "F_DEST": F.coalesce("DEST", F.lit("")),
         "_TRAIN": F.month("FLIGHT_DATE") <= TRAIN_LAST_MONTH,
     })
 
@@ -77,7 +75,8 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     data = materialize(_usable(flights).filter(F.col("DEP_DELAY_V").isNotNull()).withColumn(
         "label", F.col("ARR_DELAY_V")))
     numeric = ["F_DEP_DELAY", "F_DISTANCE", "F_DEP_MIN", "F_ARR_MIN", "F_WEEKDAY"]
-    model = Pipeline(stages=_features(numeric, ["F_CARRIER", "F_ORIGIN", "F_DEST"]) + [
+    # Airport one-hot columns overfit when an airport has few training flights.
+    model = Pipeline(stages=_features(numeric, ["F_CARRIER"]) + [
         LinearRegression(maxIter=50, regParam=1e-3)
     ]).fit(data.filter(F.col("_TRAIN")))
     scored = model.transform(data.filter(~F.col("_TRAIN")))
