@@ -72,3 +72,56 @@ def test_keys_union_and_lag(spark):
     lat = {r.TOPIC: r for r in delivery_latency_by_topic(unique).collect()}
     assert lat["arrived"].N_MESSAGES == 2 and lat["arrived"].N_LATE == 1
     assert lat["arrived"].MIN_LAG == 120.0 and lat["arrived"].MAX_LAG == 3780.0
+
+
+def _expected_parse(value: bytes):
+    """The checks of the message contract, written out in plain Python."""
+    import json
+    import re
+
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "encoding", None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "json", None
+    if not isinstance(obj, dict):
+        return "json", None
+    etype, etime = obj.get("EVENT_TYPE"), obj.get("EVENT_TIME")
+    if not isinstance(etype, str) or etype == "" or not isinstance(etime, str) \
+            or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", etime):
+        return "fields", None
+
+    def delay(v):
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return float(v)
+        if isinstance(v, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)\s*", v):
+            return float(v)
+        return None
+
+    return None, (etype, dt.datetime.strptime(etime, "%Y-%m-%dT%H:%M:%S"), obj.get("ORIGIN"),
+                  obj.get("DEST"), delay(obj.get("DEP_DELAY")), delay(obj.get("ARR_DELAY")))
+
+
+def test_parse_matches_plain_python_on_tables(spark, data_root):
+    import os
+
+    from aeroflux.plans import inputs
+
+    folder = os.path.join(data_root, "odd")
+    df = inputs.messages(spark, folder)
+    parsed = sorted((r.MESSAGE_ID, r.EVENT_TYPE, r.EVENT_TIME, r.ORIGIN, r.DEST, r.DEP_DELAY,
+                     r.ARR_DELAY) for r in parse_event_messages(df).collect())
+    rejected = sorted((r.MESSAGE_ID, r.REASON) for r in message_rejects(df).collect())
+    want_parsed, want_rejected = [], []
+    for r in df.collect():
+        reason, fields = _expected_parse(bytes(r.VALUE))
+        if reason:
+            want_rejected.append((r.MESSAGE_ID, reason))
+        else:
+            want_parsed.append((r.MESSAGE_ID, *fields))
+    assert rejected == sorted(want_rejected)
+    assert parsed == sorted(want_parsed, key=lambda t: tuple((v is None, v) for v in t)) or \
+        sorted(parsed, key=repr) == sorted(want_parsed, key=repr)
