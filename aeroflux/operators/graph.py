@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroflux.operators.analytics import clean_flights, route_counts
+from aeroflux.session import BROADCAST_MAX_ROWS
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ROUNDS = 1000
+NODES_PER_PART = 50_000
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -54,15 +56,26 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("NODE").alias("AIRPORT"), F.lit(0.0).alias("RANK_SCORE"))
+    # Node-sized tables (at most one row per airport code) are broadcast when
+    # the counted node total is within the bound; the edges stay partitioned.
+    small = n <= BROADCAST_MAX_ROWS
+
+    def node_side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    # node tables are split into parts of about NODES_PER_PART rows
+    parts = max(1, min(edges.sparkSession.sparkContext.defaultParallelism, n // NODES_PER_PART))
+
     ranks = _round(nodes.withColumn("R", F.lit(1.0 / n)))
     dangling = ranks.agg(F.sum(F.when(~F.col("HAS_OUT"), F.col("R")))).first()[0] or 0.0
     for _ in range(max_rounds):
-        incoming = share.join(ranks.select(F.col("NODE").alias("SRC"), "R"), "SRC").groupBy(
-            F.col("DST").alias("NODE")).agg(F.sum(F.col("R") * F.col("P")).alias("IN"))
-        new = _round(ranks.join(incoming, "NODE", "left").select(
+        incoming = share.join(node_side(ranks.select(F.col("NODE").alias("SRC"), "R")), "SRC")\
+            .groupBy(F.col("DST").alias("NODE")).agg(F.sum(F.col("R") * F.col("P")).alias("IN"))
+        new = _round(ranks.join(node_side(incoming), "NODE", "left").select(
             "NODE", "HAS_OUT", F.col("R").alias("OLD"),
             (F.lit((1 - damping) / n)
-             + F.lit(damping) * (F.coalesce("IN", F.lit(0.0)) + F.lit(dangling / n))).alias("R")))
+             + F.lit(damping) * (F.coalesce("IN", F.lit(0.0)) + F.lit(dangling / n))).alias("R"))
+            .coalesce(parts))
         change, dangling = new.agg(
             F.sum(F.abs(F.col("R") - F.col("OLD"))),
             F.sum(F.when(~F.col("HAS_OUT"), F.col("R")).otherwise(0.0)),
