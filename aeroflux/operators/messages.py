@@ -67,9 +67,18 @@ def parse_event_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that cannot be decoded or parsed, with the first failing check."""
-    bad = _checked(messages).filter(F.col("REASON").isNotNull())
+def message_rejects(messages: DataFrame, event_types: list[str] | None = None) -> DataFrame:
+    """Messages that cannot be decoded or parsed, with the first failing check.
+
+    With ``event_types``, a well-formed message of any other EVENT_TYPE is
+    also rejected, with REASON 'event_type'.
+    """
+    checked = _checked(messages)
+    if event_types:
+        checked = checked.withColumn("REASON", F.coalesce(
+            F.col("REASON"),
+            F.when(~F.col("_P.EVENT_TYPE").isin(event_types), F.lit("event_type"))))
+    bad = checked.filter(F.col("REASON").isNotNull())
     return bad.select("MESSAGE_ID", "TOPIC", "VALUE", "PUBLISH_TIME", "REASON")
 
 

@@ -114,7 +114,7 @@ def start_delay_job(spark: SparkSession, source: str, stats_path: str, rejects_p
     """
     stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     stats = delay_statistics(stream, event_time_delay)
-    rejects = msg.message_rejects(stream)
+    rejects = msg.message_rejects(stream, st.STAT_TYPES)
 
     def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
         writer = (df.writeStream.format("parquet").outputMode("append")

@@ -103,3 +103,16 @@ def test_running_totals_equal_batch_totals(spark, tmp_path):
         F.col("TOPIC").isin("arrived", "departed"))
     want = st.key_by_airport(parsed).groupBy("AIRPORT").agg(*st.delay_measures())
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_wrong_event_type_goes_to_rejects(spark, tmp_path):
+    base = T(2015, 1, 1, 10, 0)
+    rows = [message(1, "arrived", base, "AAA", "BBB", arr=3),
+            message(2, "arrived", base, "AAA", "BBB", arr=3)]
+    rows[1] = (2, "arrived", bytearray(rows[1][2].replace(b'"arrived"', b'"wheelsoff"')),
+               rows[1][3], None)
+    source, root = str(tmp_path / "src"), str(tmp_path / "job")
+    land(spark, rows, source)
+    run_streaming_delay_job(spark, source, root)
+    rejects = {(r.MESSAGE_ID, r.REASON) for r in spark.read.parquet(f"{root}/rejects").collect()}
+    assert rejects == {(2, "event_type")}
