@@ -110,3 +110,67 @@ def test_string_payload_form(spark):
     assert row.ORIGIN_AIRPORT_SEQ_ID == 1648902 and row.DEP_AIRPORT_TZOFFSET == -18000.0
     assert row.EVENT_TIME == T(2015, 3, 23, 19, 44) and row.FL_DATE == dt.date(2015, 3, 23)
     assert row.EVENT_DATA == text
+
+
+def test_corrected_table_matches_plain_python(spark, data_root):
+    """Every corrected flight of a stored table against a plain-Python correction."""
+    import os
+    from zoneinfo import ZoneInfo
+
+    from aeroflux.plans import flight_jobs, inputs
+
+    folder = os.path.join(data_root, "odd")
+    dim = {r.AIRPORT_SEQ_ID: r for r in inputs.dimension(spark, folder).collect()}
+    raw = inputs.flights(spark, folder).collect()
+    got = flight_jobs.correct_flight_times(spark, folder).collect()
+
+    def airport(seq_text):
+        try:
+            r = dim[int(seq_text)]
+            return r.LATITUDE, r.LONGITUDE, r.TIMEZONE
+        except (KeyError, ValueError, TypeError):
+            return 37.52, -92.17, "America/Chicago"
+
+    def midnight(day, zone):
+        z = ZoneInfo(zone)
+        a = dt.datetime(day.year, day.month, day.day, tzinfo=z)
+        b = a.replace(fold=1)
+        off = a.utcoffset() if a.utcoffset() == b.utcoffset() or a.dst() == dt.timedelta(0) \
+            else b.utcoffset()
+        return dt.datetime(day.year, day.month, day.day) - off, off.total_seconds()
+
+    def clock(day, text, zone):
+        if not text or zone is None:
+            return None, 0.0
+        try:
+            minutes = int(text[:2]) * 60 + int(text[2:])
+        except ValueError:
+            return None, 0.0
+        m, off = midnight(day, zone)
+        return m + dt.timedelta(minutes=minutes), off
+
+    def num(text):
+        try:
+            return float(text)
+        except (TypeError, ValueError):
+            return None
+
+    want = []
+    for f in raw:
+        day = dt.date.fromisoformat(f.FL_DATE)
+        olat, olon, oz = airport(f.ORIGIN_AIRPORT_SEQ_ID)
+        dlat, dlon, dz = airport(f.DEST_AIRPORT_SEQ_ID)
+        t = {c: clock(day, getattr(f, c), oz)[0] for c in ("CRS_DEP_TIME", "DEP_TIME", "WHEELS_OFF")}
+        t.update({c: clock(day, getattr(f, c), dz)[0] for c in ("WHEELS_ON", "CRS_ARR_TIME", "ARR_TIME")})
+        for c in ("WHEELS_OFF", "WHEELS_ON", "CRS_ARR_TIME", "ARR_TIME"):
+            if t[c] is not None and t["DEP_TIME"] is not None and t[c] < t["DEP_TIME"]:
+                t[c] += dt.timedelta(hours=24)
+        want.append((day, f.FL_NUM, f.ORIGIN, t["CRS_DEP_TIME"], t["DEP_TIME"], t["WHEELS_OFF"],
+                     t["WHEELS_ON"], t["CRS_ARR_TIME"], t["ARR_TIME"], num(f.DEP_DELAY),
+                     num(f.DISTANCE), olat, olon, clock(day, f.WHEELS_OFF, oz)[1], dlat, dlon,
+                     clock(day, f.ARR_TIME, dz)[1]))
+    have = [(r.FL_DATE, r.FL_NUM, r.ORIGIN, r.CRS_DEP_TIME, r.DEP_TIME, r.WHEELS_OFF, r.WHEELS_ON,
+             r.CRS_ARR_TIME, r.ARR_TIME, r.DEP_DELAY, r.DISTANCE, r.DEP_AIRPORT_LAT,
+             r.DEP_AIRPORT_LON, r.DEP_AIRPORT_TZOFFSET, r.ARR_AIRPORT_LAT, r.ARR_AIRPORT_LON,
+             r.ARR_AIRPORT_TZOFFSET) for r in got]
+    assert sorted(have, key=repr) == sorted(want, key=repr)

@@ -90,3 +90,32 @@ def test_dimension_one_row_per_id_prefers_zone(spark, data_root):
         assert r.N_ZONES == len({c.TIMEZONE for c in cands if c.TIMEZONE is not None})
         if any(c.TIMEZONE for c in cands):
             assert r.TIMEZONE == max(c.TIMEZONE for c in cands if c.TIMEZONE)
+
+
+def test_quality_report_counts(spark, data_root):
+    import re
+
+    import pandas as pd
+
+    from aeroflux.plans import flight_reports
+
+    folder = os.path.join(data_root, "odd")
+    got = {r.CHECK: r.N for r in flight_reports.airport_dim_quality_report(spark, folder).collect()}
+    am = pd.read_parquet(os.path.join(folder, "airport_master.parquet"))
+    numeric = am.airport_seq_id.str.fullmatch(r"[0-9]+")
+    lat, lon = am.latitude.str.strip(" "), am.longitude.str.strip(" ")
+    number = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
+
+    def bad(s):
+        return (s != "") & ~s.map(lambda v: bool(number.fullmatch(v)))
+
+    ids = am[numeric].airport_seq_id.astype("int64")
+    dim = flight_jobs.unique_airport_dim(spark, folder).collect()
+    assert got["header_lines"] == int((~numeric).sum())
+    assert got["repeated_ids"] == int((ids.value_counts() > 1).sum())
+    assert got["blank_coordinates"] == int((numeric & ((lat == "") | (lon == ""))).sum())
+    assert got["bad_coordinates"] == int((numeric & (bad(lat) | bad(lon))).sum())
+    assert got["no_zone"] == sum(1 for r in dim if r.TIMEZONE is None and r.LATITUDE is not None
+                                 and r.LONGITUDE is not None)
+    assert got["zone_conflicts"] == sum(1 for r in dim if r.N_ZONES > 1)
+    assert len(got) == 6
