@@ -1,48 +1,45 @@
 """Point-in-polygon join: give every point the time zone of the polygon containing it.
 
-Spark has no spatial join, so it is built from an equi-join and array
+Spark has no spatial join, so it is built from equi-joins and array
 functions, all JVM-side:
 
-1. Each polygon's bounding box is cut into grid cells of ``cell_degrees``.
-   The cell table is small (polygons times cells) and broadcast behind a
-   checked row bound.
-2. Each point computes its own cell and equi-joins the cell table, which
-   yields only polygons whose bounding box may contain it.
-3. The polygon rings are joined by polygon id (again behind a row bound), and
-   containment is decided by the even-odd rule, counting ray crossings over
-   all rings with ``aggregate``, so a point inside a hole is outside.
-4. Candidates are folded back to one row per input point; where polygons of
+1. Each polygon's bounding box is cut into grid cells of ``cell_degrees``;
+   a point equi-joins the cell table on its own cell, which yields only the
+   polygons whose box may contain it.
+2. Every ring edge (outline and holes) is filed under each latitude band of
+   height ``cell_degrees`` it spans. The even-odd rule counts crossings of a
+   horizontal ray from the point, and only edges spanning the point's
+   latitude can cross it, so the point is tested against the edges of its own
+   band of each candidate polygon, not against whole rings. A point whose
+   band holds no edge of a polygon is outside it.
+3. Candidates are folded back to one row per input point; where polygons of
    different zones contain a point the smallest zone name wins.
 
-Rings are attached after the cell join so that a polygon's vertices are not
-copied into every cell. Polygons crossing the antimeridian must be split by the
-caller.
+Both lookup tables (cells and banded edges) are small next to the points and
+are broadcast behind a checked row bound, otherwise joined with a shuffle.
+Polygons crossing the antimeridian must be split by the caller.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroflux.session import bounded_broadcast
 
-# Ray crossings of the horizontal ray from (x, y) towards +x with every edge of
-# every ring. Nested CASE keeps the division away from horizontal edges.
+# Crossings of the ray from (x, y) towards +x with the edges of one band.
+# The nested CASE keeps the division away from horizontal edges.
 _CROSSINGS_SQL = """
-aggregate(rings, 0, (total, ring) -> total + CASE WHEN size(ring) < 2 THEN 0 ELSE
-  aggregate(sequence(1, size(ring) - 1), 0, (acc, i) -> acc +
-    CASE WHEN (ring[i - 1].lat > {y}) <> (ring[i].lat > {y}) THEN
-      CASE WHEN {x} < (ring[i].lon - ring[i - 1].lon) * ({y} - ring[i - 1].lat)
-                       / (ring[i].lat - ring[i - 1].lat) + ring[i - 1].lon
-           THEN 1 ELSE 0 END
-    ELSE 0 END)
-END)
+aggregate(EDGES, 0, (acc, e) -> acc +
+  CASE WHEN (e.y1 > {y}) <> (e.y2 > {y}) THEN
+    CASE WHEN {x} < (e.x2 - e.x1) * ({y} - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END
+  ELSE 0 END)
 """
 
 
-def polygon_contains(x: str, y: str) -> F.Column:
-    """Even-odd containment of point column ``x`` (lon), ``y`` (lat) in column ``rings``."""
-    return (F.expr(_CROSSINGS_SQL.format(x=x, y=y)) % 2) == 1
+def crossings(x: str, y: str) -> Column:
+    """Number of edges in column ``EDGES`` crossed by the ray from point (x, y)."""
+    return F.expr(_CROSSINGS_SQL.format(x=x, y=y))
 
 
 def polygon_cells(polygons: DataFrame, cell_degrees: float) -> DataFrame:
@@ -65,6 +62,31 @@ def polygon_cells(polygons: DataFrame, cell_degrees: float) -> DataFrame:
     )
 
 
+def banded_edges(polygons: DataFrame, cell_degrees: float) -> DataFrame:
+    """polygon_id, zone, cell_y, EDGES: the ring edges spanning each latitude band."""
+    g = F.lit(cell_degrees)
+    rings = polygons.select("polygon_id", "zone", F.explode("rings").alias("ring"))
+    rings = rings.filter(F.size("ring") >= 2)
+    edges = rings.select(
+        "polygon_id", "zone",
+        F.explode(F.arrays_zip(
+            F.slice("ring", 1, F.size("ring") - 1).alias("a"),
+            F.slice("ring", 2, F.size("ring") - 1).alias("b"),
+        )).alias("e"),
+    ).select(
+        "polygon_id", "zone",
+        F.struct(F.col("e.a.lon").alias("x1"), F.col("e.a.lat").alias("y1"),
+                 F.col("e.b.lon").alias("x2"), F.col("e.b.lat").alias("y2")).alias("edge"),
+    )
+    lo = F.least(F.col("edge.y1"), F.col("edge.y2"))
+    hi = F.greatest(F.col("edge.y1"), F.col("edge.y2"))
+    banded = edges.select(
+        "polygon_id", "zone", "edge",
+        F.explode(F.sequence(F.floor(lo / g), F.floor(hi / g))).alias("cell_y"),
+    )
+    return banded.groupBy("polygon_id", "zone", "cell_y").agg(F.collect_list("edge").alias("EDGES"))
+
+
 def geo_timezone_join(points: DataFrame, polygons: DataFrame, lon_col: str = "LONGITUDE",
                       lat_col: str = "LATITUDE", zone_col: str = "TIMEZONE",
                       cell_degrees: float = 1.0) -> DataFrame:
@@ -81,15 +103,13 @@ def geo_timezone_join(points: DataFrame, polygons: DataFrame, lon_col: str = "LO
         "cell_x": F.floor(F.col(lon_col) / g),
         "cell_y": F.floor(F.col(lat_col) / g),
     })
-    cells = bounded_broadcast(polygon_cells(polygons, cell_degrees))
-    shapes = bounded_broadcast(polygons.select("polygon_id", "zone", "rings"))
-    x, y = F.col(lon_col), F.col(lat_col)
+    cells = bounded_broadcast(polygon_cells(polygons, cell_degrees).drop(
+        "min_lon", "max_lon", "min_lat", "max_lat"))
+    bands = bounded_broadcast(banded_edges(polygons, cell_degrees))
     candidates = (
         keyed.join(cells, ["cell_x", "cell_y"], "left")
-        .join(shapes, "polygon_id", "left")
+        .join(bands, ["polygon_id", "cell_y"], "left")
     )
-    in_box = ((x >= F.col("min_lon")) & (x <= F.col("max_lon"))
-              & (y >= F.col("min_lat")) & (y <= F.col("max_lat")))
-    inside = F.when(in_box & F.col("rings").isNotNull(), polygon_contains(lon_col, lat_col))
+    inside = F.when(F.col("EDGES").isNotNull(), (crossings(lon_col, lat_col) % 2) == 1)
     zoned = candidates.withColumn("_zone", F.when(F.coalesce(inside, F.lit(False)), F.col("zone")))
     return zoned.groupBy("_point", *point_cols).agg(F.min("_zone").alias(zone_col)).drop("_point")
