@@ -38,9 +38,11 @@ def streaming_running_airport_delays(spark: SparkSession, data_dir: str) -> Data
     return spark.read.parquet(f"{root}/table")
 
 
-def run_streaming_delay_job(spark: SparkSession, source: str, root: str) -> DataFrame:
+def run_streaming_delay_job(spark: SparkSession, source: str, root: str,
+                            **options) -> DataFrame:
     """Run the streaming delay job over ``source`` with its state and outputs
-    below ``root``; return the statistics table read back."""
+    below ``root``; return the statistics table read back. ``options`` go to
+    :func:`aeroflux.streaming.delay_job.start_delay_job`."""
     sj.run_delay_job(inputs.start(spark), source, f"{root}/stats", f"{root}/rejects",
-                     f"{root}/checkpoint")
+                     f"{root}/checkpoint", **options)
     return sj.read_stats_table(spark, f"{root}/stats")
