@@ -11,7 +11,6 @@ from aeroflux.functions.clock import (
     add_day_if_before,
     midnight_utc_offset,
     midnight_utc_time,
-    wall_clock_utc_offset,
     wall_clock_utc_time,
 )
 from aeroflux.plans import flight_jobs
