@@ -74,3 +74,31 @@ def test_matches_python_csv_reader(spark, data_root):
             row = got[key]
             want = (fields + [None] * 27)[:27]
             assert [row[i + 2] for i in range(27)] == [v if v != "" else None for v in want]
+
+
+def test_file_summary_matches_python_csv_reader(spark, data_root):
+    import csv
+    import os
+    from collections import defaultdict
+
+    from aeroflux.plans import inputs
+
+    folder = os.path.join(data_root, "odd")
+    lines = inputs.csv_lines(spark, folder)
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for r in lines.collect():
+        text = r.LINE[:-1] if r.LINE.endswith("\r") else r.LINE
+        fields = next(csv.reader([text])) if text else [""]
+        w = want[r.FILE_NAME]
+        w[0] += 1
+        if len(fields) < 22:
+            w[3] += 1
+        elif "FL_DATE" in fields:
+            w[2] += 1
+        else:
+            w[1] += 1
+            w[4] += len(fields) > 27
+            w[5] += len(fields) < 27
+    got = {r.FILE_NAME: [r.N_LINES, r.N_KEPT, r.N_HEADERS, r.N_REJECTED, r.N_EXTRA_FIELDS, r.N_SHORT]
+           for r in ingest_file_summary(lines).collect()}
+    assert got == dict(want)
