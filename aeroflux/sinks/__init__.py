@@ -1 +1 @@
-"""sinks"""
+"""Writers of job outputs and readers that load them back."""

@@ -1 +1 @@
-"""sources"""
+"""Readers of the input tables and raw files."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over broker messages."""
