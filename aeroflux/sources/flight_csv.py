@@ -9,10 +9,11 @@ fields lets short rows be quarantined instead of failing later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroflux.schemas import FLIGHT_FIELDS, MIN_FLIGHT_FIELDS
+from aeroflux.session import bounded_broadcast, materialize
 
 # One CSV field, preceded by the start of the line or a comma.
 _FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -100,13 +101,31 @@ def read_flight_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw flight CSV files (a path or glob) as FILE_NAME, LINE_NO, LINE.
 
     Files are read as text, so every field stays text and nothing is inferred.
-    LINE_NO is a unique id that increases with the position of the line in its
-    file split; it orders lines but is not a 1-based count.
+    LINE_NO is the 1-based line number within the file, found without
+    gathering a file in one task: each file split numbers its own lines, the
+    splits' line counts (one row per split) give each split's offset within
+    its file, and those offsets are broadcast back. The lines are written to
+    the shared checkpoint folder first so every pass sees the same split
+    layout.
     """
-    return spark.read.text(path).select(
+    raw = materialize(spark.read.text(path).select(
         F.input_file_name().alias("FILE_NAME"),
-        F.monotonically_increasing_id().alias("LINE_NO"),
+        F.input_file_block_start().alias("_SPLIT"),
+        F.monotonically_increasing_id().alias("_ID"),
         F.col("value").alias("LINE"),
+    ))
+    splits = raw.groupBy("FILE_NAME", "_SPLIT").agg(
+        F.min("_ID").alias("_FIRST"), F.count(F.lit(1)).alias("_N"))
+    earlier = Window.partitionBy("FILE_NAME").orderBy("_SPLIT").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "FILE_NAME", "_SPLIT", "_FIRST",
+        F.coalesce(F.sum("_N").over(earlier), F.lit(0)).alias("_OFFSET"))
+    numbered = raw.join(bounded_broadcast(materialize(offsets)), ["FILE_NAME", "_SPLIT"])
+    return numbered.select(
+        "FILE_NAME",
+        (F.col("_OFFSET") + F.col("_ID") - F.col("_FIRST") + 1).alias("LINE_NO"),
+        "LINE",
     )
 
 

@@ -102,3 +102,27 @@ def test_file_summary_matches_python_csv_reader(spark, data_root):
     got = {r.FILE_NAME: [r.N_LINES, r.N_KEPT, r.N_HEADERS, r.N_REJECTED, r.N_EXTRA_FIELDS, r.N_SHORT]
            for r in ingest_file_summary(lines).collect()}
     assert got == dict(want)
+
+
+def test_file_reader_numbers_lines_across_splits(spark, data_root, tmp_path):
+    import os
+
+    from aeroflux.plans import inputs
+    from aeroflux.sources.flight_csv import read_flight_csv_files
+
+    folder = os.path.join(data_root, "sf0.01")
+    lines = inputs.csv_lines(spark, folder).toPandas()
+    for i, (name, group) in enumerate(lines.groupby("FILE_NAME")):
+        group = group.sort_values("LINE_NO")
+        (tmp_path / f"part{i}.csv").write_text("\n".join(group.LINE) + "\n", newline="")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")  # force several splits per file
+    try:
+        df = read_flight_csv_files(spark, str(tmp_path / "*.csv"))
+        got = sorted((os.path.basename(r.FILE_NAME), r.LINE_NO, r.LINE) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = []
+    for i, (name, group) in enumerate(lines.groupby("FILE_NAME")):
+        want += [(f"part{i}.csv", int(n), t) for n, t in zip(group.LINE_NO, group.LINE)]
+    assert got == sorted(want)
