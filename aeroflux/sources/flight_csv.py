@@ -104,16 +104,15 @@ def read_flight_csv_files(spark: SparkSession, path: str) -> DataFrame:
     LINE_NO is the 1-based line number within the file, found without
     gathering a file in one task: each file split numbers its own lines, the
     splits' line counts (one row per split) give each split's offset within
-    its file, and those offsets are broadcast back. The lines are written to
-    the shared checkpoint folder first so every pass sees the same split
-    layout.
+    its file, and those offsets are broadcast back. Both passes plan the same
+    files with the same settings, so they see the same split layout.
     """
-    raw = materialize(spark.read.text(path).select(
+    raw = spark.read.text(path).select(
         F.input_file_name().alias("FILE_NAME"),
         F.input_file_block_start().alias("_SPLIT"),
         F.monotonically_increasing_id().alias("_ID"),
         F.col("value").alias("LINE"),
-    ))
+    )
     splits = raw.groupBy("FILE_NAME", "_SPLIT").agg(
         F.min("_ID").alias("_FIRST"), F.count(F.lit(1)).alias("_N"))
     earlier = Window.partitionBy("FILE_NAME").orderBy("_SPLIT").rowsBetween(
