@@ -42,20 +42,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     })
 
 
+def _rows_where(parsed: DataFrame, keep: Column, *cols: Column) -> DataFrame:
+    # Selecting through a generator instead of a filter keeps the optimizer
+    # from pushing the condition below the parse, which would run the field
+    # regular expression once for the condition and again for the fields.
+    row = F.struct(*cols)
+    return parsed.select(F.explode(F.when(keep, F.array(row))).alias("_row")).select("_row.*")
+
+
 def flight_rows(parsed: DataFrame) -> DataFrame:
     """Flight rows of parsed lines (see :func:`scan_flights_csv`)."""
-    kept = parsed.filter((F.col("N_FIELDS") >= MIN_FLIGHT_FIELDS) & ~F.col("IS_HEADER"))
+    keep = (F.col("N_FIELDS") >= MIN_FLIGHT_FIELDS) & ~F.col("IS_HEADER")
     fields = [
         F.nullif(F.try_element_at("FIELDS", F.lit(i + 1)), F.lit("")).alias(name)
         for i, name in enumerate(FLIGHT_FIELDS)
     ]
-    return kept.select("FILE_NAME", "LINE_NO", *fields)
+    return _rows_where(parsed, keep, F.col("FILE_NAME"), F.col("LINE_NO"), *fields)
 
 
 def reject_rows(parsed: DataFrame) -> DataFrame:
     """Parsed lines with fewer than 22 fields (see :func:`flight_line_rejects`)."""
-    return parsed.filter(F.col("N_FIELDS") < MIN_FLIGHT_FIELDS).select(
-        "FILE_NAME", "LINE_NO", "LINE", F.col("N_FIELDS").cast("int").alias("N_FIELDS"))
+    return _rows_where(parsed, F.col("N_FIELDS") < MIN_FLIGHT_FIELDS, F.col("FILE_NAME"),
+                       F.col("LINE_NO"), F.col("LINE"), F.col("N_FIELDS").cast("int").alias("N_FIELDS"))
 
 
 def scan_flights_csv(lines: DataFrame) -> DataFrame:
