@@ -52,18 +52,25 @@ def _checked(messages: DataFrame) -> DataFrame:
     )
 
 
+def _rows_where(checked: DataFrame, keep: Column, *cols: Column) -> DataFrame:
+    # A generator rather than a filter: the optimizer would push a filter below
+    # the projection and parse every payload twice (for the check and the fields).
+    return checked.select(F.explode(F.when(keep, F.array(F.struct(*cols)))).alias("_row")) \
+        .select("_row.*")
+
+
 def parse_event_messages(messages: DataFrame) -> DataFrame:
     """Typed event fields of every well-formed message (redeliveries included)."""
-    ok = _checked(messages).filter(F.col("REASON").isNull())
-    return ok.select(
-        "MESSAGE_ID", "TOPIC",
+    return _rows_where(
+        _checked(messages), F.col("REASON").isNull(),
+        F.col("MESSAGE_ID"), F.col("TOPIC"),
         F.col("_P.EVENT_TYPE").alias("EVENT_TYPE"),
         F.try_to_timestamp(F.col("_P.EVENT_TIME"), F.lit(PAYLOAD_TIME_FORMAT)).alias("EVENT_TIME"),
         F.col("_P.ORIGIN").alias("ORIGIN"),
         F.col("_P.DEST").alias("DEST"),
         decimal_text(F.col("_P.DEP_DELAY")).alias("DEP_DELAY"),
         decimal_text(F.col("_P.ARR_DELAY")).alias("ARR_DELAY"),
-        "PUBLISH_TIME",
+        F.col("PUBLISH_TIME"),
     )
 
 
@@ -78,8 +85,8 @@ def message_rejects(messages: DataFrame, event_types: list[str] | None = None) -
         checked = checked.withColumn("REASON", F.coalesce(
             F.col("REASON"),
             F.when(~F.col("_P.EVENT_TYPE").isin(event_types), F.lit("event_type"))))
-    bad = checked.filter(F.col("REASON").isNotNull())
-    return bad.select("MESSAGE_ID", "TOPIC", "VALUE", "PUBLISH_TIME", "REASON")
+    return _rows_where(checked, F.col("REASON").isNotNull(), F.col("MESSAGE_ID"), F.col("TOPIC"),
+                       F.col("VALUE"), F.col("PUBLISH_TIME"), F.col("REASON"))
 
 
 def dedup_redelivered(messages: DataFrame) -> DataFrame:
