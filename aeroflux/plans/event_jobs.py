@@ -219,3 +219,24 @@ SELECT CAST(event_time AS DATE) AS EVENT_DATE, event_type AS EVENT_TYPE,
        sum(CASE WHEN dep_delay IS NULL THEN copies ELSE 0 END) AS N_NO_DEP_DELAY
 FROM c GROUP BY 1, 2
 """
+
+
+def late_window_report(spark: SparkSession, data_dir: str,
+                       late_after: int = msg.LATE_AFTER_SECONDS) -> DataFrame:
+    """Per airport and sliding window, the messages published more than
+    ``late_after`` seconds after their event time: what a streaming run with
+    that watermark delay may leave out of the window.
+
+    Columns AIRPORT, WINDOW_START, WINDOW_END, N_MESSAGES, N_LATE; only windows
+    holding a late message are listed.
+    """
+    parsed = _unique_parsed(spark, data_dir).filter(F.col("TOPIC").isin(st.STAT_TYPES))
+    keyed = st.key_by_airport(parsed)
+    late = (F.unix_micros("PUBLISH_TIME") - F.unix_micros("EVENT_TIME")) > late_after * 1_000_000
+    w = F.window(F.col("EVENT_TIME"), st.WINDOW_SIZE, st.WINDOW_SLIDE)
+    return keyed.groupBy(w.alias("_w"), "AIRPORT").agg(
+        F.count(F.lit(1)).alias("N_MESSAGES"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("N_LATE"),
+    ).filter(F.col("N_LATE") > 0).select(
+        "AIRPORT", F.col("_w.start").alias("WINDOW_START"), F.col("_w.end").alias("WINDOW_END"),
+        "N_MESSAGES", "N_LATE")

@@ -125,3 +125,30 @@ def test_parse_matches_plain_python_on_tables(spark, data_root):
     assert rejected == sorted(want_rejected)
     assert parsed == sorted(want_parsed, key=lambda t: tuple((v is None, v) for v in t)) or \
         sorted(parsed, key=repr) == sorted(want_parsed, key=repr)
+
+
+def test_late_window_report_matches_plain_python(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from aeroflux.plans import event_jobs, inputs
+
+    folder = os.path.join(data_root, "sf0.01")
+    msgs = parse_event_messages(dedup_redelivered(inputs.messages(spark, folder))).collect()
+    want = defaultdict(lambda: [0, 0])
+    for m in msgs:
+        if m.TOPIC not in ("arrived", "departed"):
+            continue
+        airport = m.ORIGIN if m.EVENT_TYPE == "departed" else m.DEST
+        late = (m.PUBLISH_TIME - m.EVENT_TIME).total_seconds() > 300
+        epoch = int((m.EVENT_TIME - T(1970, 1, 1)).total_seconds())
+        first = epoch - epoch % 300
+        for k in range(12):
+            start = first - 300 * k
+            w = want[(airport, T(1970, 1, 1) + dt.timedelta(seconds=start))]
+            w[0] += 1
+            w[1] += int(late)
+    want = {k: tuple(v) for k, v in want.items() if v[1] > 0}
+    got = {(r.AIRPORT, r.WINDOW_START): (r.N_MESSAGES, r.N_LATE)
+           for r in event_jobs.late_window_report(spark, folder).collect()}
+    assert got == want and got
