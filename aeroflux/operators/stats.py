@@ -126,3 +126,31 @@ SELECT AIRPORT, make_timestamp(ws) AS WINDOW_START, make_timestamp(ws + 36000000
        {_MEASURES_SQL}
 FROM w GROUP BY AIRPORT, ws
 """
+
+
+def route_window_stats(events: DataFrame, size: str = WINDOW_SIZE,
+                       slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Delay statistics per origin-destination route and sliding window.
+
+    Arrivals and departures of a route share its windows; the measures are
+    those of :func:`window_stats`.
+    """
+    routed = events.filter(F.col("EVENT_TYPE").isin(STAT_TYPES))
+    w = F.window(F.col("EVENT_TIME"), size, slide)
+    return routed.groupBy(w.alias("_w"), "ORIGIN", "DEST").agg(*delay_measures()).select(
+        "ORIGIN", "DEST",
+        F.col("_w.start").alias("WINDOW_START"),
+        F.col("_w.end").alias("WINDOW_END"),
+        "AVG_ARR_DELAY", "AVG_DEP_DELAY", "NUM_FLIGHTS", "START_TIME", "END_TIME",
+    )
+
+
+ROUTE_WINDOW_STATS_SQL = f"""
+WITH e AS (SELECT origin, dest, event_type, event_time, dep_delay, arr_delay,
+                  (epoch_us(event_time) // 300000000) * 300000000 AS b
+           FROM flight_events WHERE event_type IN ('arrived', 'departed')),
+     w AS (SELECT e.*, e.b - r.k * 300000000 AS ws FROM e CROSS JOIN range(12) AS r(k))
+SELECT origin AS ORIGIN, dest AS DEST, make_timestamp(ws) AS WINDOW_START,
+       make_timestamp(ws + 3600000000) AS WINDOW_END, {_MEASURES_SQL}
+FROM w GROUP BY origin, dest, ws
+"""

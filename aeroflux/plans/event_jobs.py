@@ -240,3 +240,8 @@ def late_window_report(spark: SparkSession, data_dir: str,
     ).filter(F.col("N_LATE") > 0).select(
         "AIRPORT", F.col("_w.start").alias("WINDOW_START"), F.col("_w.end").alias("WINDOW_END"),
         "N_MESSAGES", "N_LATE")
+
+
+def route_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding one-hour delay statistics per origin-destination route."""
+    return st.route_window_stats(_events(spark, data_dir))
