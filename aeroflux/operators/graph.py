@@ -53,7 +53,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     nodes = _round(_nodes(edges).join(
         out_w.select(F.col("SRC").alias("NODE"), F.lit(True).alias("HAS_OUT")), "NODE", "left")
         .select("NODE", F.coalesce("HAS_OUT", F.lit(False)).alias("HAS_OUT")))
-    n = nodes.count()
+    n, n_dangling = nodes.agg(
+        F.count(F.lit(1)), F.sum(F.when(~F.col("HAS_OUT"), 1).otherwise(0))).first()
     if n == 0:
         return nodes.select(F.col("NODE").alias("AIRPORT"), F.lit(0.0).alias("RANK_SCORE"))
     # Node-sized tables (at most one row per airport code) are broadcast when
@@ -67,7 +68,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     parts = max(1, min(edges.sparkSession.sparkContext.defaultParallelism, n // NODES_PER_PART))
 
     ranks = _round(nodes.withColumn("R", F.lit(1.0 / n)))
-    dangling = ranks.agg(F.sum(F.when(~F.col("HAS_OUT"), F.col("R")))).first()[0] or 0.0
+    dangling = (n_dangling or 0) / n
     for _ in range(max_rounds):
         incoming = share.join(node_side(ranks.select(F.col("NODE").alias("SRC"), "R")), "SRC")\
             .groupBy(F.col("DST").alias("NODE")).agg(F.sum(F.col("R") * F.col("P")).alias("IN"))
