@@ -6,11 +6,15 @@ row per node and one per edge, iterates with a join of edges to node values
 and a grouped aggregate, and reads back only a scalar per round (change or
 frontier size) to decide when to stop. Every round is written to the shared
 checkpoint folder so the plan and lineage stay short and a lost executor
-costs at most one round.
+costs at most one round. Algorithms run until their answer is complete; with a
+limit on the rounds, reaching it first is an error.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,6 @@ from aeroflux.session import BROADCAST_MAX_ROWS
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-MAX_ROUNDS = 1000
 NODES_PER_PART = 50_000
 
 
@@ -38,8 +41,16 @@ def _round(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _rounds(limit: int | None) -> Iterator[int]:
+    """1, 2, 3, ...; raises when an algorithm asks for more than ``limit`` rounds."""
+    for k in count(1):
+        if limit is not None and k > limit:
+            raise RuntimeError(f"not complete after {limit} rounds")
+        yield k
+
+
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-             max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             max_rounds: int | None = None) -> DataFrame:
     """AIRPORT, RANK_SCORE: weighted PageRank with dangling mass spread evenly.
 
     r(v) = (1 - d)/n + d (sum over u->v of r(u) W(u,v)/Wout(u) + D/n), where D is
@@ -69,7 +80,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
 
     ranks = _round(nodes.withColumn("R", F.lit(1.0 / n)))
     dangling = (n_dangling or 0) / n
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         incoming = share.join(node_side(ranks.select(F.col("NODE").alias("SRC"), "R")), "SRC")\
             .groupBy(F.col("DST").alias("NODE")).agg(F.sum(F.col("R") * F.col("P")).alias("IN"))
         new = _round(ranks.join(node_side(incoming), "NODE", "left").select(
@@ -87,26 +98,42 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     return ranks.select(F.col("NODE").alias("AIRPORT"), F.col("R").alias("RANK_SCORE"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """AIRPORT, COMPONENT (smallest code in it), COMPONENT_SIZE, ignoring direction.
+def _roots(parents: DataFrame, max_rounds: int | None) -> DataFrame:
+    """SRC, PARENT with every parent replaced by the last of its chain of parents."""
+    for _ in _rounds(max_rounds):
+        above = parents.select(F.col("SRC").alias("PARENT"), F.col("PARENT").alias("ABOVE"))
+        new = _round(parents.join(above, "PARENT").select("SRC", "PARENT", "ABOVE"))
+        parents = new.select("SRC", F.col("ABOVE").alias("PARENT"))
+        if new.filter("ABOVE != PARENT").limit(1).count() == 0:
+            return parents
+
 
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; stops when no label changes.
+def component_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """NODE, LABEL: the smallest node that each node of SRC, DST is connected with.
+
+    Every round hangs each node below its smallest neighbour, follows these
+    chains to their ends, and joins the nodes of a chain into one. At least half
+    of the nodes that still have links vanish, so long chains take few rounds.
     """
-    edges = _round(edges)
-    links = _round(edges.select("SRC", "DST").union(edges.select("DST", "SRC"))
-                   .filter(F.col("SRC").isNotNull() & F.col("DST").isNotNull()).distinct())
-    labels = _round(_nodes(links).select("NODE", F.col("NODE").alias("LABEL")))
-    for _ in range(max_rounds):
-        offered = links.join(labels.select(F.col("NODE").alias("SRC"), "LABEL"), "SRC").groupBy(
-            F.col("DST").alias("NODE")).agg(F.min("LABEL").alias("OFFER"))
-        new = _round(labels.join(offered, "NODE", "left").select(
-            "NODE", F.col("LABEL").alias("OLD"),
-            F.least(F.col("LABEL"), F.coalesce("OFFER", F.col("LABEL"))).alias("LABEL")))
-        changed = new.filter(F.col("LABEL") != F.col("OLD")).limit(1).count()
-        labels = new.drop("OLD")
-        if changed == 0:
-            break
+    edges = _round(edges.select("SRC", "DST").filter("SRC IS NOT NULL AND DST IS NOT NULL"))
+    labels = _round(_nodes(edges).select("NODE", F.col("NODE").alias("LABEL")))
+    links = _round(edges.union(edges.select("DST", "SRC")).filter("SRC != DST").distinct())
+    rounds = _rounds(max_rounds)
+    while links.limit(1).count():
+        next(rounds)
+        parents = _roots(_round(links.groupBy("SRC").agg(
+            F.least("SRC", F.min("DST")).alias("PARENT"))), max_rounds)
+        labels = _round(labels.join(parents, F.col("LABEL") == F.col("SRC"), "left").select(
+            "NODE", F.coalesce("PARENT", "LABEL").alias("LABEL")))
+        ends = parents.select(F.col("SRC").alias("DST"), F.col("PARENT").alias("END"))
+        links = _round(links.join(parents, "SRC").join(ends, "DST").filter("PARENT != END")
+                       .select(F.col("PARENT").alias("SRC"), F.col("END").alias("DST")).distinct())
+    return labels
+
+
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """AIRPORT, COMPONENT (smallest code in it), COMPONENT_SIZE, ignoring direction."""
+    labels = component_labels(edges, max_rounds)
     sizes = labels.groupBy("LABEL").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
     return labels.join(sizes, "LABEL").select(
         F.col("NODE").alias("AIRPORT"), F.col("LABEL").alias("COMPONENT"), "COMPONENT_SIZE")
@@ -119,7 +146,7 @@ def busiest_origin(edges: DataFrame) -> str | None:
     return row["SRC"] if row else None
 
 
-def min_hops(edges: DataFrame, start: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_hops(edges: DataFrame, start: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """AIRPORT, HOPS: fewest directed legs from ``start`` (default: busiest origin).
 
     Breadth-first search: each round joins the frontier to the edges and keeps
@@ -133,7 +160,7 @@ def min_hops(edges: DataFrame, start: str | None = None, max_rounds: int = MAX_R
     spark = edges.sparkSession
     reached = _round(spark.createDataFrame([(start, 0)], "AIRPORT string, HOPS int"))
     frontier = reached
-    for hops in range(1, max_rounds + 1):
+    for hops in _rounds(max_rounds):
         nxt = (frontier.select(F.col("AIRPORT").alias("SRC")).join(links, "SRC")
                .select(F.col("DST").alias("AIRPORT")).distinct()
                .join(reached, "AIRPORT", "left_anti")
