@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroflux.operators.analytics import clean_flights, route_counts
-from aeroflux.session import BROADCAST_MAX_ROWS
+from aeroflux.session import BROADCAST_MAX_ROWS, store
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -38,7 +38,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _round(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return store(df, "graph-round")
 
 
 def _rounds(limit: int | None) -> Iterator[int]:

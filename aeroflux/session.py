@@ -65,6 +65,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the stored table doesn't carry along what the optimizer
+    derived about its columns, which grows with every round of an iteration. Its
+    true size is known, so small tables are broadcast and large ones are not.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be within ``max_rows``.
 
