@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm import encoding, line_dedup, mixing, quality, token_counts
+from aeroflux.llm import encoding, fingerprints, line_dedup, mixing, near_duplicates, quality, token_counts
 from aeroflux.llm.pieces import PieceModel
 from aeroflux.session import materialize
 
@@ -70,3 +70,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = spark.createDataFrame([([s], sizes[s], targets[s]) for s in sizes], "sources array<string>, source_size long, target double")
     return (mixing.take_copies(sized, plan, F.col("sources")).join(facts, "sources")
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates that it is in."""
+    return near_duplicates.near_duplicate_groups(documents(spark, data_dir))
+
+
+def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprints.compare_with_next(documents(spark, data_dir))

@@ -23,12 +23,9 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aeroflux.llm.text import text_chunks, utf8_bytes, word_spans
-from aeroflux.session import materialize
 
 MAX_PASSES = 3
 SEED = 17
-# Documents picked singly for each set of sources after the cut.
-GAP_DOCUMENTS = 4
 _BUCKET_BITS = 12
 
 
@@ -158,19 +155,22 @@ def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int
            .agg(F.max(F.when(F.col("total") <= F.col("rest"), F.col("order"))).alias("cut"),
                 F.coalesce(F.max(F.when(F.col("total") <= F.col("rest"), F.col("total"))), F.first("before")).alias("total")))
     id_type = sized.schema["doc_id"].dataType.simpleString()
-    plan = materialize(plan.join(cut, "sources", "left").select(
+    plan = plan.join(cut, "sources", "left").select(
         "sources", "passes", "cut_bucket", "cut", F.coalesce(F.col("rest") - F.col("total"), F.lit(0)).alias("gap"),
-        F.array().cast(f"array<{id_type}>").alias("picked")))
-    for _ in range(GAP_DOCUMENTS):
+        F.array().cast(f"array<{id_type}>").alias("picked"))
+    schema, rows = plan.schema, {tuple(r["sources"]): r.asDict() for r in plan.collect()}
+    while True:
+        # The largest document that still fits closes most of the gap; rarely are there more than two such rounds.
+        plan = spark.createDataFrame([tuple(r.values()) for r in rows.values()], schema)
         fitting = (sized.where("size > 0").join(plan.where("gap > 0"), "sources")
                    .where((F.col("size") <= F.col("gap")) & (_copies() == F.col("passes")))
-                   .groupBy("sources").agg(F.max(F.struct("size", "doc_id")).alias("best")))
-        plan = materialize(plan.join(fitting, "sources", "left").select(
-            "sources", "passes", "cut_bucket", "cut",
-            (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.when(F.col("best").isNull(), F.col("picked")).otherwise(
-                F.array_append("picked", F.col("best.doc_id"))).alias("picked")))
-    return plan
+                   .groupBy("sources").agg(F.max(F.struct("size", "doc_id")).alias("best")).collect())
+        if not fitting:
+            return plan
+        for found in fitting:
+            row = rows[tuple(found["sources"])]
+            row["gap"] -= found["best"]["size"]
+            row["picked"] = [*row["picked"], found["best"]["doc_id"]]
 
 
 def take_copies(docs: DataFrame, plan: DataFrame, sources: Column) -> DataFrame:
@@ -180,5 +180,4 @@ def take_copies(docs: DataFrame, plan: DataFrame, sources: Column) -> DataFrame:
     """
     columns = [c for c in docs.columns if c != "copies"]
     rows = docs.select(F.struct(*columns).alias("doc"), "doc_id", F.array_sort(F.array_distinct(sources)).alias("sources"))
-    taken = rows.join(plan, "sources").select("doc.*", _copies().alias("copies"))
-    return taken
+    return rows.join(plan, "sources").select("doc.*", _copies().alias("copies"))
