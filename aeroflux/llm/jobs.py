@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm import encoding, fingerprints, line_dedup, mixing, near_duplicates, quality, token_counts
+from aeroflux.llm import encoding, fingerprints, line_dedup, mixing, near_duplicates, quality, token_counts, toxicity
 from aeroflux.llm.pieces import PieceModel
 from aeroflux.session import materialize
 
@@ -80,3 +80,11 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return fingerprints.compare_with_next(documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents, told by their ids, is never learnt from."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    tagger = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_texts(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
