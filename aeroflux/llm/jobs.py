@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroflux.llm import encoding, fingerprints, line_dedup, mixing, near_duplicates, quality, token_counts, toxicity
+from aeroflux.llm import (
+    encoding,
+    fingerprints,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    phrase_dedup,
+    quality,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from aeroflux.llm.pieces import PieceModel
 from aeroflux.session import materialize
 
@@ -88,3 +99,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     tagger = toxicity.learn_toxicity(docs, labels.where(~held_out))
     return toxicity.score_texts(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without strings of 100 bytes that occurred earlier: sizes and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeated_strings(documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def recurring_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 50 words from earlier documents: sizes and a digest of the rest."""
+    cleaned = phrase_dedup.remove_recurring_passages(documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
