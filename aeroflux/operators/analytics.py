@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from aeroflux.schemas import FLIGHT_FIELDS
 
 ON_TIME_MINUTES = 15
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def row_digest(cols: list[str]) -> Column:
     """SHA-256 of a row's fields (JSON-encoded, so no two different rows share text)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": MICROSECONDS}), 256)
 
 
 def clean_flights(flights: DataFrame) -> DataFrame:

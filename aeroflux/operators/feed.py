@@ -42,8 +42,14 @@ def filter_event_time_range(events: DataFrame, start: str = FEED_START,
 
 
 def delayed_event_messages(events: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """EVENT_TYPE, EVENT_TIME, NOTIFY_TIME, VALUE (UTF-8 payload), EVENT_TIME_STAMP."""
-    u = uniform_from_hash(seed, F.col("EVENT_TYPE"), F.col("EVENT_TIME"), F.col("EVENT_DATA"))
+    """EVENT_TYPE, EVENT_TIME, NOTIFY_TIME, VALUE (UTF-8 payload), EVENT_TIME_STAMP.
+
+    The delay of a row follows from its contents, and for repeated rows from the
+    number of the copy, so it doesn't depend on how the rows are partitioned.
+    """
+    keys = ["EVENT_TYPE", "EVENT_TIME", "EVENT_DATA"]
+    events = events.groupBy(*keys).count().select(*keys, F.explode(F.expr("sequence(1, count)")).alias("COPY"))
+    u = uniform_from_hash(seed, F.col("EVENT_TYPE"), F.col("EVENT_TIME"), F.col("EVENT_DATA"), F.col("COPY"))
     notify = F.timestamp_seconds(F.unix_seconds(F.col("EVENT_TIME")) + delivery_delay_seconds(u))
     return events.select(
         "EVENT_TYPE", "EVENT_TIME",

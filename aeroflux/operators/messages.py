@@ -37,12 +37,15 @@ def _checked(messages: DataFrame) -> DataFrame:
         "_UTF8": F.is_valid_utf8(text),
         "_TEXT": F.when(F.is_valid_utf8(text), text),
     }).withColumns({
-        "_OBJECT": F.json_object_keys(F.col("_TEXT")).isNotNull(),
+        # Wrapped in brackets, text after the object makes more elements or no array.
+        "_OBJECT": F.json_object_keys(F.col("_TEXT")).isNotNull() & F.coalesce(
+            F.json_array_length(F.concat(F.lit("["), F.col("_TEXT"), F.lit("]"))) == 1, F.lit(False)),
         "_P": p,
     })
     etype = F.col("_P.EVENT_TYPE")
     etime = F.col("_P.EVENT_TIME")
-    fields_ok = (etype.isNotNull() & (etype != "") & etime.isNotNull() & etime.rlike(_TIME_RE)
+    etype_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_TEXT"), "$.EVENT_TYPE", "variant"))
+    fields_ok = (F.coalesce(etype_kind == "STRING", F.lit(True)) & etype.isNotNull() & (etype != "") & etime.isNotNull() & etime.rlike(_TIME_RE)
                  & F.try_to_timestamp(etime, F.lit(PAYLOAD_TIME_FORMAT)).isNotNull())
     return checked.withColumn(
         "REASON",

@@ -10,38 +10,30 @@ narrow transformations feeding the writers.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroflux.operators.airports import airport_timezone_dimension
 from aeroflux.operators.events import flight_events
 from aeroflux.operators.flights import correct_flight_times
 from aeroflux.plans import inputs
-from aeroflux.session import scratch_path
+from aeroflux.session import scratch_path, store
 from aeroflux.sinks import tables as sink
 from aeroflux.sources.airport_csv import read_airport_csv
-from aeroflux.sources.flight_csv import flight_rows, parse_lines, read_flight_csv_files, reject_rows
+from aeroflux.sources.flight_csv import flight_line_rejects, read_flight_csv_files, scan_flights_csv
 
 
 def run_batch_job(lines: DataFrame, airports: DataFrame, polygons: DataFrame, events_path: str,
                   flights_path: str, rejects_path: str) -> None:
     """Run the batch job on DataFrames of CSV lines, airport lines and polygons.
 
-    The raw lines are parsed once and kept (memory, then local disk) for the
-    flight rows and the rejects; the corrected flights are kept for their two
-    writers. Both are released when the writes are done.
+    The corrected flights are stored once, and both the flights and the events
+    are written from there. Lines that are no flights are told by a pass of their own.
     """
     dimension = airport_timezone_dimension(airports, polygons)
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    corrected = correct_flight_times(flight_rows(parsed), dimension).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        sink.write_flights_jsonl(corrected, flights_path)
-        sink.write_event_table(flight_events(corrected), events_path)
-        sink.write_rejects(reject_rows(parsed), rejects_path)
-    finally:
-        corrected.unpersist()
-        parsed.unpersist()
+    corrected = store(correct_flight_times(scan_flights_csv(lines), dimension), "corrected")
+    sink.write_flights_jsonl(corrected, flights_path)
+    sink.write_event_table(flight_events(corrected), events_path)
+    sink.write_rejects(flight_line_rejects(lines), rejects_path)
 
 
 def batch_flight_events_job(spark: SparkSession, data_dir: str,

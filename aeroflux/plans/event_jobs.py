@@ -138,7 +138,7 @@ def event_feed_job(spark: SparkSession, data_dir: str, start: str = fd.FEED_STAR
     path = output or scratch_path(spark, "event-feed")
     feed = fd.event_feed(_events(spark, data_dir), start, end, seed)
     sink.write_feed_by_topic(feed, path)
-    return sink.read_feed_by_topic(spark, path, feed.schema).select(*feed.columns)
+    return sink.read_feed_by_topic(spark, path, feed.schema).select(*feed.columns).orderBy("TOPIC", "NOTIFY_TIME")
 
 
 def sink_events_by_type(spark: SparkSession, data_dir: str, start: str = fd.FEED_START,

@@ -12,6 +12,8 @@ from aeroflux.operators import events as ev
 from aeroflux.operators import flights as fl
 from aeroflux.operators.stats import sliding_window_stats
 from aeroflux.plans import inputs
+from aeroflux.session import scratch_path
+from aeroflux.sinks.tables import write_rejects
 from aeroflux.sources import flight_csv
 
 
@@ -26,8 +28,10 @@ def scan_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV lines with fewer than 22 fields, kept aside with their field count."""
-    return flight_csv.flight_line_rejects(inputs.csv_lines(spark, data_dir))
+    """CSV lines with fewer than 22 fields, written to their own output with their field count."""
+    path = scratch_path(spark, "line-rejects")
+    write_rejects(flight_csv.flight_line_rejects(inputs.csv_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,16 +35,19 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset.
+    """Return the shared checkpoint folder; only a local session may do without one.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    A local session without it (tests, a laptop) gets a fresh temporary folder.
+    A local session without it (tests, a laptop) gets a fresh temporary folder;
+    on a cluster, every machine would have its own, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
             "spark.checkpoint.dir")
+        if not configured and sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aeroflux-checkpoint-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroflux.schemas import FLIGHT_FIELDS, MIN_FLIGHT_FIELDS
-from aeroflux.session import bounded_broadcast, materialize
+from aeroflux.session import bounded_broadcast, materialize, store
 
-# One CSV field, preceded by the start of the line or a comma.
-_FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma; a line gets one in front of its first field. The
+# possessive repeats keep long quoted fields from filling the matcher's stack.
+_FIELD_RE = r',("(?:[^"]++|"")*+"|[^,]*)'
 HEADER_TEXT = "FL_DATE"
 
 
 def split_csv_line(line: Column) -> Column:
     """Array of the unquoted fields of one CSV line (an empty line has one field)."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_RE), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
@@ -112,15 +113,15 @@ def read_flight_csv_files(spark: SparkSession, path: str) -> DataFrame:
     LINE_NO is the 1-based line number within the file, found without
     gathering a file in one task: each file split numbers its own lines, the
     splits' line counts (one row per split) give each split's offset within
-    its file, and those offsets are broadcast back. Both passes plan the same
-    files with the same settings, so they see the same split layout.
+    its file, and those offsets are broadcast back. The files are read once and
+    stored, as a second scan may be split up differently.
     """
-    raw = spark.read.text(path).select(
+    raw = store(spark.read.text(path).select(
         F.input_file_name().alias("FILE_NAME"),
         F.input_file_block_start().alias("_SPLIT"),
         F.monotonically_increasing_id().alias("_ID"),
         F.col("value").alias("LINE"),
-    )
+    ), "csv-lines")
     splits = raw.groupBy("FILE_NAME", "_SPLIT").agg(
         F.min("_ID").alias("_FIRST"), F.count(F.lit(1)).alias("_N"))
     earlier = Window.partitionBy("FILE_NAME").orderBy("_SPLIT").rowsBetween(
@@ -138,9 +139,8 @@ def read_flight_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 def drop_header_rows(flights: DataFrame) -> DataFrame:
     """Drop flight rows in which any field equals the header text FL_DATE exactly."""
-    fields = F.array(*[F.col(c) for c in FLIGHT_FIELDS])
-    is_header = F.exists(fields, lambda f: f.eqNullSafe(F.lit(HEADER_TEXT)))
-    return flights.filter(~is_header)
+    is_header = F.lit(HEADER_TEXT).isin(*(F.col(c) for c in FLIGHT_FIELDS))
+    return flights.filter(~F.coalesce(is_header, F.lit(False)))
 
 
 # Expected-result SQL (DuckDB, input tables as views) for tests of the header filter.

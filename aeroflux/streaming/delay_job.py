@@ -13,9 +13,8 @@ State stays bounded:
 * Redelivered copies are dropped per window (one row per window, airport and
   message id) so a copy is recognized for as long as any window it falls in
   is open.
-* Other de-duplication (:func:`dedup_stream`) relies on copies being
-  identical, publish time included, and arriving in publish order: it is
-  keyed on (MESSAGE_ID, PUBLISH_TIME) under a watermark on PUBLISH_TIME.
+* Other de-duplication (:func:`dedup_stream`) keeps every message id seen, so
+  that no first delivery is dropped for being late.
 
 Both sinks are Spark's file sink with a checkpoint, which is exactly-once: a
 restart from the checkpoint neither loses nor repeats rows.
@@ -35,7 +34,6 @@ from aeroflux.session import path_is_file, use_utc
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 EVENT_TIME_DELAY = "5 minutes"
-DEDUP_DELAY = "10 minutes"
 
 
 def _stream_location(spark: SparkSession, path: str) -> str:
@@ -73,10 +71,13 @@ def message_stream(spark: SparkSession, path: str,
     return stream
 
 
-def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies from a message stream with bounded state."""
-    return (messages.withWatermark("PUBLISH_TIME", delay)
-            .dropDuplicates(["MESSAGE_ID", "PUBLISH_TIME"]))
+def dedup_stream(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies from a message stream, however late they come.
+
+    No message is ever too old to be counted, so the state keeps every id seen,
+    some tens of bytes each. Use the RocksDB state store for streams that run long.
+    """
+    return messages.dropDuplicates(["MESSAGE_ID"])
 
 
 def delay_statistics(messages: DataFrame, event_time_delay: str = EVENT_TIME_DELAY) -> DataFrame:
