@@ -160,11 +160,12 @@ def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int
         F.array().cast(f"array<{id_type}>").alias("picked"))
     schema, rows = plan.schema, {tuple(r["sources"]): r.asDict() for r in plan.collect()}
     while True:
-        # The largest document that still fits closes most of the gap; rarely are there more than two such rounds.
+        # The document nearest in size closes most of the gap; rarely are there more than two such rounds.
         plan = spark.createDataFrame([tuple(r.values()) for r in rows.values()], schema)
         fitting = (sized.where("size > 0").join(plan.where("gap > 0"), "sources")
-                   .where((F.col("size") <= F.col("gap")) & (_copies() == F.col("passes")))
-                   .groupBy("sources").agg(F.max(F.struct("size", "doc_id")).alias("best")).collect())
+                   .where((F.col("size") < 2 * F.col("gap")) & (_copies() == F.col("passes")))
+                   .groupBy("sources").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "size", "doc_id")).alias("best"))
+                   .collect())
         if not fitting:
             return plan
         for found in fitting:
