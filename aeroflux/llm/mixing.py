@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aeroflux.llm.text import text_chunks, utf8_bytes, word_spans
+from aeroflux.session import BROADCAST_MAX_ROWS
 
 MAX_PASSES = 3
 SEED = 17
@@ -131,6 +132,14 @@ def _copies() -> Column:
     return F.col("passes") + F.coalesce(one_more | picked, one_more, picked, F.lit(False)).cast("long")
 
 
+def _by_set(rows: DataFrame, n_sets: int) -> DataFrame:
+    """Broadcast ``rows``, at most one per set of sources, unless there are very many sets.
+
+    The documents then stay where they are, however many of them one source has.
+    """
+    return F.broadcast(rows) if n_sets <= BROADCAST_MAX_ROWS else rows
+
+
 def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int = MAX_PASSES) -> DataFrame:
     """One row per set of sources that says which of its documents are taken, and how often.
 
@@ -139,7 +148,8 @@ def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int
     spark = sized.sparkSession
     capacity = {tuple(r.sources): r.size for r in sized.groupBy("sources").agg(F.sum("size").alias("size")).collect()}
     taken = {p: sum(f.values()) for p, f in route_words(capacity, quotas, max_passes).items()}
-    plan = spark.createDataFrame([(list(p), *(divmod(taken[p], n) if n else (1, 0))) for p, n in capacity.items()], _PLAN)
+    passes = [(list(p), *(divmod(taken[p], n) if n else (1, 0))) for p, n in capacity.items()]
+    plan = _by_set(spark.createDataFrame(passes, _PLAN), len(capacity))
 
     bucket, order = _order()
     placed = sized.withColumns({"bucket": bucket, "order": order}).join(plan, "sources")
@@ -149,7 +159,7 @@ def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int
             .where("before <= rest AND rest < before + in_bucket")
             .select("sources", F.col("bucket").alias("cut_bucket"), "before"))
     in_order = Window.partitionBy("sources").orderBy("order")
-    cut = (placed.join(cuts, "sources").where("bucket = cut_bucket")
+    cut = (placed.join(_by_set(cuts, len(capacity)), "sources").where("bucket = cut_bucket")
            .withColumn("total", F.col("before") + F.sum("size").over(in_order))
            .groupBy("sources", "cut_bucket")
            .agg(F.max(F.when(F.col("total") <= F.col("rest"), F.col("order"))).alias("cut"),
@@ -161,7 +171,7 @@ def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int
     schema, rows = plan.schema, {tuple(r["sources"]): r.asDict() for r in plan.collect()}
     while True:
         # The document nearest in size closes most of the gap; rarely are there more than two such rounds.
-        plan = spark.createDataFrame([tuple(r.values()) for r in rows.values()], schema)
+        plan = _by_set(spark.createDataFrame([tuple(r.values()) for r in rows.values()], schema), len(rows))
         fitting = (sized.where("size > 0").join(plan.where("gap > 0"), "sources")
                    .where((F.col("size") < 2 * F.col("gap")) & (_copies() == F.col("passes")))
                    .groupBy("sources").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "size", "doc_id")).alias("best"))
