@@ -23,6 +23,8 @@ MIN_SITES = 10
 # 2**9 registers has a standard error below 5 %.
 NEAR = 0.3
 LOG2_REGISTERS = 9
+# Parts that the occurrences of one line are dealt to while its sites are counted exactly.
+PARTS = 32
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -46,7 +48,10 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         F.min(F.struct("doc_id", "line_no")).alias("first"))
     spread = materialize(spread.where(F.col("sites") >= min_sites * (1 - NEAR)))
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR))
-    confirmed = (lines.join(near.select("line"), "line", "left_semi")
+    # A line near the threshold may still be on every page of a large site.
+    parted = near.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("doc_id", "line_no"), F.lit(PARTS)).cast("int")
+    confirmed = (lines.withColumn("part", part).join(parted, ["line", "part"], "left_semi")
                  .select("line", "site").distinct()
                  .groupBy("line").count().where(F.col("count") >= min_sites))
     return (spread.where(F.col("sites") > min_sites * (1 + NEAR))
