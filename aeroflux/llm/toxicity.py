@@ -133,16 +133,17 @@ class Tagger:
         return 1 / (1 + np.exp(-(self.curve[0] * _amount(toxic, rows, n) + self.curve[1])))
 
 
-def _telling_features(found: Tokens, labels: np.ndarray) -> np.ndarray:
+def _telling_features(features: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Features that toxic documents have more often than the number of features tried explains.
 
     A feature counts once after each different word, so copies of a text don't
     make its words look telling.
     """
-    before = np.append(0, found.features[:-1, 0]).astype(np.int64)
-    place = (labels[found.rows] * _WEIGHTS + before)[:, None] * _WEIGHTS + found.features
-    place, features = np.divmod(np.unique(place), _WEIGHTS)
-    toxic = np.bincount(features, weights=place >= _WEIGHTS, minlength=_WEIGHTS)
+    before = np.append(0, features[:-1, 0]).astype(np.int64)
+    place = (labels[rows] * _WEIGHTS + before)[:, None] * _WEIGHTS + features
+    place = np.unique(place)
+    features = place % _WEIGHTS
+    toxic = np.bincount(features[place >= _WEIGHTS ** 2], minlength=_WEIGHTS)
     clean = np.bincount(features, minlength=_WEIGHTS) - toxic
     share = np.clip(toxic.sum() / max(len(features), 1), 1e-6, 1 - 1e-6)
     total = np.maximum(toxic + clean, 1)
@@ -155,18 +156,24 @@ def fit_tagger(texts: list[str | None], labels: np.ndarray) -> Tagger:
     """Learn from whole texts and their 0/1 labels. Without both labels every score is the share of ones."""
     share = float(np.clip(np.mean(labels) if len(labels) else 0.0, 1e-6, 1 - 1e-6))
     tagger = Tagger(np.zeros(_WEIGHTS), -5.0, np.zeros((2, 2)), (0.0, float(np.log(share / (1 - share)))))
-    data, bounds = utf8_bytes(pa.array(texts, pa.string()))
-    found = tokens(data, bounds)
-    if len(set(labels.tolist())) < 2 or not len(found.rows):
+    if len(set(labels.tolist())) < 2:
         return tagger
-    telling = _telling_features(found, labels)
-    target = telling[found.features].any(axis=1) & (labels[found.rows] == 1)
+    # A chunk at a time, as the hashes take many times the memory of the text.
+    chunks = list(text_chunks([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], limit=1 << 20))
+    sizes = [chunk.num_rows for chunk in chunks]
+    found = [tokens(*utf8_bytes(chunk.column("text"))) for chunk in chunks]
+    features = np.concatenate([part.features for part in found])
+    rows = np.concatenate([part.rows + first for part, first in zip(found, np.cumsum([0, *sizes]))])
+    if not len(rows):
+        return tagger
+    telling = _telling_features(features, rows, labels)
+    target = telling[features].any(axis=1) & (labels[rows] == 1)
 
     # All toxic documents and as many clean ones show the chain enough of both.
     n_toxic = int(labels.sum())
     learn = (labels == 1) | (np.cumsum(labels == 0) <= n_toxic)
-    used = learn[found.rows]
-    features, y, rows = found.features[used], target[used].astype(float), found.rows[used]
+    used = learn[rows]
+    features, y, rows = features[used], target[used].astype(float), rows[used]
     begins = np.append(True, np.diff(rows) != 0)
     inner = np.flatnonzero(~begins)
     moves = np.bincount((2 * y[inner - 1] + y[inner]).astype(int), minlength=4).reshape(2, 2)
@@ -183,7 +190,7 @@ def fit_tagger(texts: list[str | None], labels: np.ndarray) -> Tagger:
         seen_change += gap ** 2
         tagger.change += 0.3 * gap / np.sqrt(seen_change)
 
-    x = _amount(tagger.words(found), found.rows, len(labels))
+    x = np.concatenate([_amount(tagger.words(part), part.rows, n) for part, n in zip(found, sizes)])
     curve = np.array([1.0, 0.0])
     inputs = np.stack([x, np.ones(len(x))], axis=1)
     for _ in range(30):  # Newton's method for the logistic curve, lightly held back
