@@ -99,9 +99,7 @@ def dedup_redelivered(messages: DataFrame) -> DataFrame:
 
 def union_event_streams(parsed: DataFrame) -> DataFrame:
     """The arrived stream and the departed stream merged, duplicates kept."""
-    arrived = parsed.filter(F.col("TOPIC") == "arrived")
-    departed = parsed.filter(F.col("TOPIC") == "departed")
-    return arrived.unionByName(departed)
+    return parsed.filter(F.col("TOPIC").isin("arrived", "departed"))
 
 
 def _with_lag(parsed: DataFrame) -> DataFrame:
