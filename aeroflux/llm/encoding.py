@@ -8,7 +8,6 @@ before it.
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -17,18 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from aeroflux.llm.pieces import START, PieceModel
+from aeroflux.llm.pieces import REMEMBERED, START, PieceModel
 from aeroflux.llm.text import text_chunks
 
-# Encoded words that a task remembers between chunks of text.
-REMEMBERED_WORDS = 1 << 20
+# Bytes of text, and rows of pieces, that are worked on at once.
+CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 500
 
 
 def encode_words(model: PieceModel, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
     """Every distinct word with its piece ids."""
     previous, path = "", [START]
     for word in sorted(words):
-        shared = len(os.path.commonprefix((previous, word)))
+        shared = 0
+        for a, b in zip(previous, word):
+            if a != b:
+                break
+            shared += 1
         del path[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             path.append(model.extend(word, end, path))
@@ -46,19 +50,17 @@ def encode_texts(docs: DataFrame, model: PieceModel, column: str = "pieces") ->
     names = docs.schema.names
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, array] = {}
-        for chunk in text_chunks(batches):
+        known = model.encoded
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             split = [model.words(text) for text in chunk.column("text").to_pylist()]
-            new = set().union(*split).difference(known)
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known, new = {}, set().union(*split)
-            known.update((word, array("i", ids)) for word, ids in encode_words(model, new))
-            ids, bounds = array("i"), np.zeros(len(split) + 1, np.int32)
-            for k, words in enumerate(split):
-                for word in words:
-                    ids.extend(known[word])
-                bounds[k + 1] = len(ids)
-            pieces = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(ids, np.int32)) if ids else pa.array([], pa.int32()))
+            words = set().union(*split)
+            if len(known) + len(words) > REMEMBERED:
+                for word in known.keys() - words:
+                    del known[word]
+            known.update((word, array("i", ids).tobytes()) for word, ids in encode_words(model, words.difference(known)))
+            ids = [b"".join(map(known.__getitem__, text)) for text in split]
+            bounds = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             yield pa.RecordBatch.from_arrays([*chunk.columns, pieces], names=[*names, column])
 
     return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField(column, T.ArrayType(T.IntegerType()))]))
@@ -76,7 +78,7 @@ def decode_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces", ou
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = model.texts
-        for batch in batches:
+        for batch in (b.slice(k, CHUNK_ROWS) for b in batches for k in range(0, b.num_rows, CHUNK_ROWS)):
             column_ids = batch.column(column)
             decoded = [None if not ids.is_valid else
                        b"".join(map(texts.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist()))[1:].decode("utf-8", "replace")

@@ -17,12 +17,17 @@ share it. How a prefix gets its state depends on the kind of vocabulary:
 
 from __future__ import annotations
 
+import hashlib
 import re
 from typing import NamedTuple
 
 import sentencepiece
 
 MARK = "▁"
+# Pairs of pieces, and encoded words, that a process remembers for each vocabulary.
+REMEMBERED = 1 << 18
+# By vocabulary. The tasks that a process runs one after the other share what is in here.
+_remembered: dict[str, tuple[dict, dict]] = {}
 
 
 class State(NamedTuple):
@@ -66,16 +71,23 @@ class PieceModel:
         self.unknown_score = min(self.scores.values()) - 10.0
         # Ends of pieces: a longer end than those can't be a piece either.
         self._ends = {piece[k:] for piece in self.ids for k in range(len(piece))}
-        self._apart: dict[tuple[str, str], bool] = {}
+        self.key = f"{kind} {hashlib.sha256(model.serialized_model_proto()).hexdigest()}"
+        self._recall()
         newline = any("\n" in piece and len(piece) > 1 for piece in self.ids)
         self.split = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if newline else f"{MARK}*[^{MARK}\n]+|{MARK}+|\n").findall
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("split", "_apart")} | {"pattern": self.split.__self__.pattern}
+        return {k: v for k, v in self.__dict__.items() if k not in ("split", "_apart", "encoded")} | {"pattern": self.split.__self__.pattern}
 
     def __setstate__(self, state):
         self.split = re.compile(state.pop("pattern")).findall
-        self.__dict__.update(state, _apart={})
+        self.__dict__.update(state)
+        self._recall()
+
+    def _recall(self) -> None:
+        self._apart: dict[tuple[str, str], bool]
+        self.encoded: dict[str, bytes]  # piece ids of words, 32 bits each
+        self._apart, self.encoded = _remembered.setdefault(self.key, ({}, {}))
 
     def words(self, text: str | None) -> list[str]:
         """The marked words of a text; joined, they are the whole marked text."""
@@ -83,28 +95,27 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair encoding of a short string by repeated merging, best score first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, float("-inf")) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == float("-inf"):
-                break
+        parts, score, never = list(text), self.scores.get, float("-inf")
+        scores = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > never:
             k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            if k:
+                scores[k - 1] = score(parts[k - 1] + parts[k], never)
+            if k < len(scores):
+                scores[k] = score(parts[k] + parts[k + 1], never)
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self._apart.get((left, right))
-        if known is None:
-            if len(self._apart) > 1 << 20:
-                self._apart.clear()
-            pair = [left, right] if left else [right]
-            known = self._apart[left, right] = self.merged(left + right) == pair
-        return known
+        if len(self._apart) >= REMEMBERED:
+            self._apart.clear()
+        apart = self._apart[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        return apart
 
     def extend(self, word: str, end: int, states: list[State]) -> State:
         """The state of ``word[:end]``, from those of all shorter prefixes."""
-        best, start, ends = None, end - 1, self._ends
+        best, start, ends, known = None, end - 1, self._ends, self._apart
         while start >= 0 and (piece := word[start:end]) in ends:
             if piece in self.ids:
                 before = states[start]
@@ -112,7 +123,7 @@ class PieceModel:
                     score = before.score + self.scores[piece]
                     if best is None or score > best.score:
                         best = State(start, piece, score, before.count + 1)
-                elif self._stay_apart(before.piece, piece):
+                elif (apart := known.get((before.piece, piece))) or (apart is None and self._stay_apart(before.piece, piece)):
                     return State(start, piece, 0.0, before.count + 1)
             start -= 1
         if best is None or (self.kind == "unigram" and word[end - 1] not in self.ids):

@@ -17,7 +17,7 @@ from aeroflux.llm.pieces import START, PieceModel, State
 from aeroflux.llm.text import text_chunks
 
 # Nodes a task's trie may have before it is begun anew between chunks of text.
-MAX_NODES = 1 << 20
+MAX_NODES = 1 << 19
 
 
 class PrefixTrie:
