@@ -23,24 +23,25 @@ def row_digest(cols: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": MICROSECONDS}), 256)
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
-    """Distinct raw flight rows with typed, normalized columns.
+def clean_flights(flights: DataFrame, *columns: str) -> DataFrame:
+    """The named typed, normalized columns of the distinct raw flight rows.
 
-    Adds FLIGHT_DATE (date), MONTH (first day of the month), IS_CANCELLED and
+    There are FLIGHT_DATE (date), MONTH (first day of the month), IS_CANCELLED and
     IS_DIVERTED, and the measures as doubles (DEP_DELAY_V, ARR_DELAY_V,
-    TAXI_OUT_V, TAXI_IN_V, DISTANCE_V).
+    TAXI_OUT_V, TAXI_IN_V, DISTANCE_V), besides codes and scheduled times.
 
-    Exact repeated rows are dropped by a digest of all 27 raw fields: the
-    typed columns are derived first, so the de-duplicating shuffle carries the
-    digest and only the columns a report uses (Catalyst prunes the rest),
-    not the whole raw row.
+    Exact repeated rows are dropped by a digest of all 27 raw fields, which
+    goes through the de-duplicating shuffle with the named columns alone. All
+    of them are grouping keys, so Spark can hash the rows and needn't sort them.
     """
     def measure(c: str) -> Column:
         return F.nullif(F.trim(F.col(c)), F.lit("")).try_cast("double")
 
+    date = F.try_to_date(F.col("FL_DATE"), "yyyy-MM-dd")
     typed = flights.select(
         row_digest(FLIGHT_FIELDS).alias("_ROW"),
-        F.try_to_date(F.col("FL_DATE"), "yyyy-MM-dd").alias("FLIGHT_DATE"),
+        date.alias("FLIGHT_DATE"),
+        F.trunc(date, "month").alias("MONTH"),
         F.upper(F.trim(F.col("CARRIER"))).alias("CARRIER"),
         F.upper(F.trim(F.col("ORIGIN"))).alias("ORIGIN"),
         F.upper(F.trim(F.col("DEST"))).alias("DEST"),
@@ -55,8 +56,7 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         measure("TAXI_IN").alias("TAXI_IN_V"),
         measure("DISTANCE").alias("DISTANCE_V"),
     )
-    return typed.dropDuplicates(["_ROW"]).drop("_ROW").withColumn(
-        "MONTH", F.trunc(F.col("FLIGHT_DATE"), "month"))
+    return typed.select("_ROW", *columns).distinct().drop("_ROW")
 
 
 def _count_if(c: Column) -> Column:
@@ -71,7 +71,7 @@ def delay_quantiles_by_airport(flights: DataFrame, accuracy: int = 10_000) -> Da
     """
     d = F.col("DEP_DELAY_V")
     q = F.percentile_approx(d, [0.5, 0.9, 0.99], accuracy)
-    return clean_flights(flights).filter(d.isNotNull()).groupBy("ORIGIN").agg(
+    return clean_flights(flights, "ORIGIN", "DEP_DELAY_V").filter(d.isNotNull()).groupBy("ORIGIN").agg(
         F.count(d).alias("N"), q.alias("_q")
     ).select("ORIGIN", "N", F.col("_q")[0].alias("P50"), F.col("_q")[1].alias("P90"),
              F.col("_q")[2].alias("P99"))
@@ -79,14 +79,15 @@ def delay_quantiles_by_airport(flights: DataFrame, accuracy: int = 10_000) -> Da
 
 def approx_distinct_routes_by_carrier(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct routes and flight numbers per carrier."""
-    return clean_flights(flights).groupBy("CARRIER").agg(
+    return clean_flights(flights, "CARRIER", "ORIGIN", "DEST", "FL_NUM").groupBy("CARRIER").agg(
         F.approx_count_distinct(F.struct("ORIGIN", "DEST"), rsd).alias("N_ROUTES"),
         F.approx_count_distinct("FL_NUM", rsd).alias("N_FLIGHT_NUMBERS"),
     )
 
 
-def route_counts(clean: DataFrame) -> DataFrame:
+def route_counts(flights: DataFrame) -> DataFrame:
     """Non-cancelled flights per (ORIGIN, DEST) with their mean arrival delay."""
+    clean = clean_flights(flights, "ORIGIN", "DEST", "IS_CANCELLED", "ARR_DELAY_V")
     return clean.filter(~F.col("IS_CANCELLED")).groupBy("ORIGIN", "DEST").agg(
         F.count(F.lit(1)).alias("N_FLIGHTS"), F.avg("ARR_DELAY_V").alias("AVG_ARR_DELAY"))
 
@@ -98,7 +99,7 @@ def top_routes_by_volume(flights: DataFrame, k: int = 20) -> DataFrame:
     ``k`` rows per task move; the rank is numbered over those ``k`` rows.
     """
     order = [F.col("N_FLIGHTS").desc(), F.col("ORIGIN").asc(), F.col("DEST").asc()]
-    top = route_counts(clean_flights(flights)).orderBy(*order).limit(k)
+    top = route_counts(flights).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("RANK"),
                       "ORIGIN", "DEST", "N_FLIGHTS", "AVG_ARR_DELAY")
 
@@ -106,7 +107,7 @@ def top_routes_by_volume(flights: DataFrame, k: int = 20) -> DataFrame:
 def delay_rollup_by_carrier_airport_month(flights: DataFrame) -> DataFrame:
     """Flights and mean arrival delay at (carrier, origin, month), (carrier, month),
     (carrier) and overall, in one grouping-sets aggregate."""
-    clean = clean_flights(flights)
+    clean = clean_flights(flights, "CARRIER", "ORIGIN", "MONTH", "ARR_DELAY_V")
     sets = [[F.col("CARRIER"), F.col("ORIGIN"), F.col("MONTH")],
             [F.col("CARRIER"), F.col("MONTH")], [F.col("CARRIER")], []]
     agg = clean.groupingSets(sets, "CARRIER", "ORIGIN", "MONTH").agg(
@@ -121,7 +122,8 @@ def delay_rollup_by_carrier_airport_month(flights: DataFrame) -> DataFrame:
 def daily_airport_delay_summary(flights: DataFrame) -> DataFrame:
     """Per flight date and origin: flights, cancellations, delay and delayed share."""
     d = F.col("DEP_DELAY_V")
-    return clean_flights(flights).groupBy(F.col("FLIGHT_DATE").alias("FL_DATE"), "ORIGIN").agg(
+    clean = clean_flights(flights, "FLIGHT_DATE", "ORIGIN", "DEP_DELAY_V", "IS_CANCELLED")
+    return clean.groupBy(F.col("FLIGHT_DATE").alias("FL_DATE"), "ORIGIN").agg(
         F.count(F.lit(1)).alias("N_FLIGHTS"),
         _count_if(F.col("IS_CANCELLED")).alias("N_CANCELLED"),
         F.avg(d).alias("AVG_DEP_DELAY"),
@@ -133,7 +135,7 @@ def daily_airport_delay_summary(flights: DataFrame) -> DataFrame:
 def carrier_on_time_rate_by_month(flights: DataFrame) -> DataFrame:
     """Monthly on-time arrival rate (less than 15 minutes late) per carrier."""
     a = F.col("ARR_DELAY_V")
-    agg = clean_flights(flights).groupBy("CARRIER", "MONTH").agg(
+    agg = clean_flights(flights, "CARRIER", "MONTH", "ARR_DELAY_V").groupBy("CARRIER", "MONTH").agg(
         F.count(F.lit(1)).alias("N_FLIGHTS"),
         F.count(a).alias("N_ARRIVED"),
         _count_if(a < ON_TIME_MINUTES).alias("N_ON_TIME"),
@@ -144,7 +146,8 @@ def carrier_on_time_rate_by_month(flights: DataFrame) -> DataFrame:
 
 def route_delay_summary(flights: DataFrame) -> DataFrame:
     """Per route: flights, mean departure and arrival delay, largest distance."""
-    return clean_flights(flights).groupBy("ORIGIN", "DEST").agg(
+    clean = clean_flights(flights, "ORIGIN", "DEST", "DEP_DELAY_V", "ARR_DELAY_V", "DISTANCE_V")
+    return clean.groupBy("ORIGIN", "DEST").agg(
         F.count(F.lit(1)).alias("N_FLIGHTS"),
         F.avg("DEP_DELAY_V").alias("AVG_DEP_DELAY"),
         F.avg("ARR_DELAY_V").alias("AVG_ARR_DELAY"),
@@ -159,7 +162,7 @@ def cancellation_rate_by_carrier(flights: DataFrame) -> DataFrame:
     rows per carrier for the carrier total.
     """
     cancelled = F.col("IS_CANCELLED")
-    groups = clean_flights(flights).groupBy(
+    groups = clean_flights(flights, "CARRIER", "IS_CANCELLED", "CANCELLATION_CODE").groupBy(
         "CARRIER", cancelled.alias("_C"),
         F.when(cancelled, F.col("CANCELLATION_CODE")).alias("CANCELLATION_CODE"),
     ).agg(F.count(F.lit(1)).alias("_N"))
@@ -173,14 +176,14 @@ def cancellation_rate_by_carrier(flights: DataFrame) -> DataFrame:
 
 def diversion_counts_by_airport(flights: DataFrame) -> DataFrame:
     """Diverted flights per scheduled destination and their share."""
-    agg = clean_flights(flights).groupBy("DEST").agg(
+    agg = clean_flights(flights, "DEST", "IS_DIVERTED").groupBy("DEST").agg(
         F.count(F.lit(1)).alias("N_FLIGHTS"), _count_if(F.col("IS_DIVERTED")).alias("N_DIVERTED"))
     return agg.withColumn("SHARE_DIVERTED", F.col("N_DIVERTED") / F.col("N_FLIGHTS"))
 
 
 def taxi_time_by_airport(flights: DataFrame) -> DataFrame:
     """Mean taxi-out of departures and taxi-in of arrivals per airport code."""
-    sides = clean_flights(flights).select(F.inline(F.array(
+    sides = clean_flights(flights, "ORIGIN", "DEST", "TAXI_OUT_V", "TAXI_IN_V").select(F.inline(F.array(
         F.struct(F.col("ORIGIN").alias("AIRPORT"), F.col("TAXI_OUT_V").alias("OUT"),
                  F.lit(None).cast("double").alias("IN")),
         F.struct(F.col("DEST").alias("AIRPORT"), F.lit(None).cast("double").alias("OUT"),
@@ -195,7 +198,8 @@ def taxi_time_by_airport(flights: DataFrame) -> DataFrame:
 def hourly_departure_profile(flights: DataFrame) -> DataFrame:
     """Scheduled departures and mean departure delay per origin and local hour."""
     n = F.col("CRS_DEP_TIME").try_cast("int")
-    clean = clean_flights(flights).withColumn("HOUR", F.pmod(F.floor(n / 100), F.lit(24)).cast("int"))
+    clean = clean_flights(flights, "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY_V").withColumn(
+        "HOUR", F.pmod(F.floor(n / 100), F.lit(24)).cast("int"))
     return clean.filter(n.isNotNull()).groupBy("ORIGIN", "HOUR").agg(
         F.count(F.lit(1)).alias("N_FLIGHTS"), F.avg("DEP_DELAY_V").alias("AVG_DEP_DELAY"))
 

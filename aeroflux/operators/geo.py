@@ -15,8 +15,9 @@ functions, all JVM-side:
 3. Candidates are folded back to one row per input point; where polygons of
    different zones contain a point the smallest zone name wins.
 
-Both lookup tables (cells and banded edges) are small next to the points and
-are broadcast behind a checked row bound, otherwise joined with a shuffle.
+Both lookup tables (cells and banded edges) are computed once and stored, so
+Spark knows their size in bytes: it broadcasts them below its threshold for
+broadcasts and joins them with a shuffle above it.
 Polygons crossing the antimeridian must be split by the caller.
 """
 
@@ -25,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroflux.session import bounded_broadcast
+from aeroflux.session import store
 
 # Crossings of the ray from (x, y) towards +x with the edges of one band.
 # The nested CASE keeps the division away from horizontal edges.
@@ -103,9 +104,9 @@ def geo_timezone_join(points: DataFrame, polygons: DataFrame, lon_col: str = "LO
         "cell_x": F.floor(F.col(lon_col) / g),
         "cell_y": F.floor(F.col(lat_col) / g),
     })
-    cells = bounded_broadcast(polygon_cells(polygons, cell_degrees).drop(
-        "min_lon", "max_lon", "min_lat", "max_lat"))
-    bands = bounded_broadcast(banded_edges(polygons, cell_degrees))
+    cells = store(polygon_cells(polygons, cell_degrees).drop(
+        "min_lon", "max_lon", "min_lat", "max_lat"), "zone-cells")
+    bands = store(banded_edges(polygons, cell_degrees), "zone-edges")
     candidates = (
         keyed.join(cells, ["cell_x", "cell_y"], "left")
         .join(bands, ["polygon_id", "cell_y"], "left")

@@ -18,7 +18,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroflux.operators.analytics import clean_flights, route_counts
+from aeroflux.operators.analytics import route_counts
 from aeroflux.session import BROADCAST_MAX_ROWS, store
 
 DAMPING = 0.85
@@ -28,7 +28,7 @@ NODES_PER_PART = 50_000
 
 def route_edges(flights: DataFrame) -> DataFrame:
     """SRC, DST, W: directed route edges weighted by non-cancelled flights."""
-    return route_counts(clean_flights(flights)).select(
+    return route_counts(flights).select(
         F.col("ORIGIN").alias("SRC"), F.col("DEST").alias("DST"), F.col("N_FLIGHTS").alias("W"))
 
 

@@ -25,7 +25,9 @@ TRAIN_LAST_MONTH = 10
 
 
 def _usable(flights: DataFrame) -> DataFrame:
-    clean = clean_flights(flights)
+    clean = clean_flights(
+        flights, "FLIGHT_DATE", "CARRIER", "FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME", "IS_CANCELLED",
+        "IS_DIVERTED", "DEP_DELAY_V", "ARR_DELAY_V", "TAXI_OUT_V", "DISTANCE_V")
     minutes = (lambda c: (F.col(c).try_cast("int") / 100).cast("int") * 60
                + F.pmod(F.col(c).try_cast("int"), F.lit(100)))
     return clean.filter(

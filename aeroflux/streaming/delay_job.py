@@ -8,11 +8,11 @@ State stays bounded:
 
 * The windowed aggregates have a watermark on EVENT_TIME (default five
   minutes); a window is written once, when the watermark passes its end, and
-  its state is then dropped. Messages arriving after their windows closed are
-  left out.
-* Redelivered copies are dropped per window (one row per window, airport and
-  message id) so a copy is recognized for as long as any window it falls in
-  is open.
+  its state is then dropped. Messages arriving after their slice of time (see
+  below) closed are left out.
+* Redelivered copies are dropped in five-minute slices of event time, with one
+  row of state per message. Once a slice has closed, all its copies are late
+  and left out.
 * Other de-duplication (:func:`dedup_stream`) keeps every message id seen, so
   that no first delivery is dropped for being late.
 
@@ -83,20 +83,21 @@ def dedup_stream(messages: DataFrame) -> DataFrame:
 def delay_statistics(messages: DataFrame, event_time_delay: str = EVENT_TIME_DELAY) -> DataFrame:
     """Sliding-window delay statistics of a message stream, each message id counted once.
 
-    Two chained window aggregates: the first keeps one row per (window,
-    airport, message id), which drops redelivered copies inside each open
-    window; the second computes the statistics per (window, airport). Both
-    drop their state when the event-time watermark passes the window end.
+    Two chained window aggregates: the first keeps one row per message id in
+    short slices of time, as long as the slide of the windows, which drops
+    redelivered copies; the second computes the statistics of the sliding
+    windows, each a whole number of slices. Both drop their state when the
+    event-time watermark passes the end of the slice or window.
     """
     parsed = msg.parse_event_messages(messages).filter(F.col("EVENT_TYPE").isin(st.STAT_TYPES))
     keyed = st.key_by_airport(parsed).withWatermark("EVENT_TIME", event_time_delay)
-    window = F.window(F.col("EVENT_TIME"), st.WINDOW_SIZE, st.WINDOW_SLIDE)
-    unique = keyed.groupBy(window.alias("WINDOW"), "AIRPORT", "MESSAGE_ID").agg(
+    unique = keyed.groupBy(F.window("EVENT_TIME", st.WINDOW_SLIDE), "AIRPORT", "MESSAGE_ID").agg(
         *[F.first(c).alias(c) for c in ("EVENT_TYPE", "EVENT_TIME", "DEP_DELAY", "ARR_DELAY")])
-    return unique.groupBy("WINDOW", "AIRPORT").agg(*st.delay_measures()).select(
+    sliding = F.window(F.window_time("window"), st.WINDOW_SIZE, st.WINDOW_SLIDE)
+    return unique.groupBy(sliding, "AIRPORT").agg(*st.delay_measures()).select(
         "AIRPORT",
-        F.col("WINDOW.start").alias("WINDOW_START"),
-        F.col("WINDOW.end").alias("WINDOW_END"),
+        F.col("window.start").alias("WINDOW_START"),
+        F.col("window.end").alias("WINDOW_END"),
         "AVG_ARR_DELAY", "AVG_DEP_DELAY", "NUM_FLIGHTS", "START_TIME", "END_TIME",
     )
 

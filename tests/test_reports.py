@@ -131,3 +131,8 @@ def test_regression_rmse(spark, folder):
     rows = flight_reports.arrival_delay_regression(spark, folder).select("ARR_DELAY", "PRED").toPandas()
     rmse = float(np.sqrt(((rows.PRED - rows.ARR_DELAY) ** 2).mean()))
     assert len(rows) > 100 and rmse <= 0.5 * rows.ARR_DELAY.std(ddof=0)
+
+
+def test_repeated_rows_are_dropped_without_sorting(spark, folder):
+    report = flight_reports.daily_airport_delay_summary(spark, folder)
+    assert "SortAggregate" not in report._jdf.queryExecution().toString()
