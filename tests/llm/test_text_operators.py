@@ -148,6 +148,16 @@ def test_boilerplate_lines(spark, nothing):
     assert line_dedup.remove_boilerplate(nothing).count() == 0
 
 
+def test_ordinary_short_lines_stay(spark):
+    """Every site has each line; "Yes." stands in one of 250 documents, the notice in five."""
+    copied = "This long line was copied from one site to the next, once each."
+    rows = [(k, f"own {k}" + "\nYes." * (k < 12) + "\nAll rights reserved." * (k < 60) + f"\n{copied}" * (k < 12), f"site{k % 12}")
+            for k in range(3000)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {k: t if k == 0 else t.replace("\nAll rights reserved.", "").replace(f"\n{copied}", "") for k, t, _ in rows}
+
+
 def test_mix_meets_its_quotas(spark):
     docs = spark.createDataFrame([(k, "word " * (1 + k * 37 % 90), None if k % 7 == 3 else f"s{k % 4}") for k in range(400)],
                                  "doc_id long, text string, source string")
