@@ -15,8 +15,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aeroflux.llm.repeats import open_stretches, range_arrays, stretches, with_ranges, word_tokens
+from aeroflux.llm.repeats import divide_large_groups, open_stretches, range_arrays, stretches, with_ranges, word_tokens
 from aeroflux.llm.text import RangeHash, covered, text_chunks, utf8_bytes, word_spans
 
 WINDOW_WORDS = 50
@@ -82,15 +83,26 @@ def occurrences(pieces: list[list[int]], ids: list[int], window: int) -> Iterato
             yield number, begin, end
 
 
+def _later_windows(window: int):
+    """Find :func:`occurrences` in rows of phrase, id, first and words."""
+
+    def find(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers: dict[bytes, int] = {}
+        pieces = [[numbers.setdefault(w, len(numbers) + 1) for w in row[3].split(b" ")] for row in rows]
+        found = np.array(list(occurrences(pieces, [r[1] for r in rows], window)), np.int64).reshape(-1, 3)
+        return found[:, 0], found[:, 1], found[:, 2]
+
+    return find
+
+
 def _shards(window: int):
     """Search shard by shard; rows come sorted by phrase."""
+    later = _later_windows(window)
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
-        numbers: dict[bytes, int] = {}
-        pieces = [[numbers.setdefault(w, len(numbers) + 1) for w in row[3].split(b" ")] for row in rows]
-        found = [(rows[k][1], rows[k][2] + a, rows[k][2] + b) for k, a, b in occurrences(pieces, [r[1] for r in rows], window)]
-        ids, first, last = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, first, last)], names=["id", "first", "last"])
+        row, a, b = later(rows)
+        ids, first = (np.array([r[k] for r in rows], np.int64)[row] for k in (1, 2))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, first + a, first + b)], names=["id", "first", "last"])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -117,9 +129,10 @@ def remove_recurring_passages(docs: DataFrame, window: int = WINDOW_WORDS, phras
     found = open_stretches(docs, word_tokens, window, phrase, within=False)
     pieces = with_ranges(docs, found.where("NOT repeated"), "inner").mapInArrow(
         _pieces(window, phrase), "phrase long, id long, first long, words binary")
+    pieces, settled = divide_large_groups(pieces, word_spans, _later_windows(window), window, F.xxhash64)
     searched = pieces.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
         _shards(window), "id long, first long, last long")
-    recurring = found.where("repeated").select("id", "first", "last").unionByName(searched)
+    recurring = found.where("repeated").select("id", "first", "last").unionByName(settled).unionByName(searched)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

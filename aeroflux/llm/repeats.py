@@ -9,7 +9,8 @@ same piece. Stretches are what is shuffled, a few for every hundred bytes.
 Stretches that are equal as a whole are settled by their hashes: all but the
 first occur earlier. What is left are different stretches with the same piece,
 as at the ends of a repeated passage. Only those are open, and the callers
-compare their text.
+compare their text. A piece with very many of them, such as one in a common
+footer, has its windows dealt out one by one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from pyspark.sql import functions as F
 from aeroflux.llm.text import CHUNK_BYTES, RangeHash, covered, mix, rows_of, text_chunks, utf8_bytes, word_spans
 from aeroflux.session import store
 
+# More stretches with the same piece than this are not compared in one task.
+GROUP_ROWS = 1024
+# Stretches of large groups that are searched at once for windows that recur among them.
+_BLOCK_ROWS = 4096
 _PLACE_BITS = np.uint64(31)  # a text is shorter than 2**31
 
 
@@ -147,6 +152,61 @@ def open_stretches(docs: DataFrame, tokens: Tokens, window: int, piece: int, wit
     return store(cut_up.repartition("piece").mapInArrow(settle, "id long, first long, last long, repeated boolean"), "stretches")
 
 
+Spans = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Later = Callable[[list[tuple]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def divide_large_groups(groups: DataFrame, spans: Spans, later: Later, window: int,
+                        own_key: Callable[[str], Column]) -> tuple[DataFrame, DataFrame]:
+    """Replace the stretches of large groups by single windows, which only equal windows must meet.
+
+    ``groups`` has a key, ``id``, ``first`` and the text of each stretch. ``spans``
+    finds the tokens in texts, and ``own_key`` makes the key of a window from its
+    text. ``later`` returns stretch, first and last start of the windows that occur
+    earlier among the given rows. Every task settles those, so that a window in
+    every document is sent on once per task and not once per copy. Returns the new
+    groups and the ranges (``id``, ``first`` and ``last``) that are settled.
+    """
+    key, _, _, text = groups.columns
+    names = ["id", "first", "last", text]
+
+    def divide(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        _, ids, first, texts = zip(*rows)
+        ids, first = np.array(ids, np.int64), np.array(first, np.int64)
+        row, a, b = later(rows)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[row]), pa.array(first[row] + a), pa.array(first[row] + b), pa.nulls(len(row), pa.binary())], names=names)
+        data = b"".join(texts)
+        starts, ends, token_rows = spans(np.frombuffer(data, np.uint8), np.cumsum([0, *map(len, texts)]))
+        limits = np.searchsorted(token_rows, np.arange(len(rows)))
+        settled = covered(limits[row] + a, limits[row] + b + 1, len(starts))
+        at = np.flatnonzero((token_rows[:len(starts) - window + 1] == token_rows[window - 1:]) & ~settled[:len(starts) - window + 1])
+        for part in np.array_split(at, len(at) // (1 << 16) + 1):
+            row = token_rows[part]
+            windows = [data[x:y] for x, y in zip(starts[part].tolist(), ends[part + window - 1].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[row]), pa.array(first[row] + part - limits[row]), pa.nulls(len(part), pa.int64()),
+                 pa.array(windows, pa.binary())], names=names)
+
+    def divide_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                rows.append(row)
+                if len(rows) == _BLOCK_ROWS:
+                    yield from divide(rows)
+                    rows = []
+        if rows:
+            yield from divide(rows)
+
+    groups = store(groups, "groups")
+    large = store(groups.groupBy(key).count().where(F.col("count") > GROUP_ROWS).select(key), "large-groups")
+    divided = store(groups.join(large, key, "left_semi").mapInArrow(
+        divide_all, f"id long, first long, last long, {text} binary"), "windows")
+    windows = divided.where("last IS NULL").select(own_key(text).alias(key), "id", "first", text)
+    return groups.join(large, key, "left_anti").unionByName(windows), divided.where("last IS NOT NULL").select("id", "first", "last")
+
+
 def with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     """``id``, ``doc_id``, ``text`` and ``ranges``, an array of all ``first`` and ``last`` of the document."""
     ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))

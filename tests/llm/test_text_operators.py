@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from aeroflux.llm import (encoding, fingerprints, line_dedup, mixing, near_duplicates, phrase_dedup, quality,
-                          suffix_dedup, token_counts, toxicity)
+                          repeats, suffix_dedup, token_counts, toxicity)
 from aeroflux.llm.pieces import PieceModel
 from aeroflux.session import materialize
 
@@ -75,6 +75,42 @@ def test_recurring_passages(docs, nothing):
     assert phrase_dedup.remove_recurring_passages(nothing).count() == 0
 
 
+@pytest.fixture(scope="module")
+def footers(spark):
+    """Made-up texts that nearly all have one passage, each between other words."""
+    rng = random.Random(8)
+    prose = lambda n: " ".join(f"w{rng.randrange(30)}" for _ in range(n))
+    footer = prose(70)
+    texts = [f"{prose(20)} {footer} {prose(20)}" if k % 8 else prose(90) for k in range(240)]
+    return texts, materialize(spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(5))
+
+
+def group_sizes(monkeypatch, module):
+    """The most rows with one key in every table that is handed to the last search."""
+    sizes = []
+
+    def divide(groups, *args):
+        divided, settled = repeats.divide_large_groups(groups, *args)
+        sizes.append(divided.groupBy(divided.columns[0]).count().agg(F.max("count")).first()[0])
+        return divided, settled
+
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 20)
+    monkeypatch.setattr(module, "divide_large_groups", divide)
+    return sizes
+
+
+def test_common_passage_is_dealt_to_many_tasks(footers, monkeypatch):
+    texts, docs = footers
+    sizes = group_sizes(monkeypatch, phrase_dedup)
+    got = {r.doc_id: r.kept for r in phrase_dedup.remove_recurring_passages(docs).collect()}
+    lowest = {}
+    for k, text in enumerate(texts):
+        words = text.split()
+        gone = {p + j for p in range(len(words) - 49) if lowest.setdefault(tuple(words[p:p + 50]), k) < k for j in range(50)}
+        assert got[k] == " ".join(w for j, w in enumerate(words) if j not in gone)
+    assert max(sizes) <= 20
+
+
 def test_near_duplicates(docs, nothing):
     prints = {}
     for k, text in enumerate(made_up_texts()):
