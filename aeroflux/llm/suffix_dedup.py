@@ -6,7 +6,8 @@ repeat whole are settled beforehand. Sampled splitters deal the rest out to
 ranges by their leading bytes. Each range sorts the strings around its suffixes
 by multikey quicksort, eight bytes at a time, and only ties go on to the next
 eight. The splitters never part suffixes with equal leading bytes, so no string
-continues past the end of a range.
+continues past the end of a range. Where very many suffixes have the same leading
+bytes, each string around them is dealt out by all of its own bytes instead.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aeroflux.llm.repeats import byte_tokens, open_stretches, range_arrays, stretches, with_ranges
+from aeroflux.llm.repeats import byte_tokens, divide_large_groups, open_stretches, range_arrays, stretches, with_ranges
 from aeroflux.llm.text import RangeHash, covered, text_chunks, utf8_bytes
 
 WINDOW_BYTES = 100
@@ -72,10 +74,16 @@ def _suffixes(window: int, piece: int):
     return cut
 
 
-def _sorted_ranges(window: int):
-    """Find windows that occur at an earlier place; rows come sorted by their leading bytes."""
+def _byte_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every byte."""
+    starts = np.arange(len(data))
+    return starts, starts + 1, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
-    def compare(rows: list[tuple]) -> pa.RecordBatch:
+
+def _later_windows(window: int):
+    """Find windows that occur at an earlier place, in rows of leading bytes, id, first and surroundings."""
+
+    def find(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         _, ids, first, around = zip(*rows)
         sizes = np.array([len(x) for x in around])
         limits = np.concatenate(([0], np.cumsum(sizes)))
@@ -94,8 +102,19 @@ def _sorted_ranges(window: int):
         begin = np.ones(len(again), dtype=bool)
         begin[1:] = (np.diff(again) != 1) | (np.diff(row[again]) != 0)
         end = np.append(begin[1:], True)[:len(again)]
-        return pa.RecordBatch.from_arrays([pa.array(ids[again[begin]]), pa.array(first[again[begin]]), pa.array(first[again[end]])],
-                                          names=["id", "first", "last"])
+        return row[again[begin]], step[again[begin]], step[again[end]]
+
+    return find
+
+
+def _sorted_ranges(window: int):
+    """Search range by range; rows come sorted by their leading bytes."""
+    later = _later_windows(window)
+
+    def compare(rows: list[tuple]) -> pa.RecordBatch:
+        row, a, b = later(rows)
+        ids, first = (np.array([r[k] for r in rows], np.int64)[row] for k in (1, 2))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, first + a, first + b)], names=["id", "first", "last"])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -123,9 +142,10 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, piece:
     found = open_stretches(docs, byte_tokens, window, piece, within=True)
     suffixes = with_ranges(docs, found.where("NOT repeated"), "inner").mapInArrow(
         _suffixes(window, piece), "lead binary, id long, first long, around binary")
+    suffixes, settled = divide_large_groups(suffixes, _byte_spans, _later_windows(window), window, F.col)
     compared = suffixes.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
         _sorted_ranges(window), "id long, first long, last long")
-    repeated = found.where("repeated").select("id", "first", "last").unionByName(compared)
+    repeated = found.where("repeated").select("id", "first", "last").unionByName(settled).unionByName(compared)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -111,6 +111,21 @@ def test_common_passage_is_dealt_to_many_tasks(footers, monkeypatch):
     assert max(sizes) <= 20
 
 
+def test_common_string_is_dealt_to_many_tasks(footers, monkeypatch):
+    texts, docs = footers
+    sizes = group_sizes(monkeypatch, suffix_dedup)
+    got = {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.remove_repeated_strings(docs).collect()}
+    seen = set()
+    for k, text in enumerate(texts):
+        gone = set()
+        for p in range(len(text) - 99):
+            if text[p:p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(text[p:p + 100])
+        assert got[k] == "".join(c for j, c in enumerate(text) if j not in gone)
+    assert max(sizes) <= 20
+
+
 def test_near_duplicates(docs, nothing):
     prints = {}
     for k, text in enumerate(made_up_texts()):
