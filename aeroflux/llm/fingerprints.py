@@ -7,8 +7,10 @@ shows it, and taking it out of its other cells lays open the next. A table that
 is too small for the difference doesn't peel to the end; then a larger pair of
 tables is used, until one does.
 
-Paragraphs are lines, cut further after punctuation marks so that an edit in a
-long line touches a small part of it only. Repeated paragraphs count as often
+Paragraphs are lines, cut further so that an edit in a long line touches a small
+part of it only: after punctuation marks and, as not every text or script has
+these, at places that the bytes before them choose. What is still long, such as
+one word over and over, is cut at even steps. Repeated paragraphs count as often
 as they occur.
 """
 
@@ -26,6 +28,9 @@ from aeroflux.llm.text import CHUNK_BYTES, RangeHash, mix, rows_of, utf8_bytes
 
 CELLS = 12  # of the published fingerprint; each larger table has four times as many
 TABLES = 3  # each digest has one cell in each third of the table
+LONGEST = 20  # bytes of a paragraph
+# One in so many places is chosen by a hash of the bytes before it.
+_CHOSEN, _BYTES_BEFORE = 32, 8
 _ENDS = np.isin(np.arange(256), list(b"\n.,;:!?"))
 
 
@@ -37,10 +42,15 @@ def paragraph_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = utf8_bytes(pa.array(texts, pa.string()))
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    starts = np.union1d(bounds[:-1][bounds[:-1] < bounds[1:]], np.flatnonzero(_ENDS[data]) + 1)
+    hashes = RangeHash(data)
+    before = np.flatnonzero(hashes.sliding(_BYTES_BEFORE) % np.uint64(_CHOSEN) == 0)
+    before = before[rows_of(before, bounds) == rows_of(before + _BYTES_BEFORE - 1, bounds)]
+    starts = np.unique(np.concatenate((bounds[:-1], np.flatnonzero(_ENDS[data]) + 1, before + _BYTES_BEFORE)))
     starts = starts[starts < len(data)]
+    parts = -(-np.diff(starts, append=len(data)) // LONGEST)
+    starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     rows = rows_of(starts, bounds)
-    digests = RangeHash(data)(starts, np.append(starts[1:], len(data)))
+    digests = hashes(starts, np.append(starts[1:], len(data)))
     order = np.lexsort((digests, rows))
     rows, digests = rows[order], digests[order]
     new = np.ones(len(order), dtype=bool)

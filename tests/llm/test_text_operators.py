@@ -240,6 +240,19 @@ def test_fingerprints_of_versions(docs, nothing):
     assert fingerprints.compare_with_next(nothing).count() == 0
 
 
+def test_versions_without_punctuation_are_alike():
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(60)), "".join(chr(0x4E00 + rng.randrange(900)) for _ in range(200)),
+             "again " * 30, "forty letters and not one mark among them"]
+    other = "".join(chr(0x61 + rng.randrange(26)) for _ in range(400))
+    half = [t[:len(t) - len(t) // 2] + other[:len(t) // 2] for t in texts]
+    longer = [f"new {t}" for t in texts[:2]]
+    compare = lambda a, b: fingerprints.likeness(fingerprints.paragraph_digests(a), fingerprints.paragraph_digests(b), len(a))
+    assert (compare(texts, half) > 0).all()
+    assert (compare(texts[:2], longer) > 0.5).all()
+    assert (compare(texts, [other] * 4) == 0).all()
+
+
 def test_toxic_words_are_learnt_and_found():
     """The insults and texts are invented for the test."""
     rng = random.Random(1)
