@@ -19,14 +19,19 @@ from aeroflux.llm import (
     near_duplicates,
     phrase_dedup,
     quality,
+    ranked_search,
+    source_divergence,
     suffix_dedup,
     token_counts,
+    token_files,
     toxicity,
 )
 from aeroflux.llm.pieces import PieceModel
-from aeroflux.session import bounded_broadcast, materialize
+from aeroflux.session import bounded_broadcast, materialize, scratch_path
 
 MODEL_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2  # put after every document in token files
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +116,26 @@ def recurring_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages of 50 words from earlier documents: sizes and a digest of the rest."""
     cleaned = phrase_dedup.remove_recurring_passages(documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked or related texts."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return ranked_search.best_documents(documents(spark, data_dir), items)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, folder: str | None = None, output: str | None = None) -> DataFrame:
+    """Write all documents as token files and tell from them where each document is, with a checksum of its ids.
+
+    ``folder`` has the tokenizer file, by default the one that TOKENIZER_DIR names.
+    """
+    path = output or scratch_path(spark, "token-files")
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        token_files.write_token_files(documents(spark, data_dir), path, file.read(), END_ID)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / token_files.ID_BYTES).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the words of each source differ from other sources, and the words that mark it."""
+    return source_divergence.audit_sources(documents(spark, data_dir))
