@@ -37,9 +37,11 @@ from aeroflux.llm.text import text_chunks
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 # Text that is encoded into one chunk. A longer document makes a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+# Words or texts that the tokenizer gets at once; it needs far more memory than they do.
+ENCODED_AT_ONCE = 1 << 10
 # Encoded words that a process remembers; its tasks share them.
-REMEMBERED = 1 << 20
+REMEMBERED = 3 << 18
 _remembered: dict[str, dict[str, bytes]] = {}
 
 CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths array<long>,"
@@ -47,7 +49,9 @@ CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths
 
 # White space outside ASCII, or what Python alone takes for it.
 _ODD_SPACE = re.compile(r"[^\S \t-\r]").search
-_WORDS = re.compile(r"\s*\S+|\s+").findall
+# Words with the white space before them; punctuation after a Latin letter is apart, as
+# the words without it are fewer.
+_WORDS = re.compile(r"\s*\S*[0-9A-Za-zÀ-ÖØ-öø-ɏ](?=[\s!-/:-@\[-`{-~]|$)|\s*\S+|\s+").findall
 
 
 def _encodes_by_word(description: dict) -> bool:
@@ -73,7 +77,8 @@ def text_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     encode = Tokenizer.from_str(tokenizer)
 
     def whole(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in encode.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for k in range(0, len(texts), ENCODED_AT_ONCE)
+                for e in encode.encode_batch_fast(texts[k:k + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     if not _encodes_by_word(json.loads(tokenizer)):
         return whole
@@ -81,10 +86,11 @@ def text_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
 
     def by_word(texts: list[str]) -> list[bytes]:
         split = [[text] if _ODD_SPACE(text) else _WORDS(text) for text in texts]
-        new = list(set().union(*split).difference(known))
+        words = set().union(*split)
+        new = list(words.difference(known))
         if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set().union(*split))
+            for word in known.keys() - words:
+                del known[word]
         known.update(zip(new, whole(new)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
@@ -95,7 +101,7 @@ def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
     """The compressed byte planes of a block of ids, lowest first, or its bit planes."""
     planes = ids.astype("<u4").view(np.uint8).reshape(-1, ID_BYTES)
     planes = np.packbits(np.unpackbits(planes, axis=1, bitorder="little"), axis=0) if bits else planes
-    pack = zstandard.ZstdCompressor(level=3).compress
+    pack = zstandard.ZstdCompressor(level=1).compress
     return [pack(np.ascontiguousarray(plane)) for plane in planes.T]
 
 
