@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import json
 import re
+import string
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -32,26 +34,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aeroflux.llm.text import text_chunks
+from aeroflux.llm.text import text_chunks, utf8_bytes
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
 # Text that is encoded into one chunk. A longer document makes a chunk of its own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 4 << 20
 # Words or texts that the tokenizer gets at once; it needs far more memory than they do.
 ENCODED_AT_ONCE = 1 << 10
 # Encoded words that a process remembers; its tasks share them.
-REMEMBERED = 3 << 18
+REMEMBERED = 1 << 19
 _remembered: dict[str, dict[str, bytes]] = {}
 
 CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths array<long>,"
                 " blocks array<array<binary>>")
 
-# White space outside ASCII, or what Python alone takes for it.
-_ODD_SPACE = re.compile(r"[^\S \t-\r]").search
-# Words with the white space before them; punctuation after a Latin letter is apart, as
-# the words without it are fewer.
-_WORDS = re.compile(r"\s*\S*[0-9A-Za-zÀ-ÖØ-öø-ɏ](?=[\s!-/:-@\[-`{-~]|$)|\s*\S+|\s+").findall
+_SPACE, _ALNUM, _PUNCTUATION = (np.isin(np.arange(256), list(b)) for b in (
+    b" \t\n\v\f\r", (string.ascii_letters + string.digits).encode(), string.punctuation.encode()))
 
 
 def _encodes_by_word(description: dict) -> bool:
@@ -68,31 +67,71 @@ def _encodes_by_word(description: dict) -> bool:
                         for t in description.get("added_tokens", ())))
 
 
-def text_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids, 32 bits each, low byte first.
+def _words(data: np.ndarray, bounds: np.ndarray, punctuation: bool) -> np.ndarray:
+    """Where the words of some texts start, each with the white space in front of it.
+
+    Such words are encoded alike wherever they stand. With ``punctuation``, what follows
+    a letter or digit is a word of its own, which makes for fewer different ones.
+    """
+    before, after = data[:-1], data[1:]
+    # A few white-space characters outside ASCII go together with white space after them. They
+    # end in C2 85 or C2 A0, or have three bytes of which the first is E1, E2 or E3.
+    first = np.zeros(len(data) + 1, bool)
+    first[bounds] = True
+    apart = ~_SPACE[before] & (before != 0x85) & (before != 0xA0)
+    apart[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    apart &= _SPACE[after]
+    if punctuation:
+        apart |= _ALNUM[before] & _PUNCTUATION[after]
+    first[1:-1] |= apart
+    return np.flatnonzero(first[:-1])
+
+
+def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from a column of texts to all their ids, and the bounds of each text in them.
 
     ``tokenizer`` is the content of a tokenizer file. Where its kind allows that,
     each distinct word goes through it once, together with the white space before it.
+    Null texts are empty.
     """
-    encode = Tokenizer.from_str(tokenizer)
+    encode, description = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
 
-    def whole(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for k in range(0, len(texts), ENCODED_AT_ONCE)
-                for e in encode.encode_batch_fast(texts[k:k + ENCODED_AT_ONCE], add_special_tokens=False)]
+    def encoded(texts: list[str]) -> Iterator[bytes]:
+        for k in range(0, len(texts), ENCODED_AT_ONCE):
+            for e in encode.encode_batch_fast(texts[k:k + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield array("I", e.ids).tobytes()
 
-    if not _encodes_by_word(json.loads(tokenizer)):
+    def whole(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = list(encoded([text or "" for text in column.to_pylist()]))
+        return np.frombuffer(b"".join(ids), np.uint32), np.cumsum([0, *(len(i) // ID_BYTES for i in ids)])
+
+    if not _encodes_by_word(description):
         return whole
     known = _remembered.setdefault(tokenizer, {})
-
-    def by_word(texts: list[str]) -> list[bytes]:
-        split = [[text] if _ODD_SPACE(text) else _WORDS(text) for text in texts]
-        words = set().union(*split)
-        new = list(words.difference(known))
+    special = [t["content"].encode() for t in description.get("added_tokens", ())]
+
+    def by_word(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = utf8_bytes(column)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        content = data.tobytes()
+        starts = _words(data, bounds, punctuation=not any(s in content for s in special))
+        ends = pa.py_buffer(np.append(starts, len(data)))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(content)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        ids = list(map(known.get, distinct))
+        new = [k for k, i in enumerate(ids) if i is None]
         if len(known) + len(new) > REMEMBERED:
-            for word in known.keys() - words:
+            for word in known.keys() - set(distinct):
                 del known[word]
-        known.update(zip(new, whole(new)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for k, i in zip(new, encoded([distinct[k].decode() for k in new])):
+            ids[k] = known[distinct[k]] = i
+        # Lay out the ids of each word's distinct form.
+        sizes, at = np.array([len(i) // ID_BYTES for i in ids]), words.indices.to_numpy()
+        n, first = sizes[at], (np.cumsum(sizes) - sizes)[at]
+        total = np.concatenate(([0], np.cumsum(n)))
+        out = np.frombuffer(b"".join(ids), np.uint32)[np.arange(total[-1]) + np.repeat(first - total[:-1], n)]
+        return out, total[np.searchsorted(starts, bounds)]
 
     return by_word
 
@@ -114,13 +153,11 @@ def from_planes(planes: list[bytes], n: int) -> np.ndarray:
     return np.ascontiguousarray(rows).view("<u4").ravel()
 
 
-def _chunk(part: int, first: int, doc_ids: pa.Array, ids: list[bytes], bits: bool) -> pa.RecordBatch:
-    lengths = [len(i) // ID_BYTES for i in ids]
-    stream = np.frombuffer(b"".join(ids), "<u4")
-    blocks = [to_planes(stream[k:k + BLOCK_IDS], bits) for k in range(0, len(stream), BLOCK_IDS)]
+def _chunk(part: int, first: int, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, bits: bool) -> pa.RecordBatch:
+    blocks = [to_planes(ids[k:k + BLOCK_IDS], bits) for k in range(0, len(ids), BLOCK_IDS)]
     return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([len(stream)], pa.int64()),
-         pa.array([doc_ids.to_pylist()], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
+        [pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([len(ids)], pa.int64()),
+         pa.array([doc_ids.to_pylist()], pa.list_(pa.int64())), pa.array([np.diff(bounds)], pa.list_(pa.int64())),
          pa.array([blocks], pa.list_(pa.list_(pa.binary())))],
         names=["part", "first", "n_ids", "doc_ids", "lengths", "blocks"])
 
@@ -137,13 +174,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids, first = text_encoder(shared.value), 0
         for chunk in text_chunks(batches, limit=CHUNK_BYTES):
-            ids = [i + end for i in to_ids([text or "" for text in chunk.column("text").to_pylist()])]
-            out = _chunk(chunk.column("part")[0].as_py(), first, chunk.column("doc_id"), ids, bits)
+            ids, bounds = to_ids(chunk.column("text"))
+            ids = np.insert(ids, bounds[1:], end_id)
+            out = _chunk(chunk.column("part")[0].as_py(), first, chunk.column("doc_id"), ids, bounds + np.arange(len(bounds)), bits)
             first += out.column("n_ids")[0].as_py()
             yield out
 

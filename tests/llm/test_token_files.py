@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,17 +29,19 @@ def both_ways(byte_level):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.sampled_from("ab'sé1 ,.\n\t\r\x0b\x1c\x85\xa0 　γ漢😀_<|endoftext|>"), max_size=40))
-def test_encoding_by_word_equals_encoding_whole_texts(both_ways, text):
+@given(st.lists(st.text(st.sampled_from("ab'sé1 ,.\n\t\r\x0b\x1c\x85\xa0 　”γ漢😀_<|>"), max_size=30) | st.just("<|endoftext|>"), max_size=5))
+def test_encoding_by_word_equals_encoding_whole_texts(both_ways, texts):
     whole, by_word = both_ways
-    assert np.frombuffer(by_word([text])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts.append("".join(texts))
+    ids, bounds = by_word(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_other_vocabularies_encode_whole_texts():
     words = vocabulary("word_bpe_49k.json")
     text = "Some  Words, and\nmore."
     whole = Tokenizer.from_str(words).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(token_files.text_encoder(words)([text])[0], "<u4").tolist() == whole
+    assert token_files.text_encoder(words)(pa.array([text]))[0].tolist() == whole
 
 
 @pytest.mark.parametrize("bits", [False, True])
