@@ -43,7 +43,7 @@ CHUNK_BYTES = 4 << 20
 # Words or texts that the tokenizer gets at once; it needs far more memory than they do.
 ENCODED_AT_ONCE = 1 << 10
 # Encoded words that a process remembers; its tasks share them.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 _remembered: dict[str, dict[str, bytes]] = {}
 
 CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths array<long>,"
@@ -118,16 +118,19 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
         starts = _words(data, bounds, punctuation=not any(s in content for s in special))
         ends = pa.py_buffer(np.append(starts, len(data)))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(content)]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy()
         ids = list(map(known.get, distinct))
         new = [k for k, i in enumerate(ids) if i is None]
         if len(known) + len(new) > REMEMBERED:
             for word in known.keys() - set(distinct):
                 del known[word]
+        often = np.bincount(at, minlength=len(distinct)) > 1  # most other words never come again
         for k, i in zip(new, encoded([distinct[k].decode() for k in new])):
-            ids[k] = known[distinct[k]] = i
+            ids[k] = i
+            if often[k]:
+                known[distinct[k]] = i
         # Lay out the ids of each word's distinct form.
-        sizes, at = np.array([len(i) // ID_BYTES for i in ids]), words.indices.to_numpy()
+        sizes = np.array([len(i) // ID_BYTES for i in ids])
         n, first = sizes[at], (np.cumsum(sizes) - sizes)[at]
         total = np.concatenate(([0], np.cumsum(n)))
         out = np.frombuffer(b"".join(ids), np.uint32)[np.arange(total[-1]) + np.repeat(first - total[:-1], n)]
