@@ -8,7 +8,7 @@ airport's events on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Window length and slide of the delay statistics.
@@ -154,3 +154,49 @@ SELECT origin AS ORIGIN, dest AS DEST, make_timestamp(ws) AS WINDOW_START,
        make_timestamp(ws + 3600000000) AS WINDOW_END, {_MEASURES_SQL}
 FROM w GROUP BY origin, dest, ws
 """
+
+
+# Arrivals count for flights that take off within this time after them.
+RECENT_MINUTES = 60
+
+
+def destination_delays(events: DataFrame, minutes: int = RECENT_MINUTES) -> DataFrame:
+    """Each wheels-off event with the arrivals at its destination in the ``minutes`` before it.
+
+    An arrival exactly ``minutes`` earlier counts, one at the same time does not.
+    Repeated events stay and count again; DEST is compared exactly, and a NULL one
+    has no arrivals.
+
+    Arrivals are first added up by airport and time. The sums are filed under
+    stretches of time, so a busy airport is many small groups, and what a group
+    holds depends on the resolution of the clock, not on the number of flights.
+    """
+    span = minutes * 60_000_000
+    time = F.unix_micros("EVENT_TIME")
+    known = events.where("DEST IS NOT NULL AND EVENT_TIME IS NOT NULL")
+    arrivals = known.where("EVENT_TYPE = 'arrived'").groupBy("DEST", time.alias("_T")).agg(
+        F.count(F.lit(1)).alias("_N"), F.count("ARR_DELAY").alias("_KNOWN"), F.sum("ARR_DELAY").alias("_SUM"))
+    t = F.col("_T")
+    # An arrival may count for take-offs in its own stretch of time and in the next one.
+    arrivals = arrivals.select("*", F.lit(False).alias("_ASKED"), F.explode(F.sequence(F.floor(t / span), F.floor((t + span) / span))).alias("_PART"))
+    asked = known.where("EVENT_TYPE = 'wheelsoff'").select("DEST", time.alias("_T")).distinct().select(
+        "*", F.lit(0).cast("long").alias("_N"), F.lit(0).cast("long").alias("_KNOWN"), F.lit(None).cast("double").alias("_SUM"),
+        F.lit(True).alias("_ASKED"), F.floor(t / span).alias("_PART"))
+    earlier = Window.partitionBy("DEST", "_PART").orderBy("_T").rangeBetween(-span, -1)
+    recent = arrivals.union(asked).select("DEST", "_T", "_ASKED", *[F.sum(c).over(earlier).alias(c) for c in ("_N", "_KNOWN", "_SUM")]).where(
+        "_ASKED").select("DEST", "_T", F.coalesce("_N", F.lit(0)).alias("N_ARRIVALS"), F.try_divide("_SUM", "_KNOWN").alias("AVG_ARR_DELAY"))
+    return events.where("EVENT_TYPE = 'wheelsoff'").withColumn("_T", time).join(recent, ["DEST", "_T"], "left").select(
+        "FL_DATE", "CARRIER", "FL_NUM", "ORIGIN", "DEST", F.col("EVENT_TIME").alias("WHEELSOFF_AT"),
+        F.coalesce("N_ARRIVALS", F.lit(0)).cast("long").alias("N_ARRIVALS"), "AVG_ARR_DELAY")
+
+
+DESTINATION_DELAYS_SQL = f"""
+WITH w AS (SELECT row_number() OVER () AS k, * FROM flight_events WHERE event_type = 'wheelsoff')
+SELECT any_value(w.fl_date) AS FL_DATE, any_value(w.carrier) AS CARRIER, any_value(w.fl_num) AS FL_NUM,
+       any_value(w.origin) AS ORIGIN, any_value(w.dest) AS DEST, any_value(w.event_time) AS WHEELSOFF_AT,
+       count(a.event_type) AS N_ARRIVALS, avg(a.arr_delay) AS AVG_ARR_DELAY
+FROM w LEFT JOIN flight_events a
+  ON a.event_type = 'arrived' AND a.dest = w.dest AND a.event_time < w.event_time
+ AND a.event_time >= w.event_time - INTERVAL {RECENT_MINUTES} MINUTE
+GROUP BY k
+"""

@@ -93,6 +93,11 @@ def event_span_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.airport_totals(_events(spark, data_dir)).select("AIRPORT", "START_TIME", "END_TIME")
 
 
+def destination_delays_at_wheels_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late arrivals at its destination ran in the hour before each flight took off."""
+    return st.destination_delays(_events(spark, data_dir))
+
+
 def sink_stats_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append January's and then February's window statistics to one table."""
     path = output or scratch_path(spark, "delay-stats")

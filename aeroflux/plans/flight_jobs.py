@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroflux.operators import airports as ap
 from aeroflux.operators import events as ev
 from aeroflux.operators import flights as fl
+from aeroflux.operators.connections import LONGEST_MINUTES, SHORTEST_MINUTES, missed_connections
 from aeroflux.operators.stats import sliding_window_stats
 from aeroflux.plans import inputs
 from aeroflux.session import scratch_path
@@ -131,3 +132,9 @@ def flight_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = ev.explode_flight_events(correct_flight_times(spark, data_dir))
     return sliding_window_stats(events)
+
+
+def missed_connections_by_airport(spark: SparkSession, data_dir: str, shortest: int = SHORTEST_MINUTES,
+                                  longest: int = LONGEST_MINUTES) -> DataFrame:
+    """Connections that the schedule offers at each airport, and how many of them delays broke."""
+    return missed_connections(correct_flight_times(spark, data_dir), shortest, longest)
