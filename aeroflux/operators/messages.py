@@ -9,6 +9,8 @@ The same functions serve batch and streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,6 @@ from aeroflux.schemas import PAYLOAD_TIME_FORMAT
 
 # Payload fields the delay statistics need, read as text.
 PAYLOAD_FIELDS = ["EVENT_TYPE", "EVENT_TIME", "ORIGIN", "DEST", "DEP_DELAY", "ARR_DELAY"]
-_PAYLOAD_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in PAYLOAD_FIELDS])
 
 _TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 _NUMBER_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -30,26 +31,27 @@ def decimal_text(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER_RE), F.trim(text).try_cast("double"))
 
 
-def _checked(messages: DataFrame) -> DataFrame:
+def payload_time(text: Column) -> Column:
+    """A payload's time text as a timestamp; NULL if it has any other form."""
+    return F.when(text.rlike(_TIME_RE), F.try_to_timestamp(text, F.lit(PAYLOAD_TIME_FORMAT)))
+
+
+def _checked(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     text = F.col("VALUE").cast("string")
-    p = F.from_json(F.col("_TEXT"), _PAYLOAD_TEXT)
-    checked = messages.withColumns({
-        "_UTF8": F.is_valid_utf8(text),
-        "_TEXT": F.when(F.is_valid_utf8(text), text),
-    }).withColumns({
+    # As a variant, the event type shows whether it was written as text.
+    payload = T.StructType([T.StructField(c, T.VariantType() if c == "EVENT_TYPE" else T.StringType())
+                            for c in dict.fromkeys([*PAYLOAD_FIELDS, *extra])])
+    checked = messages.withColumn("_TEXT", F.when(F.is_valid_utf8(text), text)).withColumns({
         # Wrapped in brackets, text after the object makes more elements or no array.
-        "_OBJECT": F.json_object_keys(F.col("_TEXT")).isNotNull() & F.coalesce(
-            F.json_array_length(F.concat(F.lit("["), F.col("_TEXT"), F.lit("]"))) == 1, F.lit(False)),
-        "_P": p,
+        "_OBJECT": F.coalesce(F.col("_TEXT").rlike(r"^\s*\{") & (
+            F.json_array_length(F.concat(F.lit("["), F.col("_TEXT"), F.lit("]"))) == 1), F.lit(False)),
+        "_P": F.from_json(F.col("_TEXT"), payload),
     })
     etype = F.col("_P.EVENT_TYPE")
-    etime = F.col("_P.EVENT_TIME")
-    etype_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_TEXT"), "$.EVENT_TYPE", "variant"))
-    fields_ok = (F.coalesce(etype_kind == "STRING", F.lit(True)) & etype.isNotNull() & (etype != "") & etime.isNotNull() & etime.rlike(_TIME_RE)
-                 & F.try_to_timestamp(etime, F.lit(PAYLOAD_TIME_FORMAT)).isNotNull())
+    fields_ok = (F.schema_of_variant(etype) == "STRING") & (etype.cast("string") != "") & payload_time(F.col("_P.EVENT_TIME")).isNotNull()
     return checked.withColumn(
         "REASON",
-        F.when(~F.col("_UTF8"), "encoding")
+        F.when(F.col("_TEXT").isNull(), "encoding")
         .when(~F.col("_OBJECT"), "json")
         .when(~F.coalesce(fields_ok, F.lit(False)), "fields"),
     )
@@ -62,18 +64,22 @@ def _rows_where(checked: DataFrame, keep: Column, *cols: Column) -> DataFrame:
         .select("_row.*")
 
 
-def parse_event_messages(messages: DataFrame) -> DataFrame:
-    """Typed event fields of every well-formed message (redeliveries included)."""
+def parse_event_messages(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed event fields of every well-formed message (redeliveries included).
+
+    Further payload fields named in ``extra`` come as the text given.
+    """
     return _rows_where(
-        _checked(messages), F.col("REASON").isNull(),
+        _checked(messages, extra), F.col("REASON").isNull(),
         F.col("MESSAGE_ID"), F.col("TOPIC"),
-        F.col("_P.EVENT_TYPE").alias("EVENT_TYPE"),
+        F.col("_P.EVENT_TYPE").cast("string").alias("EVENT_TYPE"),
         F.try_to_timestamp(F.col("_P.EVENT_TIME"), F.lit(PAYLOAD_TIME_FORMAT)).alias("EVENT_TIME"),
         F.col("_P.ORIGIN").alias("ORIGIN"),
         F.col("_P.DEST").alias("DEST"),
         decimal_text(F.col("_P.DEP_DELAY")).alias("DEP_DELAY"),
         decimal_text(F.col("_P.ARR_DELAY")).alias("ARR_DELAY"),
         F.col("PUBLISH_TIME"),
+        *[F.col(f"_P.{c}").alias(c) for c in extra],
     )
 
 
@@ -87,7 +93,7 @@ def message_rejects(messages: DataFrame, event_types: list[str] | None = None) -
     if event_types:
         checked = checked.withColumn("REASON", F.coalesce(
             F.col("REASON"),
-            F.when(~F.col("_P.EVENT_TYPE").isin(event_types), F.lit("event_type"))))
+            F.when(~F.col("_P.EVENT_TYPE").cast("string").isin(event_types), F.lit("event_type"))))
     return _rows_where(checked, F.col("REASON").isNotNull(), F.col("MESSAGE_ID"), F.col("TOPIC"),
                        F.col("VALUE"), F.col("PUBLISH_TIME"), F.col("REASON"))
 

@@ -9,7 +9,7 @@ transformation.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -86,3 +86,39 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
         F.col("FLIGHT_DATE").alias("FL_DATE"), "CARRIER", "FL_NUM", "ORIGIN", "DEST",
         F.col("ARR_DELAY_V").alias("ARR_DELAY"), F.col("prediction").alias("PRED"),
     )
+
+
+# What is known of a flight at wheels-off, both in flight records and in messages.
+_RISK_NUMBERS = ["F_DEP_DELAY", "F_TAXI_OUT", "F_WEEKDAY"]
+
+
+def train_arrival_risk(flights: DataFrame, path: str) -> None:
+    """Learn how likely a flight arrives late from what is known at wheels-off; store the model at ``path``.
+
+    Training uses flights of January to October, as :func:`arrival_delay_classifier`
+    does, and only fields that a wheels-off message holds, too.
+    """
+    data = materialize(_usable(flights).filter("_TRAIN").select(
+        *_RISK_NUMBERS, F.upper("F_CARRIER").alias("F_CARRIER"), (F.col("ARR_DELAY_V") >= LATE_MINUTES).cast("double").alias("label")))
+    stages = _features(_RISK_NUMBERS, ["F_CARRIER"]) + [LogisticRegression(maxIter=50, regParam=1e-4)]
+    Pipeline(stages=stages).fit(data).write().overwrite().save(path)
+
+
+def score_arrival_risk(events: DataFrame, path: str) -> DataFrame:
+    """Add PROB, the probability of arriving 15 or more minutes late, with the model stored at ``path``.
+
+    ``events`` (a stream or a table) has FL_DATE as a date, CARRIER, and DEP_DELAY and
+    TAXI_OUT in minutes. Missing values count as on time, and an unknown carrier as
+    an average one, so PROB is never NULL.
+    """
+    def minutes(c: str) -> F.Column:  # no delay is longer than a week
+        return F.greatest(F.lit(-10_080.0), F.least(F.lit(10_080.0), F.coalesce(c, F.lit(0.0))))
+
+    features = events.withColumns({
+        "F_DEP_DELAY": minutes("DEP_DELAY"),
+        "F_TAXI_OUT": minutes("TAXI_OUT"),
+        "F_WEEKDAY": F.coalesce(F.dayofweek("FL_DATE"), F.lit(4)).cast("double"),
+        "F_CARRIER": F.upper(F.trim(F.coalesce("CARRIER", F.lit("")))),
+    })
+    scored = PipelineModel.load(path).transform(features)
+    return scored.select(*events.columns, vector_to_array("probability")[1].alias("PROB"))

@@ -28,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeroflux.operators import messages as msg
 from aeroflux.operators import stats as st
-from aeroflux.schemas import MESSAGE_SCHEMA
+from aeroflux.schemas import EVENT_TYPES, MESSAGE_SCHEMA
 from aeroflux.session import path_is_file, use_utc
+from aeroflux.sinks.tables import read_upserted, upsert_batch
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
@@ -46,19 +47,21 @@ def _stream_location(spark: SparkSession, path: str) -> str:
 
 def message_stream(spark: SparkSession, path: str,
                    topics: tuple[str, ...] | None = ("arrived", "departed"),
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, file_format: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
     """Broker messages as an unbounded stream with a declared schema.
 
     Columns MESSAGE_ID, TOPIC, VALUE, PUBLISH_TIME (UTC), EVENT_TIME_STAMP;
-    only ``topics`` are read (all topics when None).
+    only ``topics`` are read (all topics when None). ``file_format`` and ``options``
+    are those of Spark's file reader, such as ``json``.
     """
     use_utc(spark)
     # streaming state (windows, seen ids) lives in RocksDB on executor disk, not on the heap
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.format(file_format).options(**options or {}).schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(_stream_location(spark, path))
+    raw = reader.load(_stream_location(spark, path))
     stream = raw.select(
         F.col("message_id").alias("MESSAGE_ID"),
         F.col("topic").alias("TOPIC"),
@@ -105,7 +108,8 @@ def delay_statistics(messages: DataFrame, event_time_delay: str = EVENT_TIME_DEL
 def start_delay_job(spark: SparkSession, source: str, stats_path: str, rejects_path: str,
                     checkpoint: str, available_now: bool = True,
                     event_time_delay: str = EVENT_TIME_DELAY,
-                    max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                    max_files_per_trigger: int | None = None, stats_table: str | None = None,
+                    **source_format) -> list[StreamingQuery]:
     """Start the streaming delay job; returns its statistics and rejects queries.
 
     ``source`` is the folder (or file) of broker messages; statistics are
@@ -113,19 +117,22 @@ def start_delay_job(spark: SparkSession, source: str, stats_path: str, rejects_p
     ``rejects_path``. ``checkpoint`` holds both queries' progress, so a
     restart with the same locations resumes where the job stopped. With
     ``available_now`` the queries process what is there and stop.
+
+    With ``stats_table``, the statistics table has that name in Spark's catalog.
+    ``source_format`` takes ``file_format`` and ``options`` of :func:`message_stream`.
     """
-    stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = message_stream(spark, source, max_files_per_trigger=max_files_per_trigger, **source_format)
     stats = delay_statistics(stream, event_time_delay)
     rejects = msg.message_rejects(stream, st.STAT_TYPES)
 
-    def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
+    def start(df: DataFrame, path: str, name: str, table: str | None = None) -> StreamingQuery:
         writer = (df.writeStream.format("parquet").outputMode("append")
                   .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime="1 minute")
-        return writer.start()
+        return writer.toTable(table) if table else writer.start()
 
-    return [start(stats, stats_path, "stats"), start(rejects, rejects_path, "rejects")]
+    return [start(stats, stats_path, "stats", stats_table), start(rejects, rejects_path, "rejects")]
 
 
 def run_delay_job(spark: SparkSession, source: str, stats_path: str, rejects_path: str,
@@ -150,16 +157,57 @@ def running_airport_delays(messages: DataFrame) -> DataFrame:
 
 
 def run_running_delays(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
-    """Keep the running per-airport table current: each micro-batch replaces it
-    with the complete, updated result (state lives in the checkpoint)."""
-    totals = running_airport_delays(message_stream(spark, source))
+    """Keep the running per-airport table current: each micro-batch adds the rows
+    that changed (state lives in the checkpoint); read it with :func:`read_running_delays`."""
+    _keep_current(running_airport_delays(message_stream(spark, source)), table_path, checkpoint)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
 
-    (totals.writeStream.outputMode("complete").foreachBatch(replace)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-     .awaitTermination())
+def read_running_delays(spark: SparkSession, path: str) -> DataFrame:
+    return read_upserted(spark, path, ["AIRPORT"])
+
+
+def _keep_current(totals: DataFrame, path: str, checkpoint: str) -> None:
+    """Process all messages now there, and add each micro-batch's changed rows to a keyed table."""
+    (totals.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, path))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+
+
+# What identifies a flight in the messages about it.
+FLIGHT_KEY = ["FL_DATE", "CARRIER", "FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME"]
+
+
+def flight_statuses(messages: DataFrame) -> DataFrame:
+    """One row per flight with its latest known status, over all messages so far.
+
+    STATUS is the furthest milestone reported; the times are the latest of each
+    milestone, and the delays the greatest given. So neither the order of messages
+    nor their delay changes the result, and each message id counts once. Payload
+    values that are absent, empty or no date or time are NULL, and equal each other.
+    """
+    extra = ["FL_DATE", "CARRIER", "FL_NUM", "CRS_DEP_TIME"]
+    parsed = msg.parse_event_messages(dedup_stream(messages), extra).filter(F.col("EVENT_TYPE").isin(EVENT_TYPES))
+    typed = {"FL_DATE": F.try_to_date("FL_DATE", "yyyy-MM-dd"), "CRS_DEP_TIME": msg.payload_time(F.col("CRS_DEP_TIME"))}
+    flights = parsed.withColumns(typed | {c: F.nullif(c, F.lit("")) for c in FLIGHT_KEY if c not in typed})
+    reached = F.max(F.array_position(F.array(*map(F.lit, EVENT_TYPES)), F.col("EVENT_TYPE")))
+    times = [F.max(F.when(F.col("EVENT_TYPE") == kind, F.col("EVENT_TIME"))).alias(f"{kind.upper()}_AT") for kind in EVENT_TYPES]
+    return flights.groupBy(*FLIGHT_KEY).agg(
+        F.element_at(F.array(*map(F.lit, EVENT_TYPES)), reached.cast("int")).alias("STATUS"), *times,
+        F.max("DEP_DELAY").alias("DEP_DELAY"), F.max("ARR_DELAY").alias("ARR_DELAY"), F.count(F.lit(1)).alias("N_MESSAGES"))
+
+
+def run_flight_statuses(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Bring the flight-status table up to date with all messages now in ``source``.
+
+    A run with the same ``checkpoint`` goes on where the last one stopped, also after
+    a failure. The state keeps every flight and message id, as no message is too late.
+    """
+    stream = message_stream(spark, source, topics=None, max_files_per_trigger=max_files_per_trigger)
+    _keep_current(flight_statuses(stream), table_path, checkpoint)
+
+
+def read_flight_statuses(spark: SparkSession, path: str) -> DataFrame:
+    return read_upserted(spark, path, FLIGHT_KEY)
 
 
 def copy_stream(spark: SparkSession, source: str, path: str, checkpoint: str,

@@ -83,7 +83,7 @@ def test_late_message_is_left_out(spark, tmp_path):
 
 
 def test_running_totals_equal_batch_totals(spark, tmp_path):
-    from aeroflux.streaming.delay_job import run_running_delays
+    from aeroflux.streaming.delay_job import read_running_delays, run_running_delays
 
     base = T(2015, 1, 1, 10, 0)
     rows = [message(i, "arrived" if i % 3 else "departed", base + dt.timedelta(minutes=11 * i),
@@ -95,7 +95,7 @@ def test_running_totals_equal_batch_totals(spark, tmp_path):
     run_running_delays(spark, source, table, str(tmp_path / "ck"))
     land(spark, rows[30:], source)
     run_running_delays(spark, source, table, str(tmp_path / "ck"))
-    got = spark.read.parquet(table)
+    got = read_running_delays(spark, table)
     df = spark.createDataFrame(rows, MESSAGE_SCHEMA).select(
         *[F.col(c).alias(c.upper()) for c in MESSAGE_SCHEMA.fieldNames()])
     df = df.withColumn("PUBLISH_TIME", F.col("PUBLISH_TIME").cast("timestamp"))
