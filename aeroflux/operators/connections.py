@@ -6,18 +6,20 @@ so pairs are counted and never built:
 1. Flights with the same airport, scheduled time and actual time are alike for the
    count and become one row with their number. That bounds the rows of an airport
    and hour, however many flights there are.
-2. Inbound flights are filed under the time bucket of their scheduled arrival,
-   outbound flights under every bucket whose arrivals they can serve, which are
-   two or three. So a hub's year is spread over thousands of small groups.
+2. Inbound flights are filed under the day of their scheduled arrival, outbound
+   flights under every day whose arrivals they can serve, which are one or two. So a
+   hub's year is spread over hundreds of groups.
 3. In a group, outbound flights of one scheduled minute are sorted by their actual
    departure; a binary search then tells how many of them each arrival misses.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,33 +31,59 @@ LONGEST_MINUTES = 180
 MINUTE = 60_000_000  # microseconds
 
 
-def _flights(distinct: DataFrame, airport: str, scheduled: str, delay: str) -> DataFrame:
-    """AIRPORT, SCHEDULED, ACTUAL (microseconds) and N, the number of such flights."""
+def _side(inbound: bool, airport: str, scheduled: str, delay: str) -> Column:
+    """A flight as seen by one of its airports; times are microseconds."""
     at = F.unix_micros(scheduled)
     late = F.round(F.col(delay) * MINUTE).try_cast("long")
-    return distinct.select(F.upper(F.trim(airport)).alias("AIRPORT"), at.alias("SCHEDULED"), (at + late).alias("ACTUAL")).where(
-        "AIRPORT IS NOT NULL AND ACTUAL IS NOT NULL").groupBy("AIRPORT", "SCHEDULED", "ACTUAL").agg(F.count(F.lit(1)).alias("N"))
+    return F.struct(F.lit(inbound).alias("INBOUND"), F.upper(F.trim(airport)).alias("AIRPORT"),
+                    at.alias("SCHEDULED"), (at + late).alias("ACTUAL"))
 
 
-def _count_group(table: pa.Table, shortest: int, longest: int) -> pa.Table:
-    """Connections of one airport whose inbound flights are due in one time bucket."""
-    def side(inbound: bool, by: str) -> tuple[np.ndarray, ...]:
-        rows = table.filter(pc.equal(table.column("INBOUND"), inbound)).sort_by(by)
-        return tuple(rows.column(c).to_numpy() for c in ("SCHEDULED", "ACTUAL", "N"))
+def _count_pairs(inbound: np.ndarray, scheduled: np.ndarray, actual: np.ndarray, n: np.ndarray, shortest: int,
+                 longest: int) -> tuple[int, int]:
+    """Connections in one group of flights, and how many were missed.
 
-    due, arrived, n_in = side(True, "SCHEDULED")
-    planned, left, n_out = side(False, "SCHEDULED")
+    Flights are sorted: outbound ones first, then by scheduled and by actual time.
+    """
+    split = np.searchsorted(inbound, True)
+    due, arrived, n_in = scheduled[split:], actual[split:], n[split:]
     before = np.concatenate(([0], np.cumsum(n_in)))
     offered = missed = 0
-    times, first = np.unique(planned, return_index=True)
-    for time, a, b in zip(times, first, [*first[1:], len(planned)]):
-        # Inbound flights from which this departure is a connection
-        lo, hi = np.searchsorted(due, time - longest), np.searchsorted(due, time - shortest, side="right")
-        offered += int(before[hi] - before[lo]) * int(n_out[a:b].sum())
-        order = np.argsort(left[a:b])
-        gone = np.concatenate(([0], np.cumsum(n_out[a:b][order])))
-        missed += int(n_in[lo:hi] @ gone[np.searchsorted(left[a:b][order], arrived[lo:hi] + shortest)])
-    return pa.table({"AIRPORT": table.column("AIRPORT")[:1], "N_CONNECTIONS": [offered], "N_MISSED": [missed]})
+    times, first = np.unique(scheduled[:split], return_index=True)
+    # Inbound flights from which a departure at each time is a connection
+    lows, highs = np.searchsorted(due, times - longest), np.searchsorted(due, times - shortest, side="right")
+    for a, b, low, high in zip(first, [*first[1:], split], lows, highs):
+        if low < high:
+            gone = np.concatenate(([0], np.cumsum(n[a:b])))
+            offered += int(before[high] - before[low]) * int(gone[-1])
+            missed += int(n_in[low:high] @ gone[np.searchsorted(actual[a:b], arrived[low:high] + shortest)])
+    return offered, missed
+
+
+def _count_sorted(batches: Iterable[pa.RecordBatch], shortest: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Connections by airport of all groups in a task. Flights come sorted by group."""
+    found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    group, parts = None, []
+
+    def close() -> None:
+        if parts:
+            for k, pairs in enumerate(_count_pairs(*map(np.concatenate, zip(*parts)), shortest, longest)):
+                found[group[0]][k] += pairs
+            parts.clear()
+
+    for batch in batches:
+        groups = list(zip(*(batch.column(c).to_pylist() for c in ("AIRPORT", "BUCKET"))))
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("INBOUND", "SCHEDULED", "ACTUAL", "N")]
+        starts = [k for k in range(len(groups)) if k == 0 or groups[k] != groups[k - 1]]
+        for a, b in zip(starts, [*starts[1:], len(groups)]):
+            if groups[a] != group:
+                close()
+                group = groups[a]
+            parts.append([c[a:b] for c in columns])
+    close()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.string()), *(pa.array([pairs[k] for pairs in found.values()], pa.int64()) for k in (0, 1))],
+        names=["AIRPORT", "N_CONNECTIONS", "N_MISSED"])
 
 
 def missed_connections(corrected: DataFrame, shortest: int = SHORTEST_MINUTES, longest: int = LONGEST_MINUTES) -> DataFrame:
@@ -70,18 +98,18 @@ def missed_connections(corrected: DataFrame, shortest: int = SHORTEST_MINUTES, l
     if not 0 <= shortest <= longest:
         raise ValueError("the shortest connection must not be negative or above the longest")
     low, high = shortest * MINUTE, longest * MINUTE
-    width = max(high - low, 60 * MINUTE)
+    width = max(high - low, 24 * 60 * MINUTE)
     used = ["ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME", "DEP_DELAY", "ARR_DELAY"]
     distinct = corrected.select(row_digest(CORRECTED_FIELDS).alias("_ROW"), *used).distinct()
 
-    def bucket(time: Column) -> Column:
-        return F.floor(time / width)
+    sides = distinct.select(F.inline(F.array(_side(True, "DEST", "CRS_ARR_TIME", "ARR_DELAY"), _side(False, "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY"))))
+    alike = sides.where("AIRPORT IS NOT NULL AND ACTUAL IS NOT NULL").groupBy("AIRPORT", "INBOUND", "SCHEDULED", "ACTUAL").agg(
+        F.count(F.lit(1)).alias("N"))
 
-    at = F.col("SCHEDULED")
-    inbound = _flights(distinct, "DEST", "CRS_ARR_TIME", "ARR_DELAY").select("*", F.lit(True).alias("INBOUND"), bucket(at).alias("BUCKET"))
-    outbound = _flights(distinct, "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY").select(
-        "*", F.lit(False).alias("INBOUND"), F.explode(F.sequence(bucket(at - high), bucket(at - low))).alias("BUCKET"))
-    counts = inbound.union(outbound).groupBy("AIRPORT", "BUCKET").applyInArrow(
-        lambda table: _count_group(table, low, high), "AIRPORT string, N_CONNECTIONS long, N_MISSED long")
+    # The scheduled arrivals that a flight stands for or can be a connection from
+    first, last = (F.when(F.col("INBOUND"), F.col("SCHEDULED")).otherwise(F.col("SCHEDULED") - gap) for gap in (high, low))
+    groups = (alike.withColumn("BUCKET", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
+              .repartition("AIRPORT", "BUCKET").sortWithinPartitions("AIRPORT", "BUCKET", "INBOUND", "SCHEDULED", "ACTUAL"))
+    counts = groups.mapInArrow(lambda batches: _count_sorted(batches, low, high), "AIRPORT string, N_CONNECTIONS long, N_MISSED long")
     return counts.groupBy("AIRPORT").agg(F.sum("N_CONNECTIONS").alias("N_CONNECTIONS"), F.sum("N_MISSED").alias("N_MISSED")).where(
         "N_CONNECTIONS > 0").withColumn("SHARE_MISSED", F.col("N_MISSED") / F.col("N_CONNECTIONS"))

@@ -35,6 +35,17 @@ def flight_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def flight_csv_files_scan(spark: SparkSession, path: str, rejects_path: str | None = None) -> DataFrame:
+    """Flight rows of all CSV files below a folder (or of a glob), with their file and line number.
+
+    Lines that cannot be flight rows are written to ``rejects_path``, by default a new
+    folder below the shared checkpoint folder.
+    """
+    parsed = flight_csv.parse_lines(flight_csv.read_flight_csv_files(inputs.start(spark), path))
+    write_rejects(flight_csv.reject_rows(parsed), rejects_path or scratch_path(spark, "line-rejects"))
+    return flight_csv.flight_rows(parsed)
+
+
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file: lines, kept rows, header lines, rejects, long and short rows."""
     return flight_csv.ingest_file_summary(inputs.csv_lines(spark, data_dir))

@@ -11,6 +11,7 @@ to a fresh folder below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -91,9 +92,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def folder_of(spark: SparkSession, path: str) -> str:
+    """The full name of the folder that ``path`` names, or of the last one that a file or glob names in full."""
+    plain = re.split(r"[*?\[{]", path)[0]
+    if plain != path or path_is_file(spark, path):
+        plain = plain.rpartition("/")[0] or ("/" if plain.startswith("/") else ".")
+    fs, hpath = _file_system(spark, plain)
+    return fs.makeQualified(hpath).toString()

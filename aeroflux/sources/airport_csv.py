@@ -10,6 +10,7 @@ the data stay in and are dropped later by the numeric-id check of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of the airport master list, in file order.
@@ -31,13 +32,11 @@ AIRPORT_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in AIR
 def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read airport CSV files (a path or glob; ``.gz`` is decompressed) as text columns.
 
-    Empty fields are empty strings, as in the stored airport table, so the
-    coordinate projection treats both sources alike. Extra trailing fields
-    are ignored.
+    Each line is a record. Empty fields are NULL, quoted or not; all other text is
+    kept exactly. Extra trailing fields are ignored.
     """
-    return (spark.read.schema(AIRPORT_CSV_SCHEMA)
-            .option("quote", '"').option("escape", '"')
-            .option("nullValue", None).option("emptyValue", "")
+    rows = (spark.read.schema(AIRPORT_CSV_SCHEMA)
+            .option("quote", '"').option("escape", '"').option("lineSep", "\n")
             .option("mode", "PERMISSIVE")
-            .csv(path)
-            .na.fill("", AIRPORT_FIELDS))
+            .csv(path))
+    return rows.select(*[F.nullif(c, F.lit("")).alias(c) for c in AIRPORT_FIELDS])

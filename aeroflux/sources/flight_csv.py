@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroflux.schemas import FLIGHT_FIELDS, MIN_FLIGHT_FIELDS
-from aeroflux.session import bounded_broadcast, materialize, store
+from aeroflux.session import bounded_broadcast, folder_of, materialize, store
 
-# One CSV field after a comma; a line gets one in front of its first field. The
-# possessive repeats keep long quoted fields from filling the matcher's stack.
-_FIELD_RE = r',("(?:[^"]++|"")*+"|[^,]*)'
+# One CSV field after a comma; a line gets one in front of its first field. A field is
+# quoted only if it ends with the closing quote. The possessive repeats keep long
+# quoted fields from filling the matcher's stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_RE = rf',({_QUOTED}(?=,|\z)|[^,]*)'
 HEADER_TEXT = "FL_DATE"
 
 
@@ -26,7 +28,7 @@ def split_csv_line(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), F.lit(1))
 
     def unquote(f: Column) -> Column:
-        quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+        quoted = f.startswith('"') & f.rlike(rf'\A{_QUOTED}\z')
         inner = f.substr(F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
@@ -35,7 +37,7 @@ def split_csv_line(line: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add LINE without a trailing carriage return, FIELDS, N_FIELDS and IS_HEADER."""
-    line = F.regexp_replace(F.col("LINE"), r"\r$", "")
+    line = F.regexp_replace(F.col("LINE"), r"\r\z", "")
     out = lines.withColumn("LINE", line).withColumn("FIELDS", split_csv_line(F.col("LINE")))
     return out.withColumns({
         "N_FIELDS": F.size("FIELDS"),
@@ -107,18 +109,24 @@ def ingest_file_summary(lines: DataFrame) -> DataFrame:
 
 
 def read_flight_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw flight CSV files (a path or glob) as FILE_NAME, LINE_NO, LINE.
+    """Read all flight CSV files below a folder (or of a glob) as FILE_NAME, LINE_NO, LINE.
+
+    Files are read as text, so every field stays text and nothing is inferred; a line
+    ends at a line feed and nowhere else. FILE_NAME is the file's path below the
+    folder, or below the last folder that the glob names in full.
 
-    Files are read as text, so every field stays text and nothing is inferred.
     LINE_NO is the 1-based line number within the file, found without
     gathering a file in one task: each file split numbers its own lines, the
     splits' line counts (one row per split) give each split's offset within
-    its file, and those offsets are broadcast back. The files are read once and
+    its file, and those offsets are joined back. The files are read once and
     stored, as a second scan may be split up differently.
     """
-    raw = store(spark.read.text(path).select(
-        F.input_file_name().alias("FILE_NAME"),
-        F.input_file_block_start().alias("_SPLIT"),
+    root = folder_of(spark, path)
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    raw = store(lines.select(
+        file.substr(F.lit(len(root.rstrip("/")) + 2), F.length(file)).alias("FILE_NAME"),
+        F.col("_metadata.file_block_start").alias("_SPLIT"),
         F.monotonically_increasing_id().alias("_ID"),
         F.col("value").alias("LINE"),
     ), "csv-lines")

@@ -25,6 +25,7 @@ def test_reads_quoted_and_gzipped(spark, tmp_path):
         f.write("\n".join(rows[1:3]) + "\n")
     df = read_airport_csv(spark, str(tmp_path / "*.csv*"))
     assert df.count() == 6
+    assert df.where("LATITUDE = '' OR AIRPORT_ID = ''").count() == 0 and df.where("LATITUDE IS NULL").count() == 2
     names = {r.DISPLAY_AIRPORT_NAME for r in df.collect()}
     assert 'The "Big" Field' in names and "Saga Airport" in names
     coords = sorted(project_airport_coords(df).collect())

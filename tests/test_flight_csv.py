@@ -2,6 +2,7 @@
 
 from aeroflux.schemas import FLIGHT_FIELDS
 from aeroflux.sources.flight_csv import (
+    parse_lines,
     flight_line_rejects,
     ingest_file_summary,
     scan_flights_csv,
@@ -126,3 +127,28 @@ def test_file_reader_numbers_lines_across_splits(spark, data_root, tmp_path):
     for i, (name, group) in enumerate(lines.groupby("FILE_NAME")):
         want += [(f"part{i}.csv", int(n), t) for n, t in zip(group.LINE_NO, group.LINE)]
     assert got == sorted(want)
+
+
+def test_fields_keep_text_after_a_closing_quote(spark):
+    # made-up lines with quotes in odd places
+    lines = ['"abc"def,x', '"a"b",c', '"a""b","c,d"', '""', 'a"b,"', '"open,x']
+    want = [['"abc"def', "x"], ['"a"b"', "c"], ['a"b', "c,d"], [""], ['a"b', '"'], ['"open', "x"]]
+    rows = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "FILE_NAME string, LINE_NO long, LINE string")
+    assert [r.FIELDS for r in parse_lines(rows).orderBy("LINE_NO").collect()] == want
+
+
+def test_files_below_a_folder_are_read_line_by_line(spark, tmp_path):
+    from aeroflux.plans.flight_jobs import flight_csv_files_scan
+
+    row = lambda k: ",".join([f"r{k}", *["x"] * 26])
+    files = {"a b+%41é.csv": [row(1), "junk", "", row(2) + "\r"], "2015/01/a.csv": ["FL_DATE" + "," * 26, row(3).replace("x", "y\rz", 1), row(4)]}
+    for name, lines in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("\n".join(lines) + "\n", newline="")
+    for path, rejects in ((str(tmp_path / "in"), "r1"), (f"{tmp_path}/in/*", "r2")):
+        rows = flight_csv_files_scan(spark, path, str(tmp_path / rejects)).collect()
+        assert {(r.FILE_NAME, r.LINE_NO, r.FL_DATE, r.UNIQUE_CARRIER, r.DISTANCE) for r in rows} == {
+            ("a b+%41é.csv", 1, "r1", "x", "x"), ("a b+%41é.csv", 4, "r2", "x", "x"),
+            ("2015/01/a.csv", 2, "r3", "y\rz", "x"), ("2015/01/a.csv", 3, "r4", "x", "x")}
+        rejected = {(r.FILE_NAME, r.LINE_NO, r.LINE) for r in spark.read.parquet(str(tmp_path / rejects)).collect()}
+        assert rejected == {("a b+%41é.csv", 2, "junk"), ("a b+%41é.csv", 3, "")}
