@@ -1,9 +1,8 @@
 """SentencePiece encoding of whole texts, and decoding.
 
 Each task sorts its distinct marked words, which lays them out as the leaves of
-a trie in depth-first order, and keeps the forward states along the current
-path: a word only computes those past the prefix that it shares with the word
-before it.
+a trie in depth-first order, and traverses it: words that begin alike share the
+forward states of their common prefix.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from aeroflux.llm.pieces import REMEMBERED, START, PieceModel
+from aeroflux.llm.pieces import REMEMBERED, PieceModel, forward_states
 from aeroflux.llm.text import text_chunks
 
 # Bytes of text, and rows of pieces, that are worked on at once.
@@ -26,28 +26,30 @@ CHUNK_ROWS = 500
 
 def encode_words(model: PieceModel, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
     """Every distinct word with its piece ids."""
-    previous, path = "", [START]
-    for word in sorted(words):
-        shared = 0
-        for a, b in zip(previous, word):
-            if a != b:
-                break
-            shared += 1
-        del path[shared + 1:]
-        for end in range(shared + 1, len(word) + 1):
-            path.append(model.extend(word, end, path))
-        previous = word
-        yield word, model.piece_ids(path)
-
-
-def encode_texts(docs: DataFrame, model: PieceModel, column: str = "pieces") -> DataFrame:
+    return ((word, model.piece_ids(states)) for word, states in forward_states(model, words))
+
+
+def decoded_texts(model: PieceModel, pieces: pa.ListArray) -> pa.Array:
+    """The text that each array of piece ids stands for; null for a null array."""
+    texts = pa.array(model.texts, pa.large_binary()).take(pieces.flatten())
+    data, ends = memoryview(texts.buffers()[2] or b""), np.frombuffer(texts.buffers()[1], np.int64)
+    bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(pieces), 0).to_pylist()])
+    at = ends[texts.offset:][bounds] if len(texts) else bounds
+    # The mark in front of every text is not part of it.
+    return pa.array([str(data[a + 1:b], "utf-8", "replace") if known else None
+                     for a, b, known in zip(at.tolist(), at[1:].tolist(), pieces.is_valid().to_pylist())], pa.string())
+
+
+def encode_texts(docs: DataFrame, model: PieceModel, column: str = "pieces", decoded: str | None = None) -> DataFrame:
     """Add the SentencePiece ids of each whole text as an integer array column.
 
-    An existing column of that name is replaced. Null and empty texts get an
+    With ``decoded``, a column of that name gets the text that the ids stand for (see
+    :func:`decode_pieces`), in the same pass. Existing columns of these names are replaced. Null and empty texts get an
     empty array; repeated rows get equal ones. Nothing is shuffled.
     """
-    docs = docs.drop(column)
-    names = docs.schema.names
+    added = [T.StructField(column, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    docs = docs.drop(*(f.name for f in added))
+    names = [*docs.schema.names, *(f.name for f in added)]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.encoded
@@ -61,9 +63,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, column: str = "pieces") ->
             ids = [b"".join(map(known.__getitem__, text)) for text in split]
             bounds = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_arrays([*chunk.columns, pieces], names=[*names, column])
+            yield pa.RecordBatch.from_arrays([*chunk.columns, pieces, *([decoded_texts(model, pieces)] if decoded else [])], names=names)
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField(column, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema, *added]))
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces", output: str = "decoded") -> DataFrame:
@@ -77,12 +79,7 @@ def decode_pieces(docs: DataFrame, model: PieceModel, column: str = "pieces", ou
     names = docs.schema.names
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = model.texts
         for batch in (b.slice(k, CHUNK_ROWS) for b in batches for k in range(0, b.num_rows, CHUNK_ROWS)):
-            column_ids = batch.column(column)
-            decoded = [None if not ids.is_valid else
-                       b"".join(map(texts.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist()))[1:].decode("utf-8", "replace")
-                       for ids in column_ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], names=[*names, output])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded_texts(model, batch.column(column))], names=[*names, output])
 
     return docs.mapInArrow(decode, T.StructType([*docs.schema, T.StructField(output, T.StringType())]))

@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroflux.llm.text import CHUNK_BYTES, RangeHash, mix, rows_of, utf8_bytes
+from aeroflux.llm.text import RangeHash, mix, rows_of, utf8_bytes
 
-CELLS = 12  # of the published fingerprint; each larger table has four times as many
+CELLS = 12  # of the published fingerprint
+FIRST_CELLS = 192  # of the tables that are compared first; each larger table has four times as many
 TABLES = 3  # each digest has one cell in each third of the table
 LONGEST = 20  # bytes of a paragraph
+COMPARED_AT_ONCE = 1 << 20  # characters of text; the tables then stay small enough to be fast
 # One in so many places is chosen by a hash of the bytes before it.
 _CHOSEN, _BYTES_BEFORE = 32, 8
 _ENDS = np.isin(np.arange(256), list(b"\n.,;:!?"))
@@ -45,8 +47,10 @@ def paragraph_digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes = RangeHash(data)
     before = np.flatnonzero(hashes.sliding(_BYTES_BEFORE) % np.uint64(_CHOSEN) == 0)
     before = before[rows_of(before, bounds) == rows_of(before + _BYTES_BEFORE - 1, bounds)]
-    starts = np.unique(np.concatenate((bounds[:-1], np.flatnonzero(_ENDS[data]) + 1, before + _BYTES_BEFORE)))
-    starts = starts[starts < len(data)]
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[1:] = _ENDS[data]
+    first[bounds] = first[before + _BYTES_BEFORE] = True
+    starts = np.flatnonzero(first[:-1])
     parts = -(-np.diff(starts, append=len(data)) // LONGEST)
     starts = np.repeat(starts, parts) + LONGEST * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     rows = rows_of(starts, bounds)
@@ -69,19 +73,24 @@ class Tables:
         self.digests = np.zeros(n * cells, np.uint64)
         self.checks = np.zeros(n * cells, np.uint64)
 
-    def add(self, digests: np.ndarray, rows: np.ndarray, signs: np.ndarray | int = 1) -> None:
-        third = self.cells // TABLES
+    def add(self, digests: np.ndarray, rows: np.ndarray, signs: np.ndarray | int = 1) -> np.ndarray:
+        """Add digests to the tables of their texts; returns the cells that changed."""
+        third, changed = self.cells // TABLES, []
         for k in range(TABLES):
             at = rows * self.cells + k * third + (mix(digests + np.uint64(k + 1)) % np.uint64(third)).astype(np.int64)
             np.add.at(self.counts, at, signs)
             np.bitwise_xor.at(self.digests, at, digests)
             np.bitwise_xor.at(self.checks, at, mix(~digests))
+            changed.append(at)
+        return np.concatenate(changed)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Digests that are left, the text of each, and which texts peeled to the end."""
         found_digests, found_rows = [], []
+        changed = np.flatnonzero(self.counts)
         while True:
-            single = np.flatnonzero((np.abs(self.counts) == 1) & (self.checks == mix(~self.digests)))
+            changed = changed[np.abs(self.counts[changed]) == 1]
+            single = changed[self.checks[changed] == mix(~self.digests[changed])]
             if not len(single):
                 break
             rows, digests, signs = single // self.cells, self.digests[single], self.counts[single]
@@ -89,7 +98,7 @@ class Tables:
             first = np.ones(len(order), dtype=bool)
             first[1:] = (np.diff(rows[order]) != 0) | (digests[order][1:] != digests[order][:-1])
             order = order[first]
-            self.add(digests[order], rows[order], -signs[order])
+            changed = self.add(digests[order], rows[order], -signs[order])
             found_digests.append(digests[order])
             found_rows.append(rows[order])
         empty = (self.counts == 0) & (self.digests == 0)
@@ -112,7 +121,7 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     1 for texts with equal paragraphs, 0 for texts with none in common.
     """
     differing = np.zeros(n, np.int64)
-    open_texts, cells = np.arange(n), CELLS
+    open_texts, cells = np.arange(n), FIRST_CELLS
     while len(open_texts):
         place = np.full(n, -1)
         place[open_texts] = np.arange(len(open_texts))
@@ -130,8 +139,11 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
 
 def _compare(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
     edited = [t[:len(t) - len(t) // 2] + f[:len(t) // 2] for t, f in zip(texts, following)]
-    own, other, after = (paragraph_digests(x) for x in (texts, edited, following))
     n, prints = len(texts), []
+    # Each text but the last is followed by the next one of these, so all are hashed once.
+    digests, rows = paragraph_digests([*texts, following[-1]])
+    own, after = (digests[rows < n], rows[rows < n]), (digests[rows > 0], rows[rows > 0] - 1)
+    other = paragraph_digests(edited)
     for digests, rows in (own, other):
         tables = Tables(n, CELLS)
         tables.add(digests, rows)
@@ -155,7 +167,7 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text or ""
             if ahead and closed and bucket == at:
                 continue  # further rows with the id that follows
-            if ids and (ahead or size > CHUNK_BYTES):
+            if ids and (ahead or size > COMPARED_AT_ONCE):
                 yield _compare(pa.array(ids, id_type), texts, [*texts[1:], text])
                 ids, texts, size = [], [], 0
             top = text if bucket != at else top
@@ -163,7 +175,7 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not ahead:
                 ids.append(doc_id)
                 texts.append(text)
-                size += len(text)
+                size += len(text) + FIRST_CELLS  # short texts need tables, too
     if ids:  # no id is known, so all rows are in one range that goes round
         yield _compare(pa.array(ids, id_type), texts, [*texts[1:], top])
 
@@ -183,8 +195,19 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     n_ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     firsts = docs.where("doc_id IS NOT NULL").approxQuantile("doc_id", [k / n_ranges for k in range(1, n_ranges)], 0.1 / n_ranges)
-    top = docs.agg(F.max("doc_id")).first()[0]
-    firsts = np.array(sorted({int(x) for x in firsts} | ({int(top)} if top is not None else set())), np.int64)
+    about = np.array(sorted({min(int(x), np.iinfo(np.int64).max) for x in firsts}), np.int64)
+
+    def largest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.full(len(about) + 1, np.iinfo(np.int64).min)
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            np.maximum.at(found, np.searchsorted(about, ids), ids)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["range", "largest"])
+
+    # Quantiles are doubles and need not be ids. Each range ends with the largest id in it.
+    ends = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).mapInArrow(largest, "range long, largest long")
+    firsts = np.array(sorted({r[0] for r in ends.groupBy("range").agg(F.max("largest")).select("max(largest)").collect()}
+                             - {np.iinfo(np.int64).min}), np.int64)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["bucket", "ahead", "doc_id", "text"]

@@ -57,8 +57,7 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     model = piece_model()
-    encoded = encoding.encode_texts(documents(spark, data_dir).select("doc_id", "text"), model)
-    decoded = encoding.decode_pieces(encoded, model)
+    decoded = encoding.encode_texts(documents(spark, data_dir).select("doc_id", "text"), model, decoded="decoded")
     same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
 

@@ -18,7 +18,9 @@ share it. How a prefix gets its state depends on the kind of vocabulary:
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import sentencepiece
@@ -27,7 +29,7 @@ MARK = "▁"
 # Pairs of pieces, and encoded words, that a process remembers for each vocabulary.
 REMEMBERED = 1 << 18
 # By vocabulary. The tasks that a process runs one after the other share what is in here.
-_remembered: dict[str, tuple[dict, dict]] = {}
+_remembered: dict[str, tuple[dict, dict, dict]] = {}
 
 
 class State(NamedTuple):
@@ -77,7 +79,7 @@ class PieceModel:
         self.split = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if newline else f"{MARK}*[^{MARK}\n]+|{MARK}+|\n").findall
 
     def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k not in ("split", "_apart", "encoded")} | {"pattern": self.split.__self__.pattern}
+        return {k: v for k, v in self.__dict__.items() if k not in ("split", "_apart", "encoded", "counts")} | {"pattern": self.split.__self__.pattern}
 
     def __setstate__(self, state):
         self.split = re.compile(state.pop("pattern")).findall
@@ -87,7 +89,8 @@ class PieceModel:
     def _recall(self) -> None:
         self._apart: dict[tuple[str, str], bool]
         self.encoded: dict[str, bytes]  # piece ids of words, 32 bits each
-        self._apart, self.encoded = _remembered.setdefault(self.key, ({}, {}))
+        self.counts: dict[str, int]  # numbers of pieces of words
+        self._apart, self.encoded, self.counts = _remembered.setdefault(self.key, ({}, {}, {}))
 
     def words(self, text: str | None) -> list[str]:
         """The marked words of a text; joined, they are the whole marked text."""
@@ -156,3 +159,20 @@ class PieceModel:
 
 
 START = State(0, "", 0.0, 0)
+
+
+def forward_states(model: PieceModel, words: Iterable[str]) -> Iterator[tuple[str, list[State]]]:
+    """Every distinct word with the states of all its prefixes.
+
+    Sorted, the words are the leaves of a trie in depth-first order. Only the path to
+    the current leaf is kept: a word computes the states past the prefix that it
+    shares with the word before it. The list of states changes with the next word.
+    """
+    previous, path = "", [START]
+    for word in sorted(words):
+        shared = len(os.path.commonprefix((previous, word)))
+        del path[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
+            path.append(model.extend(word, end, path))
+        previous = word
+        yield word, path

@@ -1,8 +1,9 @@
 """Token counts of whole texts without writing the tokens.
 
-Distinct pre-tokens (marked words) go into a trie. Each node holds the forward
-state of its prefix, computed once when the first word passes through it, and
-the node where a word ends gives the word's token count.
+Distinct pre-tokens (marked words) go into a trie in sorted order. Each node holds
+the forward state of its prefix, computed once for all words that pass through it,
+and the node where a word ends gives the word's token count. A branch is dropped as
+soon as its last word is in, so only counts stay in memory.
 """
 
 from __future__ import annotations
@@ -13,38 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aeroflux.llm.pieces import START, PieceModel, State
+from aeroflux.llm.pieces import REMEMBERED, PieceModel, forward_states
 from aeroflux.llm.text import text_chunks
 
-# Nodes a task's trie may have before it is begun anew between chunks of text.
-MAX_NODES = 1 << 19
-
-
-class PrefixTrie:
-    """A trie of pre-tokens with the forward state of every prefix."""
-
-    def __init__(self, model: PieceModel):
-        self.model = model
-        self.clear()
-
-    def clear(self) -> None:
-        self.root: dict = {}
-        self.nodes = 0
-        self.counts: dict[str, int] = {}  # of the words inserted, taken from their last nodes
-
-    def insert(self, word: str) -> int:
-        """The token count of a word, adding the nodes that it lacks."""
-        children, states = self.root, [START]
-        for end, char in enumerate(word, 1):
-            node: tuple[State, dict] | None = children.get(char)
-            if node is None:
-                node = children[char] = (self.model.extend(word, end, states), {})
-                self.nodes += 1
-            states.append(node[0])
-            children = node[1]
-        self.counts[word] = states[-1].count
-        return states[-1].count
-
 
 def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``n_pre_tokens`` and ``n_tokens`` of every whole text.
@@ -53,14 +25,15 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     one. Nothing is shuffled.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PrefixTrie(model)
+        counts = model.counts
         for chunk in text_chunks(batches):
-            if trie.nodes > MAX_NODES:
-                trie.clear()
-            split = [trie.model.words(text) for text in chunk.column("text").to_pylist()]
-            for word in set().union(*split).difference(trie.counts):
-                trie.insert(word)
-            n_tokens = [sum(map(trie.counts.__getitem__, words)) for words in split]
+            split = [model.words(text) for text in chunk.column("text").to_pylist()]
+            words = set().union(*split)
+            if len(counts) + len(words) > REMEMBERED:
+                for word in counts.keys() - words:
+                    del counts[word]
+            counts.update((word, states[-1].count) for word, states in forward_states(model, words.difference(counts)))
+            n_tokens = [sum(map(counts.__getitem__, words)) for words in split]
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.array(np.array([len(w) for w in split], np.int64)),
                  pa.array(np.array(n_tokens, np.int64))], names=["doc_id", "n_pre_tokens", "n_tokens"])

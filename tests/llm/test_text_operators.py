@@ -169,6 +169,10 @@ def test_pieces_match_the_library(docs, nothing, model):
     want = {k: library.encode(t or "") for k, t in enumerate(made_up_texts())}
     encoded = encoding.encode_texts(docs.withColumnRenamed("piece", "pieces"), model)
     decoded = encoding.decode_pieces(encoded, model).collect()
+    at_once = encoding.encode_texts(docs, model, decoded="text2").collect()
+    assert {r.doc_id: r.text2 for r in at_once} == {r.doc_id: r.decoded for r in decoded}
+    nulls = encoding.decode_pieces(encoded.selectExpr("doc_id", "if(doc_id % 2 = 0, NULL, pieces) AS pieces"), model).collect()
+    assert {r.doc_id: r.decoded for r in nulls} == {r.doc_id: None if r.doc_id % 2 == 0 else r.decoded for r in decoded}
     assert {r.doc_id: list(r.pieces) for r in decoded} == want
     assert {r.doc_id: r.decoded for r in decoded} == {k: t or "" for k, t in enumerate(made_up_texts())}
     assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()} == {k: len(v) for k, v in want.items()}
@@ -240,6 +244,34 @@ def test_fingerprints_of_versions(docs, nothing):
     assert fingerprints.compare_with_next(nothing).count() == 0
 
 
+def test_next_document_with_large_ids(spark):
+    rng = random.Random(9)
+    ids = sorted({rng.randrange(1 << 62) for _ in range(400)}, reverse=True)
+    texts = [f"text {k} " * rng.randint(1, 9) for k in range(len(ids))]
+    df = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.edited_sha256 for r in fingerprints.compare_with_next(df).collect()}
+    for k, text in enumerate(texts):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + texts[(k + 1) % len(texts)][:half]
+        assert got[ids[k]] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_unigram_words_get_their_best_segmentation():
+    """A vocabulary with made-up scores stands in for a trained unigram model."""
+    model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), kind="unigram")
+    rng = random.Random(6)
+    model.scores = {piece: -rng.uniform(1, 12) for piece in model.scores}
+    model.unknown_score = -30.0
+
+    def best(word):
+        cuts = itertools.product((False, True), repeat=len(word) - 1)
+        pieces = ([word[a:b] for a, b in itertools.pairwise([0, *(k for k, cut in enumerate(c, 1) if cut), len(word)])] for c in cuts)
+        return max((sum(model.scores[p] for p in each), each) for each in pieces if all(p in model.ids for p in each))[1]
+
+    words = {"▁" + "".join(rng.choice("abest") for _ in range(rng.randint(1, 8))) for _ in range(60)}
+    assert {word: ids for word, ids in encoding.encode_words(model, words)} == {word: [model.ids[p] for p in best(word)] for word in words}
+
+
 def test_versions_without_punctuation_are_alike():
     rng = random.Random(4)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(60)), "".join(chr(0x4E00 + rng.randrange(900)) for _ in range(200)),
