@@ -41,14 +41,15 @@ ID_BYTES = 4
 # Text that is encoded into one chunk. A longer document makes a chunk of its own.
 CHUNK_BYTES = 4 << 20
 # Words or texts that the tokenizer gets at once; it needs far more memory than they do.
-ENCODED_AT_ONCE = 1 << 10
+ENCODED_AT_ONCE, LINES_AT_ONCE = 1 << 4, 1 << 10
 # Encoded words that a process remembers; its tasks share them.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 _remembered: dict[str, dict[str, bytes]] = {}
 
 CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths array<long>,"
                 " blocks array<array<binary>>")
 
+_PLAIN = re.compile(r" ?\S+").fullmatch
 _SPACE, _ALNUM, _PUNCTUATION = (np.isin(np.arange(256), list(b)) for b in (
     b" \t\n\v\f\r", (string.ascii_letters + string.digits).encode(), string.punctuation.encode()))
 
@@ -108,6 +109,25 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
     if not _encodes_by_word(description):
         return whole
     known = _remembered.setdefault(tokenizer, {})
+    line_feed = encode.encode("\n", add_special_tokens=False).ids
+
+    def encoded_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and how many each has."""
+        # Plain words go through the tokenizer as lines of longer texts: the line feed
+        # between two of them is a token of its own. That saves most calls.
+        plain = np.array([_PLAIN(word) is not None for word in words], bool) & (len(line_feed) == 1)
+        lines = [words[k] for k in np.flatnonzero(plain)]
+        texts = ["\n".join([*lines[k:k + LINES_AT_ONCE], ""]) for k in range(0, len(lines), LINES_AT_ONCE)]
+        ids = np.frombuffer(b"".join(encoded(texts)), np.uint32)
+        ends = np.flatnonzero(ids == line_feed[0])
+        others = list(encoded([words[k] for k in np.flatnonzero(~plain)]))
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(ends, prepend=-1) - 1
+        sizes[~plain] = [len(i) // ID_BYTES for i in others]
+        out, of_plain = np.empty(sizes.sum(), np.uint32), np.repeat(plain, sizes)
+        out[of_plain], out[~of_plain] = np.delete(ids, ends), np.frombuffer(b"".join(others), np.uint32)
+        return out, sizes
+
     special = [t["content"].encode() for t in description.get("added_tokens", ())]
 
     def by_word(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,16 +144,19 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
         if len(known) + len(new) > REMEMBERED:
             for word in known.keys() - set(distinct):
                 del known[word]
-        often = np.bincount(at, minlength=len(distinct)) > 1  # most other words never come again
-        for k, i in zip(new, encoded([distinct[k].decode() for k in new])):
-            ids[k] = i
-            if often[k]:
-                known[distinct[k]] = i
-        # Lay out the ids of each word's distinct form.
-        sizes = np.array([len(i) // ID_BYTES for i in ids])
-        n, first = sizes[at], (np.cumsum(sizes) - sizes)[at]
+        new_ids, new_sizes = encoded_words([distinct[k].decode() for k in new])
+        new_ends = np.cumsum(new_sizes)
+        often = np.bincount(at, minlength=len(distinct))[new] > 1  # most other words never come again
+        for k in np.flatnonzero(often):
+            known[distinct[new[k]]] = new_ids[new_ends[k] - new_sizes[k]:new_ends[k]].tobytes()
+        # Lay out the ids of each word's distinct form; those of new words stand behind the others.
+        old_ids = np.frombuffer(b"".join(i for i in ids if i), np.uint32)
+        sizes = np.array([len(i) // ID_BYTES if i else 0 for i in ids], np.int64)
+        starts_at = np.cumsum(sizes) - sizes
+        sizes[new], starts_at[new] = new_sizes, len(old_ids) + new_ends - new_sizes
+        n, first = sizes[at], starts_at[at]
         total = np.concatenate(([0], np.cumsum(n)))
-        out = np.frombuffer(b"".join(ids), np.uint32)[np.arange(total[-1]) + np.repeat(first - total[:-1], n)]
+        out = np.concatenate((old_ids, new_ids))[np.arange(total[-1]) + np.repeat(first - total[:-1], n)]
         return out, total[np.searchsorted(starts, bounds)]
 
     return by_word
