@@ -8,7 +8,7 @@ planes that hold only zeros nearly vanish.
 
 A folder of token files holds two Parquet tables:
 
-* ``ids``, one row for each chunk: ``part`` and ``first`` (the file part that it is
+* ``ids``, one row for each chunk of about one block, or one long document: ``part`` and ``first`` (the file part that it is
   in, and how many ids of the part come before it), its ``doc_ids`` with their
   ``lengths``, and the compressed planes of its ``blocks``. Parquet keeps the least
   and greatest values of ``part`` and ``first``, so chunks can be found without
@@ -21,6 +21,7 @@ Spark writes both, so a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import string
@@ -38,7 +39,7 @@ from aeroflux.llm.text import text_chunks, utf8_bytes
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
-# Text that is encoded into one chunk. A longer document makes a chunk of its own.
+# Text that is encoded at once. A longer document is still taken whole.
 CHUNK_BYTES = 4 << 20
 # Words or texts that the tokenizer gets at once; it needs far more memory than they do.
 ENCODED_AT_ONCE, LINES_AT_ONCE = 1 << 4, 1 << 10
@@ -205,10 +206,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
         to_ids, first = text_encoder(shared.value), 0
         for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             ids, bounds = to_ids(chunk.column("text"))
-            ids = np.insert(ids, bounds[1:], end_id)
-            out = _chunk(chunk.column("part")[0].as_py(), first, chunk.column("doc_id"), ids, bounds + np.arange(len(bounds)), bits)
-            first += out.column("n_ids")[0].as_py()
-            yield out
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            # A stored chunk begins with the first document after each multiple of the block size.
+            cuts = [0, *(np.flatnonzero(np.diff(bounds[:-1] // BLOCK_IDS)) + 1), chunk.num_rows]
+            for a, b in itertools.pairwise(cuts):
+                own = ids[bounds[a]:bounds[b]]
+                yield _chunk(chunk.column("part")[0].as_py(), first, chunk.column("doc_id")[a:b], own, bounds[a:b + 1], bits)
+                first += len(own)
 
     order = ["doc_id", "hash"]
     ranges = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("hash"))
