@@ -1,10 +1,10 @@
 """Command line: run a job with spark-submit or ``python -m aeroflux``.
 
     spark-submit --py-files aeroflux.zip aeroflux/__main__.py batch \
-        --flights 's3://raw/flights/*.csv' --airports s3://raw/airports.csv.gz \
-        --polygons s3://ref/zone_polygons --output s3://out/flights
-    python -m aeroflux feed --data-dir s3://tables --output s3://out/feed
-    python -m aeroflux stream --source s3://broker/messages --output s3://out/delays
+        --flights '/data/flights/*.csv' --airports /data/airports.csv.gz \
+        --polygons /data/zone_polygons --output /data/flights
+    python -m aeroflux feed --data-dir /data --output /data/feed
+    python -m aeroflux stream --source /data/messages --output /data/delays
 """
 
 from __future__ import annotations
