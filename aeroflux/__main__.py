@@ -2,9 +2,9 @@
 
     spark-submit --py-files aeroflux.zip aeroflux/__main__.py batch \
         --flights '/data/flights/*.csv' --airports /data/airports.csv.gz \
-        --polygons /data/zone_polygons --output /data/flights
-    python -m aeroflux feed --data-dir /data --output /data/feed
-    python -m aeroflux stream --source /data/messages --output /data/delays
+        --polygons /data/zone_polygons --output /data/out/flights
+    python -m aeroflux feed --data-dir /data/tables --output /data/out/feed
+    python -m aeroflux stream --source /data/messages --output /data/out/delays
 """
 
 from __future__ import annotations
