@@ -43,9 +43,8 @@ ID_BYTES = 4
 CHUNK_BYTES = 4 << 20
 # Words or texts that the tokenizer gets at once; it needs far more memory than they do.
 ENCODED_AT_ONCE, LINES_AT_ONCE = 1 << 4, 1 << 10
-# Encoded words that a process remembers; its tasks share them.
+# Encoded words that a task remembers.
 REMEMBERED = 1 << 17
-_remembered: dict[str, dict[str, bytes]] = {}
 
 CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths array<long>,"
                 " blocks array<array<binary>>")
@@ -109,7 +108,7 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
 
     if not _encodes_by_word(description):
         return whole
-    known = _remembered.setdefault(tokenizer, {})
+    known: dict[bytes, bytes] = {}
     line_feed = encode.encode("\n", add_special_tokens=False).ids
 
     def encoded_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
