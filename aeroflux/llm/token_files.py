@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import re
 import string
 from array import array
@@ -202,6 +203,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every thread keeps memory
         to_ids, first = text_encoder(shared.value), 0
         for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             ids, bounds = to_ids(chunk.column("text"))
