@@ -21,6 +21,7 @@ Spark writes both, so a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
@@ -44,8 +45,8 @@ ID_BYTES = 4
 CHUNK_BYTES = 4 << 20
 # Words or texts that the tokenizer gets at once; it needs far more memory than they do.
 ENCODED_AT_ONCE, LINES_AT_ONCE = 1 << 4, 1 << 10
-# Encoded words that a task remembers.
-REMEMBERED = 1 << 17
+# Encoded words that a process remembers, about 80 MB.
+REMEMBERED = 1 << 19
 
 CHUNK_SCHEMA = ("part int, first long, n_ids long, doc_ids array<long>, lengths array<long>,"
                 " blocks array<array<binary>>")
@@ -89,6 +90,7 @@ def _words(data: np.ndarray, bounds: np.ndarray, punctuation: bool) -> np.ndarra
     return np.flatnonzero(first[:-1])
 
 
+@functools.lru_cache(maxsize=1)  # the tasks of a process share it, and the words that it remembers
 def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from a column of texts to all their ids, and the bounds of each text in them.
 
@@ -139,7 +141,7 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
         starts = _words(data, bounds, punctuation=not any(s in content for s in special))
         ends = pa.py_buffer(np.append(starts, len(data)))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, ends, pa.py_buffer(content)]).dictionary_encode()
-        distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy()
+        distinct, at = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
         ids = list(map(known.get, distinct))
         new = [k for k, i in enumerate(ids) if i is None]
         if len(known) + len(new) > REMEMBERED:
@@ -147,9 +149,8 @@ def text_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
                 del known[word]
         new_ids, new_sizes = encoded_words([distinct[k].decode() for k in new])
         new_ends = np.cumsum(new_sizes)
-        often = np.bincount(at, minlength=len(distinct))[new] > 1  # most other words never come again
-        for k in np.flatnonzero(often):
-            known[distinct[new[k]]] = new_ids[new_ends[k] - new_sizes[k]:new_ends[k]].tobytes()
+        new_bytes, cuts = new_ids.tobytes(), [0, *(ID_BYTES * new_ends).tolist()]
+        known.update((distinct[k], new_bytes[a:b]) for k, a, b in zip(new, cuts, cuts[1:]))
         # Lay out the ids of each word's distinct form; those of new words stand behind the others.
         old_ids = np.frombuffer(b"".join(i for i in ids if i), np.uint32)
         sizes = np.array([len(i) // ID_BYTES if i else 0 for i in ids], np.int64)
