@@ -83,7 +83,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes, targets = cyclic_targets(sized)
     plan = mixing.plan_mix(sized, {s: round(t) for s, t in targets.items()})
     facts = spark.createDataFrame([([s], sizes[s], targets[s]) for s in sizes], "sources array<string>, source_size long, target double")
-    return (mixing.take_copies(sized, plan, F.col("sources")).join(bounded_broadcast(facts), "sources")
+    return (mixing.take_copies(sized, plan, F.col("sources"), F.col("size") > 0).join(bounded_broadcast(facts), "sources")
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
 
 

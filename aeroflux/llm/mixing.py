@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from aeroflux.llm.text import text_chunks, utf8_bytes, word_spans
+from aeroflux.llm.text import WORD_PATTERN, text_chunks, utf8_bytes, word_spans
 from aeroflux.session import BROADCAST_MAX_ROWS
 
 MAX_PASSES = 3
@@ -184,11 +184,15 @@ def plan_mix(sized: DataFrame, quotas: Mapping[str | None, int], max_passes: int
             row["picked"] = [*row["picked"], found["best"]["doc_id"]]
 
 
-def take_copies(docs: DataFrame, plan: DataFrame, sources: Column) -> DataFrame:
+def take_copies(docs: DataFrame, plan: DataFrame, sources: Column, has_words: Column | None = None) -> DataFrame:
     """Add ``copies``, how often the mix takes each document, to ``docs``.
 
-    A column of that name is replaced. A document without words is taken once.
+    A column of that name is replaced. A document without words is taken once;
+    ``has_words`` tells them apart, by default from ``text``. Documents of equal size
+    are told apart by a hash of their ids, and rows with equal ids are taken equally often.
     """
+    has_words = F.col("text").rlike(WORD_PATTERN) if has_words is None else has_words
     columns = [c for c in docs.columns if c != "copies"]
-    rows = docs.select(F.struct(*columns).alias("doc"), "doc_id", F.array_sort(F.array_distinct(sources)).alias("sources"))
-    return rows.join(plan, "sources").select("doc.*", _copies().alias("copies"))
+    rows = docs.select(F.struct(*columns).alias("doc"), "doc_id", F.array_sort(F.array_distinct(sources)).alias("sources"),
+                       has_words.alias("has_words"))
+    return rows.join(plan, "sources").select("doc.*", F.when(F.col("has_words"), _copies()).otherwise(1).alias("copies"))

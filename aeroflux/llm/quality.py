@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aeroflux.llm.text import RangeHash, covered, rows_of, sums_between, text_chunks, utf8_bytes, word_spans
+from aeroflux.llm.text import RangeHash, covered, rows_of, sums_between, text_chunks, utf8_bytes, whole_hashes, word_spans
 
 MIN_WORDS = 20
 REPEAT_WORDS = 8
@@ -99,7 +99,7 @@ def _duplicate_lines(data: np.ndarray, bounds: np.ndarray, hashes: RangeHash,
     ends = ends - (data[ends - 1] == 10)
     has_word = np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts)
     starts, ends = starts[has_word], ends[has_word]
-    rows, digest = rows_of(starts, bounds), hashes(starts, ends)
+    rows, digest = rows_of(starts, bounds), whole_hashes(data, hashes, starts, ends)
     order = np.lexsort((digest, rows))
     again = np.zeros(len(order), dtype=bool)
     again[1:] = (rows[order][1:] == rows[order][:-1]) & (digest[order][1:] == digest[order][:-1])
@@ -117,7 +117,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     inside = covered(starts, ends, len(data)) if len(starts) else np.zeros(len(data), bool)
     symbols = np.isin(data, np.frombuffer(SYMBOLS.encode(), np.uint8))
 
-    left, right, length = word_repeats(hashes(starts, ends), rows)
+    left, right, length = word_repeats(whole_hashes(data, hashes, starts, ends), rows)
     repeated = covered(np.concatenate((left, right)), np.concatenate((left, right)) + np.tile(length, 2),
                        len(starts)) if len(left) else np.zeros(len(starts), bool)
     size = np.bincount(rows, weights=ends - starts, minlength=n)

@@ -8,6 +8,7 @@ nanoseconds and no Python object is made per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ import pyarrow.compute as pc
 # Text that is worked on at once. A longer document is still taken whole.
 CHUNK_BYTES = 4 << 20
 
+# Ranges of more bytes than this can share a RangeHash if they are regular enough.
+LONG_BYTES = 256
+
 # Words are runs of characters other than space, tab, line feed, vertical tab,
 # form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -111,6 +115,14 @@ class RangeHash:
         return mix((self._sums[length:] - self._sums[:n]) * self._shift[:n])
 
 
+def whole_hashes(data: np.ndarray, hashes: RangeHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of whole words or lines; long ones are hashed byte by byte."""
+    digests = hashes(starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_BYTES):
+        digests[k] = int.from_bytes(hashlib.blake2b(data[starts[k]:ends[k]], digest_size=8).digest(), "little")
+    return digests
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` positions lie in at least one of the given ranges."""
     steps = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)

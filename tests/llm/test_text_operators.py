@@ -194,6 +194,16 @@ def test_quality_measures(docs, nothing):
     assert quality.keep_good_texts(nothing).count() == 0
 
 
+def test_long_regular_lines_and_words_differ():
+    """Thue-Morse strings and their complements collide in polynomial hashes modulo a power of two."""
+    one = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    other = one.translate(str.maketrans("ab", "ba"))
+    tail = " ".join("cdefghi")
+    found = quality.measure_texts(quality.pa.array([f"{one}\n{other}\n{one}", f"{one} {tail} {other} {tail}"]))
+    assert found["n_dup_lines"].tolist() == [1, 0]
+    assert found["n_repeat_words"].tolist() == [0, 0]
+
+
 def test_boilerplate_lines(spark, nothing):
     rows = [(k, f"own {k}\nAll rights reserved.\n", f"site{k}") for k in range(12)]
     rows += [(20 + k, f"few {k}\non five sites", f"site{k % 5}") for k in range(30)] + [(99, None, None), (100, "", "a")]
@@ -227,6 +237,18 @@ def test_mix_meets_its_quotas(spark):
         assert abs(r.n - targets[r.source]) <= 0.05 * targets[r.source]
 
 
+def test_mix_takes_documents_without_words_once(spark):
+    rows = [(k, ("word " * 9, " \n", "", None)[k % 4], f"s{k % 3}") for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sized = materialize(mixing.document_sizes(docs, F.array("source")))
+    plan = mixing.plan_mix(sized, {"s0": 225, "s1": 135, "s2": 45})
+    copies = {r.doc_id: r.copies for r in mixing.take_copies(docs, plan, F.array("source")).collect()}
+    assert {copies[k] for k in range(120) if k % 4} == {1} and len(copies) == 120
+    assert [9 * sum(copies[k] for k in range(s, 120, 3) if k % 4 == 0) for s in range(3)] == [225, 135, 45]
+    none = docs.limit(0)
+    assert mixing.take_copies(none, mixing.plan_mix(mixing.document_sizes(none, F.array("source")), {}), F.array("source")).count() == 0
+
+
 def test_flow_reroutes_shared_documents():
     flow = mixing.route_words({("a", "b"): 10, ("a",): 10}, {"a": 10, "b": 10}, max_passes=1)
     assert flow == {("a", "b"): {"a": 0, "b": 10}, ("a",): {"a": 10}}
@@ -296,3 +318,38 @@ def test_toxic_words_are_learnt_and_found():
     found = toxicity.tokens(data, bounds)
     scores = tagger.scores(tagger.words(found), found.rows, 200)
     assert ((scores >= toxicity.THRESHOLD) == labels[400:]).mean() > 0.95
+
+
+def test_marginals_equal_those_of_all_taggings():
+    rng = np.random.default_rng(3)
+    odds, change = rng.normal(size=9), rng.normal(size=(2, 2))
+    begins = np.isin(np.arange(9), [0, 4])
+    weights, toxic = 0.0, np.zeros(9)
+    for tags in itertools.product((0, 1), repeat=9):
+        moves = sum(change[tags[k - 1], tags[k]] for k in range(9) if not begins[k])
+        weight = np.exp(np.dot(odds, tags) + moves)
+        weights, toxic = weights + weight, toxic + weight * np.array(tags)
+    assert np.allclose(toxicity.marginals(odds, begins, change)[0], toxic / weights)
+
+
+def test_toxicity_learns_within_its_bounds(spark, monkeypatch):
+    """Odd rows and labels, all invented: repeated and null ids, null texts, labels that disagree, a text over the bound."""
+    docs = spark.createDataFrame([(k, "x" * 100) for k in range(50)] + [(3, "again"), (50, "y" * 5000), (51, None), (None, "no id")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(52)] + [(2, 1), (4, None), (None, 1)], "doc_id long, toxic int")
+    learnt = []
+    monkeypatch.setattr(toxicity, "fit_tagger", lambda texts, y: learnt.append((texts, y.tolist())))
+    toxicity.learn_toxicity(docs, labels, sample_bytes=80_000)
+    toxicity.learn_toxicity(docs, labels, sample_bytes=2000)
+    toxicity.learn_toxicity(docs.limit(0), labels.limit(0))
+    (texts, y), (few, _), (none, _) = learnt
+    assert len(texts) == 53 and y[:6] == [0, 1, 1, 1, 1, 0] and "y" * 5000 in texts
+    assert 15 <= len(few) <= 22 and sum(len(t or "") for t in few) <= 2000
+    assert none == []
+
+
+def test_scores_of_odd_texts(spark, nothing):
+    tagger = toxicity.fit_tagger([], np.zeros(0, np.int64))
+    rows = spark.createDataFrame([(1, None), (1, None), (None, ""), (2, "calm words " * 20_000)], "doc_id long, text string")
+    assert [(r.predicted, r.toxic_spans) for r in toxicity.score_texts(rows, tagger).collect()] == [(0, [])] * 4
+    assert toxicity.score_texts(nothing, tagger).count() == 0
