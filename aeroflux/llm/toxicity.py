@@ -17,14 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from aeroflux.llm.text import RangeHash, text_chunks, utf8_bytes, word_spans
 
-# Labelled documents that the tagger learns from, chosen by a hash of their ids, and
-# how many bytes of text they have at most. More of them change little.
+# Labelled documents that the tagger learns from, chosen by a hash of their ids.
+# About a tenth as many bytes as an executor holds; more of them change little.
 SAMPLE_DOCUMENTS = 5000
-SAMPLE_BYTES = 16 << 20
 ROUNDS = 40
 THRESHOLD = 0.7
 PREFIX_BYTES = (4, 5)
@@ -204,22 +202,14 @@ def fit_tagger(texts: list[str | None], labels: np.ndarray) -> Tagger:
     return tagger
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS,
-                   sample_bytes: int = SAMPLE_BYTES) -> Tagger:
-    """Fit a tagger to at most ``sample`` of the labelled documents, with at most ``sample_bytes`` of text.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Tagger:
+    """Fit a tagger to at most ``sample`` of the labelled documents.
 
-    Whole documents are taken, but none with over a sixteenth of those bytes. Rows
-    without a label are left out; a document with several labels is toxic if one says so.
+    Rows without a label are left out; a document with several labels is toxic if one says so.
     """
     known = labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("id"), "toxic").groupBy("id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(sample)
-    # Sizes come first, one row for each chosen id, so that only texts within the bound are collected.
-    sizes = (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-             .join(chosen, F.col("doc_id") == F.col("id")).groupBy("id", "toxic").agg(F.sum("size").alias("size")))
-    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))
-    within = (sizes.where(F.col("size") <= sample_bytes // 16).withColumn("so_far", so_far)
-              .where(F.col("so_far") <= sample_bytes).select("id", "toxic"))
-    rows = docs.select("doc_id", "text").join(within, F.col("doc_id") == F.col("id")).select("id", "text", "toxic").collect()
+    rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).select("id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r["id"], r["text"] or ""))
     return fit_tagger([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64))
 

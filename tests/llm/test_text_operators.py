@@ -332,19 +332,19 @@ def test_marginals_equal_those_of_all_taggings():
     assert np.allclose(toxicity.marginals(odds, begins, change)[0], toxic / weights)
 
 
-def test_toxicity_learns_within_its_bounds(spark, monkeypatch):
-    """Odd rows and labels, all invented: repeated and null ids, null texts, labels that disagree, a text over the bound."""
+def test_toxicity_learns_from_a_bounded_sample(spark, monkeypatch):
+    """Odd rows and labels, all invented: repeated and null ids, null texts, labels that disagree."""
     docs = spark.createDataFrame([(k, "x" * 100) for k in range(50)] + [(3, "again"), (50, "y" * 5000), (51, None), (None, "no id")],
                                  "doc_id long, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(52)] + [(2, 1), (4, None), (None, 1)], "doc_id long, toxic int")
     learnt = []
     monkeypatch.setattr(toxicity, "fit_tagger", lambda texts, y: learnt.append((texts, y.tolist())))
-    toxicity.learn_toxicity(docs, labels, sample_bytes=80_000)
-    toxicity.learn_toxicity(docs, labels, sample_bytes=2000)
+    toxicity.learn_toxicity(docs, labels)
+    toxicity.learn_toxicity(docs, labels, sample=20)
     toxicity.learn_toxicity(docs.limit(0), labels.limit(0))
     (texts, y), (few, _), (none, _) = learnt
     assert len(texts) == 53 and y[:6] == [0, 1, 1, 1, 1, 0] and "y" * 5000 in texts
-    assert 15 <= len(few) <= 22 and sum(len(t or "") for t in few) <= 2000
+    assert 20 <= len(few) <= 21  # one id has two texts
     assert none == []
 
 
