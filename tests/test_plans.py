@@ -31,3 +31,8 @@ def test_window_stats_aggregate_partially_and_prune_columns(spark, data_root):
     assert "partial_avg" in plan and "partial_count" in plan
     assert "event_data" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "EvalPython" not in plan
+
+
+def test_flights_look_up_clock_shifts(spark, data_root):
+    plan = plan_of(flight_jobs.dst_day_time_shift(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("BroadcastHashJoin") == 3  # two airports and the shifts
