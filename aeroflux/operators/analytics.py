@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroflux.schemas import FLIGHT_FIELDS
+from aeroflux.session import bounded_broadcast, materialize
 
 ON_TIME_MINUTES = 15
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -205,9 +206,15 @@ def hourly_departure_profile(flights: DataFrame) -> DataFrame:
 
 
 def duplicate_flight_rows_report(flights: DataFrame) -> DataFrame:
-    """Raw flight rows occurring more than once, with their number of copies."""
-    return flights.groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("N_COPIES")).filter(
-        F.col("N_COPIES") > 1)
+    """Raw flight rows occurring more than once, with their number of copies.
+
+    Rows are first counted by a 64-bit hash, which takes a small part of the memory
+    that their text would. Only rows whose hash recurs are then compared in full.
+    """
+    hashed = flights.select(*FLIGHT_FIELDS, F.xxhash64(*FLIGHT_FIELDS).alias("_HASH"))
+    recurring = hashed.groupBy("_HASH").agg(F.count(F.lit(1)).alias("_N")).where("_N > 1").select("_HASH")
+    return hashed.join(bounded_broadcast(materialize(recurring)), "_HASH", "left_semi").groupBy(*FLIGHT_FIELDS).agg(
+        F.count(F.lit(1)).alias("N_COPIES")).filter(F.col("N_COPIES") > 1)
 
 
 # ---- expected-result SQL (DuckDB, input tables as views) for tests of the reports ------------

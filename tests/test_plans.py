@@ -3,7 +3,7 @@
 import os
 
 from aeroflux.operators.events import flight_events
-from aeroflux.plans import event_jobs, flight_jobs
+from aeroflux.plans import event_jobs, flight_jobs, flight_reports
 
 
 def plan_of(df) -> str:
@@ -33,6 +33,11 @@ def test_window_stats_aggregate_partially_and_prune_columns(spark, data_root):
     assert "EvalPython" not in plan
 
 
+def test_repeated_flight_rows_are_found_by_hash_before_they_are_compared(spark, data_root):
+    plan = plan_of(flight_reports.duplicate_flight_rows_report(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.index("partial_count") < plan.index("LeftSemi")
+
+
 def test_flights_look_up_clock_shifts(spark, data_root):
     plan = plan_of(flight_jobs.dst_day_time_shift(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("BroadcastHashJoin") == 3  # two airports and the shifts
