@@ -2,8 +2,8 @@
 
 An event belongs to its origin airport when it is a departure and to its
 destination otherwise. Each window group keeps only fixed-size aggregate state
-(sums, counts, min, max), so Spark's partial aggregation collapses a hub
-airport's events on the map side before the shuffle.
+(sums, counts, min, max). Sliding windows are added up by airport and day, so a
+hub airport's events are spread over as many tasks as there are days.
 """
 
 from __future__ import annotations
@@ -55,15 +55,42 @@ def window_stats(keyed: DataFrame, time_col: str = "EVENT_TIME", size: str = WIN
     START_TIME and END_TIME are always the extremes of EVENT_TIME. Works on a
     streaming DataFrame as well (with a watermark on ``time_col``).
     """
+    return _windowed(keyed, ["AIRPORT"], time_col, size, slide)
+
+
+def _windowed(events: DataFrame, keys: list[str], time_col: str, size: str, slide: str) -> DataFrame:
+    """The delay measures per window and ``keys``."""
+    if (size, slide) == (WINDOW_SIZE, WINDOW_SLIDE) and not events.isStreaming:
+        return _windows_by_day(events, keys, time_col)
     w = F.window(F.col(time_col), size, slide)
-    return keyed.groupBy(w.alias("_w"), F.col("AIRPORT")).agg(*delay_measures()).select(
-        "AIRPORT",
+    return events.groupBy(w.alias("_w"), *keys).agg(*delay_measures()).select(
+        *keys,
         F.col("_w.start").alias("WINDOW_START"),
         F.col("_w.end").alias("WINDOW_END"),
         "AVG_ARR_DELAY", "AVG_DEP_DELAY", "NUM_FLIGHTS", "START_TIME", "END_TIME",
     )
 
 
+def _windows_by_day(events: DataFrame, keys: list[str], time_col: str) -> DataFrame:
+    """Sliding windows whose events are shuffled once, and not once per window.
+
+    An event goes to the day on which its windows start, or to both days around
+    midnight. Each day's windows are then added up where its events are.
+    """
+    size, slide = F.expr(f"INTERVAL '{WINDOW_SIZE}'"), F.expr(f"INTERVAL '{WINDOW_SLIDE}'")
+    last = F.col("_LAST_START")
+    first = last - size + slide
+    # An event counts in twelve windows, so there are more and smaller tasks than usual.
+    tasks = 4 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_day = events.select(
+        *keys, "EVENT_TYPE", "EVENT_TIME", "ARR_DELAY", "DEP_DELAY", F.window(F.col(time_col), WINDOW_SLIDE)["start"].alias("_LAST_START"),
+    ).withColumn("_DAY", F.explode(F.sequence(F.to_date(first), F.to_date(last)))).repartition(tasks, "_DAY", *keys)
+    windows = by_day.withColumn("WINDOW_START", F.explode(F.sequence(first, last, slide))).where(F.to_date("WINDOW_START") == F.col("_DAY"))
+    return windows.groupBy("_DAY", *keys, "WINDOW_START").agg(*delay_measures()).select(
+        *keys, "WINDOW_START", (F.col("WINDOW_START") + size).alias("WINDOW_END"),
+        "AVG_ARR_DELAY", "AVG_DEP_DELAY", "NUM_FLIGHTS", "START_TIME", "END_TIME")
+
+
 def sliding_window_stats(events: DataFrame, time_col: str = "EVENT_TIME") -> DataFrame:
     """One-hour windows sliding every five minutes over arrivals and departures."""
     return window_stats(arrivals_and_departures(events), time_col)
@@ -136,13 +163,7 @@ def route_window_stats(events: DataFrame, size: str = WINDOW_SIZE,
     those of :func:`window_stats`.
     """
     routed = events.filter(F.col("EVENT_TYPE").isin(STAT_TYPES))
-    w = F.window(F.col("EVENT_TIME"), size, slide)
-    return routed.groupBy(w.alias("_w"), "ORIGIN", "DEST").agg(*delay_measures()).select(
-        "ORIGIN", "DEST",
-        F.col("_w.start").alias("WINDOW_START"),
-        F.col("_w.end").alias("WINDOW_END"),
-        "AVG_ARR_DELAY", "AVG_DEP_DELAY", "NUM_FLIGHTS", "START_TIME", "END_TIME",
-    )
+    return _windowed(routed, ["ORIGIN", "DEST"], "EVENT_TIME", size, slide)
 
 
 ROUTE_WINDOW_STATS_SQL = f"""

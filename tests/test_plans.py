@@ -33,6 +33,13 @@ def test_window_stats_aggregate_partially_and_prune_columns(spark, data_root):
     assert "EvalPython" not in plan
 
 
+def test_sliding_windows_are_made_after_the_only_shuffle_of_events(spark, data_root):
+    for job in (event_jobs.sliding_window_stats, event_jobs.route_delay_windows):
+        plan = plan_of(job(spark, os.path.join(data_root, "sf0.001")))
+        assert plan.count("hashpartitioning") == 1 and "Expand" not in plan
+        assert plan.index("partial_avg") < plan.index("hashpartitioning")
+
+
 def test_repeated_flight_rows_are_found_by_hash_before_they_are_compared(spark, data_root):
     plan = plan_of(flight_reports.duplicate_flight_rows_report(spark, os.path.join(data_root, "sf0.001")))
     assert plan.index("partial_count") < plan.index("LeftSemi")
