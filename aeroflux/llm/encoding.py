@@ -1,8 +1,9 @@
 """SentencePiece encoding of whole texts, and decoding.
 
-Each task sorts its distinct marked words, which lays them out as the leaves of
-a trie in depth-first order, and traverses it: words that begin alike share the
-forward states of their common prefix.
+A marked text is cut wherever no piece of the vocabulary reaches across. Each task
+sorts its distinct stretches, which lays them out as the leaves of a trie in
+depth-first order, and traverses it: stretches that begin alike share the forward
+states of their common prefix.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from aeroflux.llm.pieces import REMEMBERED, PieceModel, forward_states
+from aeroflux.llm.pieces import MARK, REMEMBERED, PieceModel, forward_states
 from aeroflux.llm.text import text_chunks
 
 # Bytes of text, and rows of pieces, that are worked on at once.
@@ -29,6 +30,21 @@ def encode_words(model: PieceModel, words: Iterable[str]) -> Iterator[tuple[str,
     return ((word, model.piece_ids(states)) for word, states in forward_states(model, words))
 
 
+def text_stretches(model: PieceModel, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The stretches of all marked texts, one after the other, and the bounds of each text in them."""
+    marked = [MARK + text.replace(" ", MARK) if text else "" for text in texts.to_pylist()]
+    bounds = np.cumsum([0, *map(len, marked)])
+    whole = "".join(marked)
+    data = whole.encode()
+    cut = np.ones(len(whole) + 1, bool)
+    cut[1:-1] = model.cuts(whole)
+    cut[bounds] = True
+    # Bytes of the form 10xxxxxx continue a character.
+    starts = np.append(np.flatnonzero(np.frombuffer(data, np.int8) >= -64), len(data))[cut]
+    stretches = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return stretches.dictionary_encode(), (np.cumsum(cut) - 1)[bounds]
+
+
 def decoded_texts(model: PieceModel, pieces: pa.ListArray) -> pa.Array:
     """The text that each array of piece ids stands for; null for a null array."""
     texts = pa.array(model.texts, pa.large_binary()).take(pieces.flatten())
@@ -54,15 +70,18 @@ def encode_texts(docs: DataFrame, model: PieceModel, column: str = "pieces", dec
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.encoded
         for chunk in text_chunks(batches, limit=CHUNK_BYTES):
-            split = [model.words(text) for text in chunk.column("text").to_pylist()]
-            words = set().union(*split)
-            if len(known) + len(words) > REMEMBERED:
-                for word in known.keys() - words:
+            stretches, bounds = text_stretches(model, chunk.column("text"))
+            words = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+            new = [word for word in words if word not in known]
+            if len(known) + len(new) > REMEMBERED:
+                for word in known.keys() - set(words):
                     del known[word]
-            known.update((word, array("i", ids).tobytes()) for word, ids in encode_words(model, words.difference(known)))
-            ids = [b"".join(map(known.__getitem__, text)) for text in split]
-            bounds = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            pieces = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            known.update((word, array("i", ids).tobytes()) for word, ids in encode_words(model, new))
+            ids = [known[word] for word in words]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            found = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))).take(stretches.indices)
+            ends = np.cumsum(np.append(0, pc.list_value_length(found)))[bounds]
+            pieces = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found.flatten())
             yield pa.RecordBatch.from_arrays([*chunk.columns, pieces, *([decoded_texts(model, pieces)] if decoded else [])], names=names)
 
     return docs.mapInArrow(encode, T.StructType([*docs.schema, *added]))

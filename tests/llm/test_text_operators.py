@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -179,6 +180,29 @@ def test_pieces_match_the_library(docs, nothing, model):
     assert encoding.encode_texts(nothing, model).count() == 0
 
 
+def test_words_next_to_punctuation_are_encoded_once(model):
+    texts = ["so, so; (so) so!so", "", None, "  so,\n\nso 😀😀"]
+    stretches, bounds = encoding.text_stretches(model, pa.array(texts))
+    parts = stretches.to_pylist()
+    assert ["".join(parts[a:b]) for a, b in itertools.pairwise(bounds)] == ["".join(model.words(t)) for t in texts]
+    assert {part for part in parts if "so" in part} <= {"▁so", "so", "▁▁▁so"}
+
+
+def test_unknown_neighbours_are_one_piece(spark, tmp_path):
+    """A small vocabulary without byte pieces, trained on made-up words."""
+    rng = random.Random(9)
+    lines = [" ".join("".join(rng.choice("abcd,") for _ in range(rng.randint(1, 6))) for _ in range(8)) for _ in range(200)]
+    path = str(tmp_path / "small")
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_prefix=path, model_type="bpe", vocab_size=60, normalization_rule_name="identity",
+        remove_extra_whitespaces=False, minloglevel=2)
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{path}.model")
+    texts = ["abxyz,cd xx y", "zz", "x ab  ,,xya,b", *lines[:20]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = encoding.encode_texts(rows, PieceModel(f"{path}.model")).collect()
+    assert {r.doc_id: r.pieces for r in got} == {k: library.encode(t) for k, t in enumerate(texts)}
+
+
 def test_quality_measures(docs, nothing):
     got = {r.doc_id: r for r in quality.quality_measures(docs).collect()}
     for k, text in enumerate(made_up_texts()):
