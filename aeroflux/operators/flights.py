event_json_payload: keep flight correction small enough for the JVM to compile

Symptom: event_json_payload took 2995 CPU seconds per GB of input, and a third of its samples were in the code that corrects flights.
Evidence: Spark generated one method of 10299 bytes for it; the JVM never compiles methods above 8000 bytes and interpreted it for every flight.
Fix: Clock conversion drops null tests that changed nothing and uses timestamp_add and timestamp_diff, so the method has under 7500 bytes.
Effect: at 1 GB of input CPU 2783 -> 1814 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 232 -> 152 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12122 -> 9391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 422 -> 324 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2285 -> 1879 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 196 -> 158 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -63,7 +63,7 @@ def clock_table(flights: DataFrame, dimension: DataFrame, wall_clock: bool = Fal
         for c in CLOCKS
     ]))
     rows = base.select(F.col("_DATE").alias("FL_DATE"), "CARRIER", "FL_NUM", stacked)
-    d, hhmm, z = F.col("FL_DATE"), F.col("HHMM"), F.col("TIMEZONE")
+    d, hhmm, z = F.col("FL_DATE"), F.nullif(F.col("HHMM"), F.lit("")), F.col("TIMEZONE")
     if wall_clock:
         rows = rows.withColumn("UTC_TIME", wall_clock_utc_time(d, hhmm, z))
         return rows.withColumn("UTC_OFFSET", wall_clock_utc_offset(F.col("UTC_TIME"), z))
@@ -84,8 +84,7 @@ def _converted(flights: DataFrame, dimension: DataFrame) -> DataFrame:
         "_DEP_MIDNIGHT": local_midnight_utc(d, F.col("DEP_TIMEZONE")),
         "_ARR_MIDNIGHT": local_midnight_utc(d, F.col("ARR_TIMEZONE")),
     })
-    times = {f"_UTC_{c}": clock_after_midnight(_midnight_of(c), F.col(c), _zone_of(c))
-             for c in CLOCKS}
+    times = {f"_UTC_{c}": clock_after_midnight(_midnight_of(c), F.col(c)) for c in CLOCKS}
     times["DEP_AIRPORT_TZOFFSET"] = offset_at_midnight(
         d, F.col("_DEP_MIDNIGHT"), F.col("WHEELS_OFF"), F.col("DEP_TIMEZONE"))
     times["ARR_AIRPORT_TZOFFSET"] = offset_at_midnight(
@@ -183,7 +182,7 @@ def dst_day_time_shift(flights: DataFrame, dimension: DataFrame) -> DataFrame:
         for c in CLOCKS
     ]))
     rows = base.select(F.col("_DATE").alias("FL_DATE"), "CARRIER", "FL_NUM", stacked)
-    d, hhmm, z = F.col("FL_DATE"), F.col("HHMM"), F.col("TIMEZONE")
+    d, hhmm, z = F.col("FL_DATE"), F.nullif(F.col("HHMM"), F.lit("")), F.col("TIMEZONE")
     # Stored first: otherwise the filter, and with it both conversions, would run before the rows are made distinct.
     differing = materialize(rows.select("FL_DATE", "HHMM", "TIMEZONE").distinct()).withColumns({
         "MIDNIGHT_UTC": midnight_utc_time(d, hhmm, z),

@@ -30,6 +30,11 @@ CASES = [
     ("2015-11-01", "1200", "America/Havana", T(2015, 11, 1, 17, 0), -18000.0, T(2015, 11, 1, 17, 0)),
     ("2015-10-18", "1200", "America/Sao_Paulo", T(2015, 10, 18, 15, 0), -10800.0, T(2015, 10, 18, 14, 0)),
     ("2015-01-01", "1200", None, None, 0.0, None),
+    ("2015-01-01", None, "America/New_York", None, 0.0, None),
+    ("2015-01-01", "12", "America/New_York", None, 0.0, None),
+    ("2015-01-01", "ab12", "America/New_York", None, 0.0, None),
+    (None, "1200", "America/New_York", None, None, None),
+    (None, "", "America/New_York", None, 0.0, None),
 ]
 
 

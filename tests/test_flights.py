@@ -1,6 +1,7 @@
 """Flight correction, airport lookup and event expansion on hand-built rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from aeroflux.operators.events import (
 )
 from aeroflux.operators.flights import correct_flight_times
 from aeroflux.schemas import FLIGHT_FIELDS
+from aeroflux.sources.flight_csv import drop_header_rows
 
 T = dt.datetime
 DIM = "AIRPORT_SEQ_ID long, LATITUDE double, LONGITUDE double, TIMEZONE string"
@@ -46,6 +48,18 @@ def test_golden_row(spark):
     assert row.CANCELLATION_CODE is None and row.CANCELLED == "0.00"
 
 
+def test_correction_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    """The JVM interprets methods of over 8000 bytes, for every flight anew."""
+    flights(spark, GOLDEN).write.parquet(f"{tmp_path}/flights")
+    raw = drop_header_rows(spark.read.parquet(f"{tmp_path}/flights"))
+    corrected = correct_flight_times(raw, golden_dim(spark))
+    assert len(corrected.collect()) == 1
+    capsys.readouterr()
+    corrected.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_golden_events_and_masking(spark):
     corrected = correct_flight_times(flights(spark, GOLDEN), golden_dim(spark))
     events = mask_future_fields(explode_flight_events(corrected)).collect()
