missed_connections_by_airport: shuffle flights twice instead of three times

Symptom: missed_connections_by_airport shuffled 298 MB over 1.6 million flights.
Evidence: Row digests travelled as 64 hex characters, and flights were shuffled once to count alike ones and once more to bring each airport's day together.
Fix: Digests travel as 32 bytes; flights go straight to their airport's day, where they are sorted anyway and alike ones are counted as they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 990 s, shuffle 3.03 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 78 -> 51 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 7141 -> 4742 s, shuffle 17.84 -> 10.61 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 171 -> 111 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1451 -> 912 s, shuffle 3.04 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 83 -> 42 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -3,12 +3,12 @@
 A hub's inbound and outbound flights make far more pairs than there are flights,
 so pairs are counted and never built:
 
-1. Flights with the same airport, scheduled time and actual time are alike for the
-   count and become one row with their number. That bounds the rows of an airport
-   and hour, however many flights there are.
-2. Inbound flights are filed under the day of their scheduled arrival, outbound
+1. Inbound flights are filed under the day of their scheduled arrival, outbound
    flights under every day whose arrivals they can serve, which are one or two. So a
-   hub's year is spread over hundreds of groups.
+   hub's year is spread over hundreds of groups, and one shuffle brings each together.
+2. A group's flights come sorted. Those with the same scheduled and actual time are
+   alike for the count and become one row with their number as they are read. That
+   bounds the rows kept of an airport and hour, however many flights there are.
 3. In a group, outbound flights of one scheduled minute are sorted by their actual
    departure; a binary search then tells how many of them each arrival misses.
 """
@@ -29,6 +29,7 @@ from aeroflux.schemas import CORRECTED_FIELDS
 SHORTEST_MINUTES = 30
 LONGEST_MINUTES = 180
 MINUTE = 60_000_000  # microseconds
+SORTED_BY = ["AIRPORT", "BUCKET", "INBOUND", "SCHEDULED", "ACTUAL"]
 
 
 def _side(inbound: bool, airport: str, scheduled: str, delay: str) -> Column:
@@ -60,6 +61,14 @@ def _count_pairs(inbound: np.ndarray, scheduled: np.ndarray, actual: np.ndarray,
     return offered, missed
 
 
+def _alike_counted(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The columns of a sorted batch with alike rows as one, and a last column with their number."""
+    columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in SORTED_BY]
+    differs = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    first = np.flatnonzero(np.concatenate(([True], differs)))[:batch.num_rows]
+    return [*(c[first] for c in columns), np.diff(first, append=batch.num_rows)]
+
+
 def _count_sorted(batches: Iterable[pa.RecordBatch], shortest: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Connections by airport of all groups in a task. Flights come sorted by group."""
     found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -72,8 +81,8 @@ def _count_sorted(batches: Iterable[pa.RecordBatch], shortest: int, longest: int
             parts.clear()
 
     for batch in batches:
-        groups = list(zip(*(batch.column(c).to_pylist() for c in ("AIRPORT", "BUCKET"))))
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("INBOUND", "SCHEDULED", "ACTUAL", "N")]
+        airports, buckets, *columns = _alike_counted(batch)
+        groups = list(zip(airports, buckets))
         starts = [k for k in range(len(groups)) if k == 0 or groups[k] != groups[k - 1]]
         for a, b in zip(starts, [*starts[1:], len(groups)]):
             if groups[a] != group:
@@ -100,16 +109,14 @@ def missed_connections(corrected: DataFrame, shortest: int = SHORTEST_MINUTES, l
     low, high = shortest * MINUTE, longest * MINUTE
     width = max(high - low, 24 * 60 * MINUTE)
     used = ["ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME", "DEP_DELAY", "ARR_DELAY"]
-    distinct = corrected.select(row_digest(CORRECTED_FIELDS).alias("_ROW"), *used).distinct()
+    distinct = corrected.select(F.unhex(row_digest(CORRECTED_FIELDS)).alias("_ROW"), *used).distinct()
 
     sides = distinct.select(F.inline(F.array(_side(True, "DEST", "CRS_ARR_TIME", "ARR_DELAY"), _side(False, "ORIGIN", "CRS_DEP_TIME", "DEP_DELAY"))))
-    alike = sides.where("AIRPORT IS NOT NULL AND ACTUAL IS NOT NULL").groupBy("AIRPORT", "INBOUND", "SCHEDULED", "ACTUAL").agg(
-        F.count(F.lit(1)).alias("N"))
-
     # The scheduled arrivals that a flight stands for or can be a connection from
     first, last = (F.when(F.col("INBOUND"), F.col("SCHEDULED")).otherwise(F.col("SCHEDULED") - gap) for gap in (high, low))
-    groups = (alike.withColumn("BUCKET", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
-              .repartition("AIRPORT", "BUCKET").sortWithinPartitions("AIRPORT", "BUCKET", "INBOUND", "SCHEDULED", "ACTUAL"))
+    groups = (sides.where("AIRPORT IS NOT NULL AND ACTUAL IS NOT NULL")
+              .withColumn("BUCKET", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
+              .select(*SORTED_BY).repartition("AIRPORT", "BUCKET").sortWithinPartitions(*SORTED_BY))
     counts = groups.mapInArrow(lambda batches: _count_sorted(batches, low, high), "AIRPORT string, N_CONNECTIONS long, N_MISSED long")
     return counts.groupBy("AIRPORT").agg(F.sum("N_CONNECTIONS").alias("N_CONNECTIONS"), F.sum("N_MISSED").alias("N_MISSED")).where(
         "N_CONNECTIONS > 0").withColumn("SHARE_MISSED", F.col("N_MISSED") / F.col("N_CONNECTIONS"))

@@ -52,6 +52,29 @@ def test_connections_equal_those_of_all_pairs(spark):
     assert counted(df.limit(0)) == {}
 
 
+def test_alike_flights_count_each_in_any_batch(spark):
+    use_utc(spark)
+    inbound = [{"FL_NUM": f"in {k}", "DEST": "HUB", "CRS_ARR_TIME": START, "ARR_DELAY": 10.0 * (k % 3)} for k in range(40)]
+    outbound = [{"FL_NUM": f"out {k}", "ORIGIN": "HUB", "CRS_DEP_TIME": START + timedelta(minutes=40), "DEP_DELAY": 5.0 * (k % 2)}
+                for k in range(30)]
+    flights = [{c: f.get(c) for c in CORRECTED_SCHEMA.fieldNames()} for f in inbound + outbound]
+    df = spark.createDataFrame([tuple(f.values()) for f in flights], CORRECTED_SCHEMA)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    try:
+        for rows in (1, 7, 1000):
+            spark.conf.set(size, rows)
+            assert counted(df) == pairs(flights, 30, 180)
+    finally:
+        spark.conf.set(size, usual)
+
+
+def test_flights_are_shuffled_once_to_be_distinct_and_once_by_group(spark, capsys):
+    missed_connections(spark.createDataFrame([], CORRECTED_SCHEMA).repartition(2)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 3  # the last one has a row for each airport and task
+
+
 def test_connections_of_the_flight_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     distinct = [r.asDict() for r in flight_jobs.correct_flight_times(spark, folder).distinct().collect()]
